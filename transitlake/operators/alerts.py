@@ -80,11 +80,12 @@ def merge_alerts(stored: DataFrame, batch: DataFrame, null_keys: str = "distinct
     else:
         batch_keyed = batch
         routeless = None
-    keys = batch_keyed.select(*ALERT_KEY).distinct()
-    cond = [stored[c].eqNullSafe(keys[c]) for c in ALERT_KEY]
+    keys = batch_keyed.select(*[F.col(c).alias(f"_k_{c}") for c in ALERT_KEY]).distinct()
     if null_keys == "distinct":
         # A NULL route never matches, even a NULL route in the batch.
-        cond = [stored[c] == keys[c] for c in ALERT_KEY]
+        cond = [stored[c] == keys[f"_k_{c}"] for c in ALERT_KEY]
+    else:
+        cond = [stored[c].eqNullSafe(keys[f"_k_{c}"]) for c in ALERT_KEY]
     untouched = stored.join(keys, cond, "left_anti")
     touched = stored.join(keys, cond, "left_semi")
     decided = last_write_per_key(touched.unionByName(batch_keyed)).select(cols)
@@ -97,10 +98,11 @@ def merge_alerts(stored: DataFrame, batch: DataFrame, null_keys: str = "distinct
 def expired_alerts(current: DataFrame, alert_rows: DataFrame) -> DataFrame:
     """Current rows older than their source's latest alert snapshot: alerts that
     are no longer in the feed but are still held in the table."""
-    latest = alert_rows.groupBy("source").agg(F.max("fetched_at").alias("_latest"))
-    return current.join(latest, "source").where(F.col("fetched_at") < F.col("_latest")).select(
-        current.columns
+    latest = alert_rows.groupBy(F.col("source").alias("_source")).agg(
+        F.max("fetched_at").alias("_latest")
     )
+    joined = current.join(latest, current["source"] == latest["_source"])
+    return joined.where(F.col("fetched_at") < F.col("_latest")).select(current.columns)
 
 
 def alerts_for_routes(current: DataFrame, routes: DataFrame) -> DataFrame:

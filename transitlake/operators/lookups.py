@@ -89,8 +89,11 @@ def latest_cycle(df: DataFrame, by: Sequence[str] = ("source",), time_col: str =
     holds a whole group.  A poll that stored no rows is invisible here.
     """
     by = list(by)
+    # Fresh names on the aggregated side keep the self-join unambiguous.
     latest = df.groupBy(*by).agg(F.max(time_col).alias("_latest"))
-    cond = [df[c].eqNullSafe(latest[c]) for c in by] + [df[time_col] == latest["_latest"]]
+    latest = latest.select(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], "_latest")
+    cond = [df[c].eqNullSafe(latest[f"_by{i}"]) for i, c in enumerate(by)]
+    cond.append(df[time_col] == latest["_latest"])
     return df.join(latest, cond, "left_semi")
 
 

@@ -195,7 +195,7 @@ def position_lag_profile(positions: DataFrame, by=("source",)) -> DataFrame:
     return stats.select(
         *by,
         F.col("n").cast("long").alias("n"),
-        (F.col("_sum") / F.col("n")).cast("double").alias("mean"),
+        (F.col("_sum").cast("double") / F.col("n")).alias("mean"),
         F.col("min").cast("long").alias("min"),
         *[F.col(_qname(q)).alias(_qname(q)) for q in QUARTILES],
         F.col("max").cast("long").alias("max"),
