@@ -292,7 +292,7 @@ def scheduled_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
         .dropDuplicates(["_trip", "_seq"])
     )
     rows = _trip_updates(spark, folder).where(F.col("arrival_time") != 0)
-    day = F.unix_timestamp(F.to_timestamp(F.col("start_date"), "yyyyMMdd"))
+    day = F.unix_timestamp(F.try_to_timestamp(F.col("start_date"), F.lit("yyyyMMdd")))
     joined = rows.join(
         timetable,
         (rows["trip_id"] == timetable["_trip"]) & (rows["stop_sequence"] == timetable["_seq"]),
