@@ -134,6 +134,12 @@ MESSAGES = {
     "Translation": [(1, "text", "string", False), (2, "language", "string", False)],
 }
 
+# Enum fields whose declared default is not the enum's first value.
+FIELD_DEFAULTS = {
+    ("VehiclePosition", "current_status"): "IN_TRANSIT_TO",
+    ("Alert", "effect"): "UNKNOWN_EFFECT",
+}
+
 _F = descriptor_pb2.FieldDescriptorProto
 _SCALARS = {
     "string": _F.TYPE_STRING,
@@ -177,6 +183,9 @@ def _file_descriptor() -> descriptor_pb2.FileDescriptorProto:
             elif type_name in ENUMS:
                 field.type = _F.TYPE_ENUM
                 field.type_name = f".{PACKAGE}.{type_name}"
+                default = FIELD_DEFAULTS.get((name, field_name))
+                if default:
+                    field.default_value = f"{type_name}_{default}"
             else:
                 field.type = _F.TYPE_MESSAGE
                 field.type_name = f".{PACKAGE}.{type_name}"
