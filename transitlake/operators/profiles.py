@@ -28,16 +28,6 @@ def _qname(q: float) -> str:
     return _NAMES.get(q, f"p{round(q * 100)}")
 
 
-def _moments(counts: DataFrame, by: list[str]) -> DataFrame:
-    """n, exact sum (decimal), min and max per group, from value counts."""
-    return counts.groupBy(*by).agg(
-        F.sum("_c").alias("n"),
-        F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c")).alias("_sum"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -57,7 +47,6 @@ def exact_quantiles(
         .groupBy(*group, F.col(value).alias("_v"))
         .agg(F.count("*").alias("_c"))
     )
-    stats = _moments(counts, group)
 
     # Range cuts over the distinct values from a mergeable quantile sketch; at
     # most ``ranges - 1`` numbers reach the driver.
@@ -65,40 +54,58 @@ def exact_quantiles(
     row = counts.agg(F.percentile_approx("_v", fractions, 10 * ranges).alias("c")).first()
     cuts = sorted(set(row["c"] or []))
     ranged = counts.withColumn(
-        "_r", F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("_v")))
-        if cuts else F.lit(0)
+        "_r",
+        F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("_v"))) if cuts else F.lit(0),
     )
-    # Running count within each (group, range), then the offset of each range.
-    in_range = Window.partitionBy(*group, "_r").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+
+    # Per (group, range): count, exact sum, extremes; then each range's offset.
+    # These tables have at most ``ranges`` rows per group.
+    totals = ranged.groupBy(*group, "_r").agg(
+        F.sum("_c").alias("_t"),
+        F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c")).alias("_s"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    )
+    ordered = Window.partitionBy(*group).orderBy("_r")
+    totals = totals.withColumn(
+        "_off", F.coalesce(F.sum("_t").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("n", F.sum("_t").over(Window.partitionBy(*group)))
+    stats = totals.groupBy(*group).agg(
+        F.max("n").alias("n"),
+        F.sum("_s").alias("_sum"),
+        F.min("_min").alias("min"),
+        F.max("_max").alias("max"),
     )
-    ranged = ranged.withColumn("_local", F.sum("_c").over(in_range))
-    totals = ranged.groupBy(*group, "_r").agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy(*group).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0)))
-    keyed = ranged.join(offsets.drop("_t"), group + ["_r"])
-    keyed = keyed.withColumn("_end", F.col("_off") + F.col("_local"))
-    keyed = keyed.withColumn("_start", F.col("_end") - F.col("_c"))
-
-    # Ranks (from 0) that each quantile needs: floor and ceiling of q*(n-1).
-    rank_cols = []
+
+    # Ranks (from 0) each quantile needs: floor and ceiling of q*(n-1).
+    rank_names = []
     for q in qs:
         pos = (F.col("n") - 1) * F.lit(q)
-        rank_cols += [F.floor(pos).alias(f"_lo_{_qname(q)}"), F.ceil(pos).alias(f"_hi_{_qname(q)}")]
-    ranks = stats.select(*group, *rank_cols)
-    joined = keyed.join(ranks, group)
-
-    def holds(rank: str):
-        return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
-
-    wanted = [holds(f"_{side}_{_qname(q)}") for q in qs for side in ("lo", "hi")]
-    hit = joined.where(F.greatest(*[w.cast("int") for w in wanted]) == 1)
+        name = _qname(q)
+        totals = totals.withColumn(f"_lo_{name}", F.floor(pos)).withColumn(f"_hi_{name}", F.ceil(pos))
+        rank_names += [f"_lo_{name}", f"_hi_{name}"]
+
+    def holds(rank: str, start: str, end: str):
+        return (F.col(start) <= F.col(rank)) & (F.col(rank) < F.col(end))
+
+    # Only ranges that hold a wanted rank (at most two per quantile and group)
+    # need running counts; the rest of the distinct values are never sorted.
+    totals = totals.withColumn("_range_end", F.col("_off") + F.col("_t"))
+    wanted = totals.where(
+        F.greatest(*[holds(r, "_off", "_range_end").cast("int") for r in rank_names]) == 1
+    ).select(*group, "_r", "_off", *rank_names)
+    hit = ranged.join(wanted, group + ["_r"])
+    in_range = Window.partitionBy(*group, "_r").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hit = hit.withColumn("_end", F.col("_off") + F.sum("_c").over(in_range))
+    hit = hit.withColumn("_start", F.col("_end") - F.col("_c"))
     picks = []
     for q in qs:
         name = _qname(q)
         picks += [
-            F.max(F.when(holds(f"_lo_{name}"), F.col("_v"))).alias(f"_vlo_{name}"),
-            F.max(F.when(holds(f"_hi_{name}"), F.col("_v"))).alias(f"_vhi_{name}"),
+            F.max(F.when(holds(f"_lo_{name}", "_start", "_end"), F.col("_v"))).alias(f"_vlo_{name}"),
+            F.max(F.when(holds(f"_hi_{name}", "_start", "_end"), F.col("_v"))).alias(f"_vhi_{name}"),
         ]
     chosen = hit.groupBy(*group).agg(*picks)
     result = stats.join(chosen, group, "left")
