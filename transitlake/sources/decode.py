@@ -163,25 +163,46 @@ def _wrong_wire_type(message, expected: dict) -> str | None:
     return None
 
 
-def parse_feed_message(content: bytes | None, kinds=KINDS, expected=None):
-    """Parse one payload into ``(header, entities, error)`` plain-Python values."""
+def _parse(content: bytes | None, expected: dict):
+    """Parse and validate one payload: ``(message, None)`` or ``(None, reason)``."""
     if content is None:
-        return None, [], "missing content"
+        return None, "missing content"
     message = feed_message_class()()
     try:
         message.ParseFromString(content)
     except Exception as exc:  # the runtime raises DecodeError for corrupt wire data
-        return None, [], f"undecodable: {exc}"
-    header = None
-    if message.HasField("header"):
-        h = message.header
-        header = {
-            "gtfs_realtime_version": h.gtfs_realtime_version
-            if h.HasField("gtfs_realtime_version")
-            else None,
-            "incrementality": h.incrementality if h.HasField("incrementality") else None,
-            "timestamp": _u64(h.timestamp) if h.HasField("timestamp") else None,
-        }
+        return None, f"undecodable: {exc}"
+    # Unknown fields are the only way a wrong wire type survives parsing.  When the
+    # message re-serialises to the payload's size without them there are none,
+    # so the tree walk runs only for payloads that carry unknown fields.  Dropping
+    # them leaves every declared field as parsed.
+    message.DiscardUnknownFields()
+    if message.ByteSize() != len(content):
+        raw = feed_message_class()()
+        raw.ParseFromString(content)
+        problem = _wrong_wire_type(raw, expected)
+        if problem:
+            return None, f"undecodable: {problem}"
+    return message, None
+
+
+def _header(message) -> dict | None:
+    if not message.HasField("header"):
+        return None
+    h = message.header
+    return {
+        "gtfs_realtime_version": h.gtfs_realtime_version if h.HasField("gtfs_realtime_version") else None,
+        "incrementality": h.incrementality if h.HasField("incrementality") else None,
+        "timestamp": _u64(h.timestamp) if h.HasField("timestamp") else None,
+    }
+
+
+def parse_feed_message(content: bytes | None, kinds=KINDS, expected=None):
+    """Parse one payload into ``(header, entities, error)`` plain-Python values
+    (the same tree ``decode_feed`` returns, for inspection and tests)."""
+    message, error = _parse(content, expected or expected_wire_types())
+    if error is not None:
+        return None, [], error
     entities = []
     for e in message.entity:
         row = {
@@ -195,17 +216,139 @@ def parse_feed_message(content: bytes | None, kinds=KINDS, expected=None):
             if e.HasField(kind):
                 row[kind] = _EXTRACT[kind](getattr(e, kind))
         entities.append(row)
-    # Unknown fields are the only way a wrong wire type survives parsing.  When the
-    # message re-serialises to the payload's size without them there are none,
-    # so the tree walk runs only for payloads that carry unknown fields.
-    message.DiscardUnknownFields()
-    if message.ByteSize() != len(content):
-        again = feed_message_class()()
-        again.ParseFromString(content)
-        problem = _wrong_wire_type(again, expected or expected_wire_types())
-        if problem:
-            return None, [], f"undecodable: {problem}"
-    return header, entities, None
+    return _header(message), entities, None
+
+
+class _EntityColumns:
+    """Column buffers for one Arrow batch of entity lists.
+
+    Trip updates, by far the most numerous rows, go straight into flat column
+    lists with offsets; vehicles and alerts are collected as small dicts.  The
+    Arrow arrays are then assembled without per-row type inference.
+    """
+
+    def __init__(self, kinds):
+        self.kinds = kinds
+        self.offsets = [0]
+        self.ids, self.deleted = [], []
+        self.vehicles, self.alerts = [], []
+        self.tu_null, self.trip_null = [], []
+        self.trip_id, self.start_date, self.route_id = [], [], []
+        self.stu_offsets = [0]
+        self.seq, self.stop_id, self.rel = [], [], []
+        self.arr_null, self.arr_delay, self.arr_time = [], [], []
+        self.dep_null, self.dep_delay, self.dep_time = [], [], []
+
+    def add(self, message) -> None:
+        count = 0
+        if message is not None:
+            want_tu = "trip_update" in self.kinds
+            want_vehicle = "vehicle" in self.kinds
+            want_alert = "alert" in self.kinds
+            for e in message.entity:
+                count += 1
+                self.ids.append(e.id if e.HasField("id") else None)
+                self.deleted.append(e.is_deleted if e.HasField("is_deleted") else None)
+                if want_tu and e.HasField("trip_update"):
+                    self._trip_update(e.trip_update)
+                else:
+                    self._no_trip_update()
+                self.vehicles.append(_vehicle(e.vehicle) if want_vehicle and e.HasField("vehicle") else None)
+                self.alerts.append(_alert(e.alert) if want_alert and e.HasField("alert") else None)
+        self.offsets.append(self.offsets[-1] + count)
+
+    def _no_trip_update(self) -> None:
+        self.tu_null.append(True)
+        self.trip_null.append(True)
+        self.trip_id.append(None)
+        self.start_date.append(None)
+        self.route_id.append(None)
+        self.stu_offsets.append(self.stu_offsets[-1])
+
+    def _trip_update(self, tu) -> None:
+        self.tu_null.append(False)
+        if tu.HasField("trip"):
+            t = tu.trip
+            self.trip_null.append(False)
+            self.trip_id.append(t.trip_id if t.HasField("trip_id") else None)
+            self.start_date.append(t.start_date if t.HasField("start_date") else None)
+            self.route_id.append(t.route_id if t.HasField("route_id") else None)
+        else:
+            self.trip_null.append(True)
+            self.trip_id.append(None)
+            self.start_date.append(None)
+            self.route_id.append(None)
+        n = 0
+        seq, stop_id, rel = self.seq.append, self.stop_id.append, self.rel.append
+        for u in tu.stop_time_update:
+            n += 1
+            seq(u.stop_sequence if u.HasField("stop_sequence") else None)
+            stop_id(u.stop_id if u.HasField("stop_id") else None)
+            rel(u.schedule_relationship if u.HasField("schedule_relationship") else None)
+            if u.HasField("arrival"):
+                ev = u.arrival
+                self.arr_null.append(False)
+                self.arr_delay.append(ev.delay if ev.HasField("delay") else None)
+                self.arr_time.append(ev.time if ev.HasField("time") else None)
+            else:
+                self.arr_null.append(True)
+                self.arr_delay.append(None)
+                self.arr_time.append(None)
+            if u.HasField("departure"):
+                ev = u.departure
+                self.dep_null.append(False)
+                self.dep_delay.append(ev.delay if ev.HasField("delay") else None)
+                self.dep_time.append(ev.time if ev.HasField("time") else None)
+            else:
+                self.dep_null.append(True)
+                self.dep_delay.append(None)
+                self.dep_time.append(None)
+        self.stu_offsets.append(self.stu_offsets[-1] + n)
+
+    def to_arrow(self, entity_list_type: pa.DataType) -> pa.Array:
+        entity_type = entity_list_type.value_type
+        tu_type = entity_type.field("trip_update").type
+        trip_type = tu_type.field("trip").type
+        stu_list_type = tu_type.field("stop_time_update").type
+        stu_type = stu_list_type.value_type
+        event_type = stu_type.field("arrival").type
+
+        def struct(children, struct_type, null_mask=None):
+            fields = [struct_type.field(i) for i in range(struct_type.num_fields)]
+            mask = None if null_mask is None else pa.array(null_mask, pa.bool_())
+            return pa.StructArray.from_arrays(children, fields=fields, mask=mask)
+
+        def event(nulls, delays, times):
+            return struct([pa.array(delays, pa.int64()), pa.array(times, pa.int64())], event_type, nulls)
+
+        stu = struct(
+            [
+                pa.array(self.seq, pa.int64()),
+                event(self.arr_null, self.arr_delay, self.arr_time),
+                event(self.dep_null, self.dep_delay, self.dep_time),
+                pa.array(self.stop_id, pa.string()),
+                pa.array(self.rel, pa.int32()),
+            ],
+            stu_type,
+        )
+        stu_list = pa.ListArray.from_arrays(pa.array(self.stu_offsets, pa.int32()), stu, type=stu_list_type)
+        trip = struct(
+            [pa.array(self.trip_id, pa.string()), pa.array(self.start_date, pa.string()), pa.array(self.route_id, pa.string())],
+            trip_type,
+            self.trip_null,
+        )
+        trip_update = struct([trip, stu_list], tu_type, self.tu_null)
+        entity = struct(
+            [
+                pa.array(self.ids, pa.string()),
+                pa.array(self.deleted, pa.bool_()),
+                trip_update,
+                pa.array(self.vehicles, type=entity_type.field("vehicle").type),
+                pa.array(self.alerts, type=entity_type.field("alert").type),
+            ],
+            entity_type,
+        )
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), entity, type=entity_list_type)
 
 
 def _decoder(on_error: str, kinds: tuple, decoded: list[pa.Field], keep: list[str]):
@@ -216,19 +359,20 @@ def _decoder(on_error: str, kinds: tuple, decoded: list[pa.Field], keep: list[st
         for batch in batches:
             out_schema = pa.schema([batch.schema.field(name) for name in keep] + decoded)
             contents = batch.column("content").to_pylist()
-            headers, entities, errors, sizes = [], [], [], []
+            columns = _EntityColumns(kinds)
+            headers, errors, sizes = [], [], []
             for content in contents:
-                header, ents, error = parse_feed_message(content, kinds, expected)
+                message, error = _parse(content, expected)
                 if error is not None and on_error == "fail":
                     raise ValueError(f"cannot decode realtime payload: {error}")
-                headers.append(header)
-                entities.append(ents)
+                columns.add(message)
+                headers.append(None if message is None else _header(message))
                 errors.append(error)
                 sizes.append(None if content is None else len(content))
             arrays = [batch.column(name) for name in keep] + [
                 pa.array(sizes, type=pa.int64()),
                 pa.array(headers, type=header_type),
-                pa.array(entities, type=entity_type),
+                columns.to_arrow(entity_type),
                 pa.array(errors, type=pa.string()),
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
