@@ -123,3 +123,22 @@ def test_concat_parts_fills_missing_columns(spark):
     out = concat_parts([a, b])
     assert out.columns == ["a", "b", "c"]
     assert sorted(tuple(r) for r in out.collect()) == [("1", "x", None), ("2", "y", "z")]
+
+
+def test_refresh_from_archives_publishes_the_subset(spark, scratch):
+    from transitlake.plans.schedule_queries import refresh_static_from_archives
+
+    # A made-up two-agency schedule for the test.
+    members = {
+        "routes.txt": b"route_id,agency_id\nR1,NLM\nR2,OTHER\n",
+        "trips.txt": b"trip_id,route_id\nT1,R1\nT2,R2\n",
+        "stop_times.txt": b"trip_id,stop_id,stop_sequence\nT1,S1,1\nT1,S2,2\nT2,S3,1\n",
+        "stops.txt": b"stop_id,stop_name\nS1,One\nS2,Two\nS3,Three\n",
+    }
+    path = _zip(f"{scratch}/gtfs.zip", members)
+    archives = spark.createDataFrame([("p", path)], "source string, path string")
+    counts = {
+        r["table"]: (r["n_rows"], r["n_cols"])
+        for r in refresh_static_from_archives(spark, archives, f"{scratch}/store", ["NLM"], f"{scratch}/work").collect()
+    }
+    assert counts == {"routes": (1, 2), "trips": (1, 2), "stop_times": (2, 3), "stops": (2, 2)}

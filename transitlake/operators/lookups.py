@@ -24,11 +24,21 @@ def _match(df: DataFrame, column: str, key) -> DataFrame:
 
 
 def within(df: DataFrame, since=None, until=None, column: str = "fetched_at") -> DataFrame:
-    """Rows with ``since <= column < until``; a missing bound is open."""
+    """Rows with ``since <= column < until``; a missing bound is open.
+
+    On the stored history (read with its ``feed_date`` partition column) the same
+    bounds are also put on ``feed_date``, so whole days outside the range are
+    never listed or read.
+    """
+    dated = column == "fetched_at" and "feed_date" in df.columns
     if since is not None:
         df = df.where(F.col(column) >= F.lit(since).cast("timestamp"))
+        if dated:
+            df = df.where(F.col("feed_date") >= F.to_date(F.lit(since).cast("timestamp")))
     if until is not None:
         df = df.where(F.col(column) < F.lit(until).cast("timestamp"))
+        if dated:
+            df = df.where(F.col("feed_date") <= F.to_date(F.lit(until).cast("timestamp")))
     return df
 
 

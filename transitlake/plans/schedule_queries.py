@@ -180,3 +180,22 @@ def refresh_static(
 
 
 REFRESH_STATIC_SQL = SUBSET_STATIC_GTFS_SQL
+
+
+def refresh_static_from_archives(
+    spark: SparkSession,
+    archives: DataFrame,
+    store: str,
+    agency_ids,
+    work_dir: str,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """The same refresh, reading the four members from schedule archives
+    (``source``, ``path`` rows); archives with different headers are aligned by name."""
+    from transitlake.sources.archives import read_gtfs_member
+
+    tables = {
+        name: read_gtfs_member(spark, archives, f"{name}.txt", f"{work_dir.rstrip('/')}/{name}")
+        for name in SOURCE_TABLES
+    }
+    return publish_subset(spark, tables, store, agency_ids, allow_empty)
