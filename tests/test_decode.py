@@ -94,3 +94,22 @@ def test_uint64_beyond_long_reads_as_null():
     body = bytes.fromhex(H + "1210 0a0176 220b 28ffffffffffffffffff01")
     _, entities, error = parse_feed_message(body)
     assert error is None and entities[0]["vehicle"]["timestamp"] is None
+
+
+def test_output_batches_are_cut_by_payload_bytes():
+    from transitlake.sources.decode import _slices
+
+    contents = [b"x" * 5, b"x" * 5, b"", None, b"x" * 20, b"x"]
+    assert list(_slices(contents, 10)) == [(0, 2), (2, 5), (5, 6)]
+    assert list(_slices([], 10)) == []
+
+
+def test_small_output_batches_give_the_same_rows(spark):
+    from tests.conftest import data_dir
+    from tests.rowcompare import assert_same_bag, spark_rows
+    from transitlake.sources.tables import read_payloads
+
+    payloads = read_payloads(spark, str(data_dir() / "sf0.001")).where("feed = 'trip_updates'")
+    whole = flatten_trip_updates(decode_feed(payloads, on_error="record"))
+    sliced = flatten_trip_updates(decode_feed(payloads, on_error="record", batch_bytes=1000))
+    assert_same_bag(spark_rows(sliced), spark_rows(whole), "sliced decode")

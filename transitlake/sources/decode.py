@@ -351,31 +351,52 @@ class _EntityColumns:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), entity, type=entity_list_type)
 
 
-def _decoder(on_error: str, kinds: tuple, decoded: list[pa.Field], keep: list[str]):
+# Payload bytes decoded into one output batch.  Decoded rows are several times
+# larger than their protobuf bytes, so output batches are cut well below the
+# input batch size that Spark sends to the Python worker.
+OUTPUT_BATCH_PAYLOAD_BYTES = 8 << 20
+
+
+def _slices(contents: list, limit: int):
+    start, size = 0, 0
+    for i, content in enumerate(contents):
+        size += len(content) if content is not None else 0
+        if size >= limit:
+            yield start, i + 1
+            start, size = i + 1, 0
+    if start < len(contents):
+        yield start, len(contents)
+
+
+def _decoder(
+    on_error: str, kinds: tuple, decoded: list[pa.Field], keep: list[str], batch_bytes: int = OUTPUT_BATCH_PAYLOAD_BYTES
+):
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected = expected_wire_types()
         header_type = decoded[1].type
         entity_type = decoded[2].type
         for batch in batches:
             out_schema = pa.schema([batch.schema.field(name) for name in keep] + decoded)
-            contents = batch.column("content").to_pylist()
-            columns = _EntityColumns(kinds)
-            headers, errors, sizes = [], [], []
-            for content in contents:
-                message, error = _parse(content, expected)
-                if error is not None and on_error == "fail":
-                    raise ValueError(f"cannot decode realtime payload: {error}")
-                columns.add(message)
-                headers.append(None if message is None else _header(message))
-                errors.append(error)
-                sizes.append(None if content is None else len(content))
-            arrays = [batch.column(name) for name in keep] + [
-                pa.array(sizes, type=pa.int64()),
-                pa.array(headers, type=header_type),
-                columns.to_arrow(entity_type),
-                pa.array(errors, type=pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+            all_contents = batch.column("content").to_pylist()
+            for start, stop in _slices(all_contents, batch_bytes):
+                part = batch.slice(start, stop - start)
+                columns = _EntityColumns(kinds)
+                headers, errors, sizes = [], [], []
+                for content in all_contents[start:stop]:
+                    message, error = _parse(content, expected)
+                    if error is not None and on_error == "fail":
+                        raise ValueError(f"cannot decode realtime payload: {error}")
+                    columns.add(message)
+                    headers.append(None if message is None else _header(message))
+                    errors.append(error)
+                    sizes.append(None if content is None else len(content))
+                arrays = [part.column(name) for name in keep] + [
+                    pa.array(sizes, type=pa.int64()),
+                    pa.array(headers, type=header_type),
+                    columns.to_arrow(entity_type),
+                    pa.array(errors, type=pa.string()),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
     return decode_batches
 
@@ -386,7 +407,9 @@ def decoded_schema(payload_schema: StructType) -> StructType:
     return StructType(keep + [StructField(f.name, f.dataType, True) for f in DECODED_FIELDS])
 
 
-def decode_feed(payloads: DataFrame, on_error: str = "fail", kinds=KINDS) -> DataFrame:
+def decode_feed(
+    payloads: DataFrame, on_error: str = "fail", kinds=KINDS, batch_bytes: int = OUTPUT_BATCH_PAYLOAD_BYTES
+) -> DataFrame:
     """Parse ``payloads.content`` into the FeedMessage tree, one row per payload.
 
     on_error: ``"fail"`` stops the job at the first undecodable payload;
@@ -394,6 +417,7 @@ def decode_feed(payloads: DataFrame, on_error: str = "fail", kinds=KINDS) -> Dat
     kinds: the entity payload kinds to decode (``trip_update``, ``vehicle``,
     ``alert``); others read as NULL.  Flatteners decode only their own kind, which
     keeps the Python step lean.
+    batch_bytes: payload bytes decoded into one output Arrow batch.
     """
     if on_error not in ("fail", "record"):
         raise ValueError("on_error must be 'fail' or 'record'")
@@ -403,4 +427,4 @@ def decode_feed(payloads: DataFrame, on_error: str = "fail", kinds=KINDS) -> Dat
     out = decoded_schema(payloads.schema)
     decoded = [pa.field(f.name, to_arrow_type(f.dataType), nullable=True) for f in DECODED_FIELDS]
     keep = [f.name for f in payloads.schema.fields if f.name != "content"]
-    return payloads.mapInArrow(_decoder(on_error, tuple(kinds), decoded, keep), out)
+    return payloads.mapInArrow(_decoder(on_error, tuple(kinds), decoded, keep, batch_bytes), out)
