@@ -6,6 +6,8 @@ repeated keys).
 
 from __future__ import annotations
 
+from datetime import timezone
+
 import pytest
 
 from tests.conftest import data_dir, duck_views
@@ -35,6 +37,8 @@ CASES = {
     "preview": (H.preview, H.PREVIEW_SQL),
     "iso_fetched_at": (H.iso_fetched_at, H.ISO_FETCHED_AT_SQL),
     "table_counts": (H.table_counts, H.TABLE_COUNTS_SQL),
+    "route_delay_summary": (H.route_delay_summary, H.ROUTE_DELAY_SUMMARY_SQL),
+    "stale_vehicle_reports": (H.stale_vehicle_reports, H.STALE_VEHICLE_REPORTS_SQL),
     "current_alerts": (A.current_alerts, A.CURRENT_ALERTS_SQL),
     "current_alerts_merged_null_routes": (
         A.current_alerts_merged_null_routes,
@@ -65,3 +69,32 @@ def test_job_matches_reference_sql(spark, name, folder):
     expected = duck_rows(con, sql)
     actual = spark_rows(job(spark, path))
     assert_same_bag(actual, expected, f"{name} on {folder}")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (H.approx_arrival_time_profile, "trip_update_log", "arrival_time"),
+        (H.approx_vehicle_freshness_profile, "vehicle_position_log", '"timestamp"'),
+    ],
+    ids=["arrival", "freshness"],
+)
+def test_approx_profiles_stay_within_rank_tolerance(spark, folder, job, table, column):
+    path = str(data_dir() / folder)
+    con = duck_views(path)
+    row = job(spark, path).collect()[0]
+    n, lo, hi = con.execute(f"SELECT count(*), min({column}), max({column}) FROM {table}").fetchall()[0]
+    mean = con.execute(f"SELECT floor(avg({column}::HUGEINT))::BIGINT FROM {table}").fetchall()[0][0]
+    assert row["n"] == n
+    assert int(row["min"].replace(tzinfo=timezone.utc).timestamp()) == lo
+    assert int(row["max"].replace(tzinfo=timezone.utc).timestamp()) == hi
+    assert int(row["mean"].replace(tzinfo=timezone.utc).timestamp()) == mean
+    for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+        x = int(row[name].replace(tzinfo=timezone.utc).timestamp())
+        below, at_or_below = con.execute(
+            f"SELECT count(*) FILTER (WHERE {column} < {x}), count(*) FILTER (WHERE {column} <= {x}) FROM {table}"
+        ).fetchall()[0]
+        target = q * (n - 1)
+        # Some value equal to x has a rank within 0.01*n of the target position.
+        assert below - 0.01 * n <= target <= at_or_below - 1 + 0.01 * n

@@ -450,3 +450,55 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"AS n_cols FROM {name}"
     for name in STORED_TABLES
 )
+
+
+# --- monitoring ------------------------------------------------------------------------
+
+
+def route_delay_summary(spark: SparkSession, folder: str, late_after_s: int = 300) -> DataFrame:
+    """Per source, route and UTC day of the poll: how many predicted arrivals the
+    history holds (absent arrivals left out), their mean and worst delay, and how
+    many were later than ``late_after_s`` seconds.  A partial aggregate, so a busy
+    route costs one row per task before the shuffle."""
+    rows = _trip_updates(spark, folder).where(F.col("arrival_time") != 0)
+    return rows.groupBy("source", "route_id", F.to_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("n_predictions"),
+        F.avg("arrival_delay").alias("mean_delay_s"),
+        F.max("arrival_delay").alias("max_delay_s"),
+        F.count_if(F.col("arrival_delay") > late_after_s).alias("n_late"),
+    )
+
+
+ROUTE_DELAY_SUMMARY_SQL = """
+SELECT source, route_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*)::BIGINT AS n_predictions,
+  avg(arrival_delay)::DOUBLE AS mean_delay_s, max(arrival_delay) AS max_delay_s,
+  count(*) FILTER (WHERE arrival_delay > 300)::BIGINT AS n_late
+FROM trip_update_log WHERE arrival_time <> 0
+GROUP BY ALL
+"""
+
+
+def stale_vehicle_reports(spark: SparkSession, folder: str, max_lag_s: int = 300) -> DataFrame:
+    """Vehicles whose latest poll shows a stale or missing report: the vehicle's
+    own timestamp is absent (0) or more than ``max_lag_s`` seconds behind the poll."""
+    from transitlake.functions.columns import epoch_seconds
+
+    latest = L.latest_cycle(_positions(spark, folder), by=["source", "vehicle_id"])
+    lag = epoch_seconds("fetched_at") - F.col("timestamp")
+    return latest.where((F.col("timestamp") == 0) | (lag > max_lag_s)).select(
+        "source",
+        "vehicle_id",
+        "entity_id",
+        "route_id",
+        "fetched_at",
+        "timestamp",
+        F.when(F.col("timestamp") != 0, lag).alias("lag_s"),
+    )
+
+
+STALE_VEHICLE_REPORTS_SQL = f"""
+SELECT source, vehicle_id, entity_id, route_id, fetched_at, "timestamp",
+  CASE WHEN "timestamp" <> 0 THEN floor(epoch_us(fetched_at) / 1000000)::BIGINT - "timestamp" END AS lag_s
+FROM ({LATEST_VEHICLE_POSITIONS_SQL}) v
+WHERE "timestamp" = 0 OR floor(epoch_us(fetched_at) / 1000000)::BIGINT - "timestamp" > 300
+"""
