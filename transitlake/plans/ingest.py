@@ -121,5 +121,9 @@ def upsert_alerts_job(spark: SparkSession, folder: str, root: str | None = None)
 
     root = root or scratch_dir(spark, "current-alerts")
     seed_alerts(read_table(spark, folder, "alert_log"), root)
-    upsert_alerts(flatten_feed(read_payloads(spark, folder), "alerts"), root)
+    rows = flatten_feed(read_payloads(spark, folder), "alerts").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upsert_alerts(rows, root)
+    finally:
+        rows.unpersist()
     return read_current_alerts(spark, root)
