@@ -270,13 +270,17 @@ GROUP BY source, trip_id
 
 
 def scheduled_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
-    """Lateness of predicted arrivals against the timetable, per trip and stop.
-
-    A predicted arrival (epoch seconds, absent ones left out) is matched to the
-    timetable row of the same trip and stop sequence.  The scheduled instant is
-    the trip's service date (``start_date``) at midnight UTC plus the timetable
-    time, which may pass 24:00:00 for trips running after midnight.  Repeated
-    timetable lines are collapsed so they cannot multiply predictions.
+    """Lateness of the latest prediction for every stop call against the timetable.
+
+    A stop call is (source, trip, service day, stop sequence); its latest
+    prediction is the one from the most recent poll that carried it (absent
+    arrivals left out), found with a partial max and a semi join, never a window
+    over a whole trip.  The timetable row is the trip's stop with the same
+    sequence number.  The scheduled instant is the service day (``start_date``)
+    at midnight UTC plus the timetable time, which may pass 24:00:00 for trips
+    running after midnight.  Repeated timetable lines are collapsed so they
+    cannot multiply predictions.  ``arrival_delay`` is the feed's own delay,
+    for comparison.
     """
     from transitlake.operators.lookups import stop_sequence_number
 
@@ -291,11 +295,12 @@ def scheduled_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("_seq").isNotNull() & F.col("_sched_s").isNotNull())
         .dropDuplicates(["_trip", "_seq"])
     )
-    rows = _trip_updates(spark, folder).where(F.col("arrival_time") != 0)
+    rows = _trip_updates(spark, folder).where((F.col("arrival_time") != 0) & (F.col("trip_id") != ""))
+    latest = L.latest_cycle(rows, by=["source", "trip_id", "start_date", "stop_sequence"])
     day = F.unix_timestamp(F.try_to_timestamp(F.col("start_date"), F.lit("yyyyMMdd")))
-    joined = rows.join(
+    joined = latest.join(
         timetable,
-        (rows["trip_id"] == timetable["_trip"]) & (rows["stop_sequence"] == timetable["_seq"]),
+        (latest["trip_id"] == timetable["_trip"]) & (latest["stop_sequence"] == timetable["_seq"]),
     )
     scheduled = day + F.col("_sched_s")
     return joined.where(day.isNotNull()).select(
