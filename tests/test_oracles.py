@@ -1,4 +1,4 @@
-"""Each job over the stored tables against its reference SQL, run by DuckDB.
+"""Each job over the stored tables against the SQL that states its result, run by DuckDB.
 
 Runs on the sf0.01 tables and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -62,7 +62,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     path = str(data_dir() / folder)
     con = duck_views(path)

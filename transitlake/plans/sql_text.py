@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that states what each job returns."""
+"""Shared fragments of the SQL statements that state what each job returns."""
 
 from __future__ import annotations
 
