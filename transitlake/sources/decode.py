@@ -222,8 +222,8 @@ def parse_feed_message(content: bytes | None, kinds=KINDS, expected=None):
 class _EntityColumns:
     """Column buffers for one Arrow batch of entity lists.
 
-    Trip updates, by far the most numerous rows, go straight into flat column
-    lists with offsets; vehicles and alerts are collected as small dicts.  The
+    Trip updates and vehicles, by far the most numerous rows, go straight into
+    flat column lists with offsets; alerts are collected as small dicts.  The
     Arrow arrays are then assembled without per-row type inference.
     """
 
@@ -231,7 +231,11 @@ class _EntityColumns:
         self.kinds = kinds
         self.offsets = [0]
         self.ids, self.deleted = [], []
-        self.vehicles, self.alerts = [], []
+        self.alerts = []
+        self.v_null, self.v_trip_null, self.v_trip = [], [], ([], [], [])
+        self.v_pos_null, self.v_pos = [], ([], [], [], [])
+        self.v_seq, self.v_status, self.v_ts, self.v_occ = [], [], [], []
+        self.v_desc_null, self.v_desc = [], ([], [])
         self.tu_null, self.trip_null = [], []
         self.trip_id, self.start_date, self.route_id = [], [], []
         self.stu_offsets = [0]
@@ -253,10 +257,64 @@ class _EntityColumns:
                     self._trip_update(e.trip_update)
                 else:
                     self._no_trip_update()
-                self.vehicles.append(_vehicle(e.vehicle) if want_vehicle and e.HasField("vehicle") else None)
+                if want_vehicle and e.HasField("vehicle"):
+                    self._vehicle(e.vehicle)
+                else:
+                    self._no_vehicle()
                 self.alerts.append(_alert(e.alert) if want_alert and e.HasField("alert") else None)
         self.offsets.append(self.offsets[-1] + count)
 
+    def _no_vehicle(self) -> None:
+        self.v_null.append(True)
+        self.v_trip_null.append(True)
+        for col in self.v_trip:
+            col.append(None)
+        self.v_pos_null.append(True)
+        for col in self.v_pos:
+            col.append(None)
+        for col in (self.v_seq, self.v_status, self.v_ts, self.v_occ):
+            col.append(None)
+        self.v_desc_null.append(True)
+        for col in self.v_desc:
+            col.append(None)
+
+    def _vehicle(self, v) -> None:
+        self.v_null.append(False)
+        if v.HasField("trip"):
+            t = v.trip
+            self.v_trip_null.append(False)
+            self.v_trip[0].append(t.trip_id if t.HasField("trip_id") else None)
+            self.v_trip[1].append(t.start_date if t.HasField("start_date") else None)
+            self.v_trip[2].append(t.route_id if t.HasField("route_id") else None)
+        else:
+            self.v_trip_null.append(True)
+            for col in self.v_trip:
+                col.append(None)
+        if v.HasField("position"):
+            p = v.position
+            self.v_pos_null.append(False)
+            self.v_pos[0].append(p.latitude if p.HasField("latitude") else None)
+            self.v_pos[1].append(p.longitude if p.HasField("longitude") else None)
+            self.v_pos[2].append(p.bearing if p.HasField("bearing") else None)
+            self.v_pos[3].append(p.speed if p.HasField("speed") else None)
+        else:
+            self.v_pos_null.append(True)
+            for col in self.v_pos:
+                col.append(None)
+        self.v_seq.append(v.current_stop_sequence if v.HasField("current_stop_sequence") else None)
+        self.v_status.append(v.current_status if v.HasField("current_status") else None)
+        self.v_ts.append(_u64(v.timestamp) if v.HasField("timestamp") else None)
+        self.v_occ.append(v.occupancy_status if v.HasField("occupancy_status") else None)
+        if v.HasField("vehicle"):
+            d = v.vehicle
+            self.v_desc_null.append(False)
+            self.v_desc[0].append(d.id if d.HasField("id") else None)
+            self.v_desc[1].append(d.label if d.HasField("label") else None)
+        else:
+            self.v_desc_null.append(True)
+            for col in self.v_desc:
+                col.append(None)
+
     def _no_trip_update(self) -> None:
         self.tu_null.append(True)
         self.trip_null.append(True)
@@ -338,12 +396,33 @@ class _EntityColumns:
             self.trip_null,
         )
         trip_update = struct([trip, stu_list], tu_type, self.tu_null)
+        vehicle_type = entity_type.field("vehicle").type
+        v_trip = struct([pa.array(col, pa.string()) for col in self.v_trip], vehicle_type.field("trip").type, self.v_trip_null)
+        position = struct(
+            [pa.array(col, pa.float32()) for col in self.v_pos], vehicle_type.field("position").type, self.v_pos_null
+        )
+        descriptor = struct(
+            [pa.array(col, pa.string()) for col in self.v_desc], vehicle_type.field("vehicle").type, self.v_desc_null
+        )
+        vehicle = struct(
+            [
+                v_trip,
+                position,
+                pa.array(self.v_seq, pa.int64()),
+                pa.array(self.v_status, pa.int32()),
+                pa.array(self.v_ts, pa.int64()),
+                descriptor,
+                pa.array(self.v_occ, pa.int32()),
+            ],
+            vehicle_type,
+            self.v_null,
+        )
         entity = struct(
             [
                 pa.array(self.ids, pa.string()),
                 pa.array(self.deleted, pa.bool_()),
                 trip_update,
-                pa.array(self.vehicles, type=entity_type.field("vehicle").type),
+                vehicle,
                 pa.array(self.alerts, type=entity_type.field("alert").type),
             ],
             entity_type,
