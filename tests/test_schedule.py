@@ -142,3 +142,14 @@ def test_refresh_from_archives_publishes_the_subset(spark, scratch):
         for r in refresh_static_from_archives(spark, archives, f"{scratch}/store", ["NLM"], f"{scratch}/work").collect()
     }
     assert counts == {"routes": (1, 2), "trips": (1, 2), "stop_times": (2, 3), "stops": (2, 2)}
+
+
+def test_archives_read_as_binary_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/zips", exist_ok=True)
+    _zip(f"{scratch}/zips/a.zip", {"trips.txt": b"trip_id,route_id\nT1,R1\n", "stops.txt": b"stop_id\nS\n"})
+    files = spark.read.format("binaryFile").load(f"{scratch}/zips").withColumn("source", F.lit("p"))
+    assert sorted(r["member"] for r in list_archive_members(files).collect()) == ["stops.txt", "trips.txt"]
+    trips = read_gtfs_member(spark, files, "trips.txt", f"{scratch}/x")
+    assert [tuple(r) for r in trips.collect()] == [("T1", "R1")]

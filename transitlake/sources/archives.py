@@ -32,17 +32,30 @@ MULTILINE_MEMBERS = {"routes.txt", "trips.txt", "stops.txt", "agency.txt"}
 _BOM = b"\xef\xbb\xbf"
 
 
-def _open_zip(path: str):
+def _open_zip(path: str, content: bytes | None = None):
+    if content is not None:
+        return zipfile.ZipFile(io.BytesIO(content))
     fs, inner = filesystem(path)
     with fs.open_input_file(inner) as fh:
         return zipfile.ZipFile(io.BytesIO(fh.readall()))
 
 
+def _archive_columns(archives: DataFrame) -> list:
+    """source, path and (when the rows carry the bytes, as ``binaryFile`` rows do)
+    content; otherwise content is NULL and the zip is opened by path."""
+    content = F.col("content") if "content" in archives.columns else F.lit(None).cast("binary")
+    return [F.col("source"), F.col("path"), content.alias("content")]
+
+
+def _rows(batch: pa.RecordBatch, *names: str):
+    return zip(*[batch.column(n).to_pylist() for n in names])
+
+
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sources, members = [], []
-        for source, path in zip(batch.column("source").to_pylist(), batch.column("path").to_pylist()):
-            with _open_zip(path) as archive:
+        for source, path, content in _rows(batch, "source", "path", "content"):
+            with _open_zip(path, content) as archive:
                 for name in archive.namelist():
                     sources.append(source)
                     members.append(name)
@@ -52,8 +65,12 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def list_archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of each archive: (source, member) as stored."""
-    return archives.select("source", "path").mapInArrow(_list_members, "source string, member string")
+    """One row per member of each archive: (source, member) as stored.
+
+    ``archives`` has ``source`` and ``path`` columns, and optionally ``content``
+    (the zip bytes, as ``spark.read.format("binaryFile")`` gives them; files over
+    2 GB must be opened by path instead)."""
+    return archives.select(*_archive_columns(archives)).mapInArrow(_list_members, "source string, member string")
 
 
 def _safe(part: str) -> str:
@@ -65,13 +82,8 @@ def _extractor(members: list[str], out_dir: str):
         fs, base = filesystem(out_dir)
         for batch in batches:
             rows = {"archive": [], "source": [], "member": [], "path": [], "n_bytes": []}
-            triples = zip(
-                batch.column("archive").to_pylist(),
-                batch.column("source").to_pylist(),
-                batch.column("path").to_pylist(),
-            )
-            for index, source, path in triples:
-                with _open_zip(path) as archive:
+            for index, source, path, content in _rows(batch, "archive", "source", "path", "content"):
+                with _open_zip(path, content) as archive:
                     names = set(archive.namelist())
                     for member in members:
                         if member not in names:
@@ -106,7 +118,7 @@ def extract_members(archives: DataFrame, members: list[str], out_dir: str) -> Da
     """Extract the named members of every archive into ``out_dir`` (one task per
     archive); returns (archive, source, member, path, n_bytes) of the extracted
     files, where ``archive`` follows the order of the archive rows."""
-    indexed = archives.select(F.monotonically_increasing_id().alias("archive"), "source", "path")
+    indexed = archives.select(F.monotonically_increasing_id().alias("archive"), *_archive_columns(archives))
     return indexed.mapInArrow(
         _extractor(list(members), out_dir),
         "archive long, source string, member string, path string, n_bytes long",
