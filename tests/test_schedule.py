@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zipfile
 
 import pytest
@@ -145,8 +146,6 @@ def test_refresh_from_archives_publishes_the_subset(spark, scratch):
 
 
 def test_archives_read_as_binary_files(spark, scratch):
-    import os
-
     os.makedirs(f"{scratch}/zips", exist_ok=True)
     _zip(f"{scratch}/zips/a.zip", {"trips.txt": b"trip_id,route_id\nT1,R1\n", "stops.txt": b"stop_id\nS\n"})
     files = spark.read.format("binaryFile").load(f"{scratch}/zips").withColumn("source", F.lit("p"))

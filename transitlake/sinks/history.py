@@ -5,7 +5,9 @@ and ``batch`` (an id for the write).  A write replaces only the partitions of
 its own batch id, so re-running a batch (a stream replay) rewrites the same
 files instead of appending them twice, while any other write is a pure append.
 Readers see the fixed table schema without the partition columns; a lookup that
-bounds ``fetched_at`` should also bound ``feed_date`` to prune whole days.
+bounds ``fetched_at`` should also bound ``feed_date`` to prune whole days.  Each
+write task sorts its rows (no shuffle) so files are ordered by source and route
+or vehicle, which lets key lookups skip row groups by their statistics.
 """
 
 from __future__ import annotations
@@ -25,6 +27,12 @@ HISTORY_SCHEMAS = {
     "vehicle_positions": VEHICLE_POSITIONS_SCHEMA,
 }
 PARTITION_COLUMNS = ["feed_date", "batch"]
+# Order of rows inside each written file: lookups by route, trip or vehicle then
+# skip most Parquet row groups using their min/max statistics.
+WRITE_ORDER = {
+    "trip_updates": ["source", "route_id", "trip_id", "fetched_at"],
+    "vehicle_positions": ["source", "vehicle_id", "fetched_at"],
+}
 
 
 def new_batch_id() -> str:
@@ -53,6 +61,7 @@ def append_history(df: DataFrame, root: str, table: str, batch_id: str | None =
         .withColumn("feed_date", F.to_date("fetched_at"))
         .withColumn("batch", F.lit(str(batch_id)))
         .observe(rows, F.count(F.lit(1)).alias("n"))
+        .sortWithinPartitions("feed_date", *WRITE_ORDER[table])
     )
     (
         out.write.mode("overwrite")
