@@ -104,6 +104,24 @@ def epoch_to_timestamp(c) -> Column:
     )
 
 
+def utc_wall_clock(ts) -> Column:
+    """The UTC wall-clock reading of an instant (TIMESTAMP_NTZ), whatever the
+    session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), _as_column(ts).cast("timestamp_ntz"))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(ts))
+
+
+def utc_timestamp(value) -> Column:
+    """An instant from a UTC wall-clock value: text such as '2026-02-26 00:00:00'
+    or a naive datetime is read as UTC, whatever the session time zone."""
+    wall = (value if isinstance(value, Column) else F.lit(value)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
 def epoch_seconds(ts) -> Column:
     """A timestamp as whole epoch seconds, floored."""
     return F.floor(F.unix_micros(_as_column(ts)) / F.lit(1_000_000)).cast("long")
@@ -113,8 +131,7 @@ def iso_utc(ts) -> Column:
     """A timestamp as ISO-8601 UTC text ending '+00:00', with six fraction digits,
     or none when the microseconds are 0 (Python's ``datetime.isoformat``)."""
     c = _as_column(ts)
-    # date_format renders in the session time zone; sessions of this library run in UTC.
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    whole = F.date_format(utc_wall_clock(c), "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.pmod(F.unix_micros(c), F.lit(1_000_000))
     fraction = F.when(micros == 0, F.lit("")).otherwise(
         F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.functions.columns import utc_date, utc_timestamp
+
 
 def _match(df: DataFrame, column: str, key) -> DataFrame:
     if isinstance(key, DataFrame):
@@ -24,7 +26,9 @@ def _match(df: DataFrame, column: str, key) -> DataFrame:
 
 
 def within(df: DataFrame, since=None, until=None, column: str = "fetched_at") -> DataFrame:
-    """Rows with ``since <= column < until``; a missing bound is open.
+    """Rows with ``since <= column < until``; a missing bound is open.  Bounds are
+    UTC wall-clock values (text like '2026-02-26 00:00:00' or naive datetimes) or
+    aware datetimes.
 
     On the stored history (read with its ``feed_date`` partition column) the same
     bounds are also put on ``feed_date``, so whole days outside the range are
@@ -32,16 +36,26 @@ def within(df: DataFrame, since=None, until=None, column: str = "fetched_at") ->
     """
     dated = column == "fetched_at" and "feed_date" in df.columns
     if since is not None:
-        df = df.where(F.col(column) >= F.lit(since).cast("timestamp"))
+        lower = _instant(since)
+        df = df.where(F.col(column) >= lower)
         if dated:
-            df = df.where(F.col("feed_date") >= F.to_date(F.lit(since).cast("timestamp")))
+            df = df.where(F.col("feed_date") >= utc_date(lower))
     if until is not None:
-        df = df.where(F.col(column) < F.lit(until).cast("timestamp"))
+        upper = _instant(until)
+        df = df.where(F.col(column) < upper)
         if dated:
-            df = df.where(F.col("feed_date") <= F.to_date(F.lit(until).cast("timestamp")))
+            df = df.where(F.col("feed_date") <= utc_date(upper))
     return df
 
 
+def _instant(value):
+    from datetime import datetime
+
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return F.lit(value)
+    return utc_timestamp(value)
+
+
 def trip_updates_for_trip(df: DataFrame, trip, since=None, until=None) -> DataFrame:
     """Everything the trip-update history holds for a trip, within a time range."""
     return _match(within(df, since, until), "trip_id", trip)

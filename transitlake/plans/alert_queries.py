@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.functions.columns import utc_date
 from transitlake.operators import alerts as A
 from transitlake.operators.lookups import alerts_for_route as lookup_route
 from transitlake.operators.schedule import filter_routes_by_agency
@@ -104,7 +105,7 @@ def rebuild_current_alerts(spark: SparkSession, folder: str, store: str | None =
     day.  Only the list of days reaches the driver.
     """
     store = store or scratch_dir(spark, "current-alerts")
-    log = _alert_log(spark, folder).withColumn("_day", F.to_date("fetched_at"))
+    log = _alert_log(spark, folder).withColumn("_day", utc_date("fetched_at"))
     days = [r["_day"] for r in log.select("_day").distinct().orderBy("_day").collect()]
     for day in days:
         upsert_alerts(log.where(F.col("_day") == F.lit(day)).drop("_day"), store)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions.columns import iso_utc
+from transitlake.functions.columns import iso_utc, utc_date
 from transitlake.operators import lookups as L
 from transitlake.operators import profiles as P
 from transitlake.operators.schedule import filter_routes_by_agency, schedule_seconds, trips_of_routes
@@ -297,7 +297,9 @@ def scheduled_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     )
     rows = _trip_updates(spark, folder).where((F.col("arrival_time") != 0) & (F.col("trip_id") != ""))
     latest = L.latest_cycle(rows, by=["source", "trip_id", "start_date", "stop_sequence"])
-    day = F.unix_timestamp(F.try_to_timestamp(F.col("start_date"), F.lit("yyyyMMdd")))
+    # Midnight UTC of the service day, in epoch seconds; parsing and the cast to a
+    # date both use the session zone, so the calendar day is exact in any zone.
+    day = F.unix_date(F.try_to_timestamp(F.col("start_date"), F.lit("yyyyMMdd")).cast("date")).cast("long") * 86400
     joined = latest.join(
         timetable,
         (latest["trip_id"] == timetable["_trip"]) & (latest["stop_sequence"] == timetable["_seq"]),
@@ -466,7 +468,7 @@ def route_delay_summary(spark: SparkSession, folder: str, late_after_s: int = 30
     many were later than ``late_after_s`` seconds.  A partial aggregate, so a busy
     route costs one row per task before the shuffle."""
     rows = _trip_updates(spark, folder).where(F.col("arrival_time") != 0)
-    return rows.groupBy("source", "route_id", F.to_date("fetched_at").alias("day")).agg(
+    return rows.groupBy("source", "route_id", utc_date("fetched_at").alias("day")).agg(
         F.count("*").alias("n_predictions"),
         F.avg("arrival_delay").alias("mean_delay_s"),
         F.max("arrival_delay").alias("max_delay_s"),

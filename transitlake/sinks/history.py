@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from transitlake.functions.columns import utc_date
 from transitlake.schemas import TRIP_UPDATES_SCHEMA, VEHICLE_POSITIONS_SCHEMA
 
 HISTORY_SCHEMAS = {
@@ -58,7 +59,7 @@ def append_history(df: DataFrame, root: str, table: str, batch_id: str | None =
     rows = Observation(f"{table}_{batch_id}".replace("-", "_"))
     out = (
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        .withColumn("feed_date", F.to_date("fetched_at"))
+        .withColumn("feed_date", utc_date("fetched_at"))
         .withColumn("batch", F.lit(str(batch_id)))
         .observe(rows, F.count(F.lit(1)).alias("n"))
         .sortWithinPartitions("feed_date", *WRITE_ORDER[table])
