@@ -10,7 +10,7 @@ rows each table received.  The same functions back the streaming jobs.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators import realtime as R
@@ -25,14 +25,19 @@ from transitlake.sources.tables import distinct_payloads, read_payloads, read_ta
 QUARANTINE = "quarantine"
 
 
-def write_quarantine(messages: DataFrame, root: str, batch_id: str) -> int:
-    """Record undecodable snapshots (ids, feed, source, size, reason) and count them."""
+def write_quarantine(messages: DataFrame, root: str, batch_id: str) -> dict[str, int]:
+    """Record undecodable snapshots (ids, feed, source, size, reason) under the
+    batch id; returns how many were set aside per feed."""
     bad = R.quarantine_bad_payloads(messages)
+    counted = Observation(f"quarantine_{batch_id}".replace("-", "_"))
     path = f"{root.rstrip('/')}/{QUARANTINE}"
-    bad.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+    observed = bad.observe(
+        counted, *[F.count_if(F.col("feed") == feed).alias(feed) for feed in FEED_KINDS]
+    )
+    observed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch").parquet(path)
-    return int(bad.count())
+    return {feed: int(n or 0) for feed, n in counted.get.items()}
 
 
 def ingest_payloads(
@@ -41,29 +46,30 @@ def ingest_payloads(
 ) -> DataFrame:
     """Decode, store and count one batch of landed payloads.
 
-    Each feed is decoded once, for its own entity kind, and the decoded batch is
-    kept (memory, then disk) while its rows are stored and its bad snapshots
-    quarantined; a lost executor recomputes its share from the payloads.
-    Returns (table, n_rows, n_quarantined).
+    The payloads are de-duplicated and decoded once; the decoded batch is kept
+    (memory, then disk) while the three feeds are flattened and stored and the
+    bad snapshots quarantined.  A lost executor recomputes its share from the
+    payloads.  Returns (table, n_rows, n_quarantined).
     """
     spark = payloads.sparkSession
     batch_id = batch_id or history.new_batch_id()
-    payloads = distinct_payloads(payloads)
-    report = []
-    for feed, kind in FEED_KINDS.items():
-        messages = decode_feed(payloads.where(F.col("feed") == feed), on_error="record", kinds=(kind,))
-        messages = messages.persist(StorageLevel.MEMORY_AND_DISK)
+    messages = decode_feed(distinct_payloads(payloads), on_error="record").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_rows = {}
+        for feed in ("trip_updates", "vehicle_positions"):
+            rows = FLATTENERS[feed](messages.where(F.col("feed") == feed))
+            n_rows[feed] = history.append_history(rows, root, feed, batch_id)
+        alert_rows = R.flatten_alerts(messages.where(F.col("feed") == "alerts"))
+        alert_rows = alert_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = FLATTENERS[feed](messages)
-            if feed == "alerts":
-                n_rows = int(rows.count())
-                upsert_alerts(rows, f"{root.rstrip('/')}/alerts", null_keys, version=alert_version)
-            else:
-                n_rows = history.append_history(rows, root, feed, batch_id)
-            n_bad = write_quarantine(messages.where(F.col("error").isNotNull()), root, f"{batch_id}-{feed}")
+            n_rows["alerts"] = int(alert_rows.count())
+            upsert_alerts(alert_rows, f"{root.rstrip('/')}/alerts", null_keys, version=alert_version)
         finally:
-            messages.unpersist()
-        report.append((feed, n_rows, n_bad))
+            alert_rows.unpersist()
+        n_bad = write_quarantine(messages, root, batch_id)
+    finally:
+        messages.unpersist()
+    report = [(feed, n_rows[feed], n_bad.get(feed, 0)) for feed in FEED_KINDS]
     return spark.createDataFrame(report, "table string, n_rows bigint, n_quarantined bigint")
 
 
