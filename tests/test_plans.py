@@ -63,3 +63,24 @@ def test_time_bounded_lookup_prunes_date_partitions(spark, scratch):
         .count()
     )
     assert df.count() == expected
+
+
+def _sections(text: str) -> dict[str, str]:
+    """Node sections of a formatted plan, keyed by their heading, e.g. '(15) Exchange'."""
+    out, head = {}, None
+    for line in text.splitlines():
+        if line.startswith("(") and ") " in line:
+            head = line.strip()
+            out[head] = ""
+        elif head:
+            out[head] += line + "\n"
+    return out
+
+
+def test_payload_bytes_never_cross_a_shuffle(spark):
+    text = plan(RJ.flatten_trip_updates(spark, folder()))
+    shuffles = {h: body for h, body in _sections(text).items() if h.endswith(" Exchange")}
+    assert shuffles, "expected the narrow de-duplication shuffle"
+    for head, body in shuffles.items():
+        assert "content" not in body, f"{head} moves payload bytes"
+    assert "Join type: LeftAnti" in text
