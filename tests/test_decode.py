@@ -113,3 +113,26 @@ def test_small_output_batches_give_the_same_rows(spark):
     whole = flatten_trip_updates(decode_feed(payloads, on_error="record"))
     sliced = flatten_trip_updates(decode_feed(payloads, on_error="record", batch_bytes=1000))
     assert_same_bag(spark_rows(sliced), spark_rows(whole), "sliced decode")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decoded_tree_matches_the_plain_python_view(spark, folder):
+    """Every field of every entity (including ones no flattener reads, such as
+    ``is_deleted`` and ``active_period``) comes out of the columnar decoder as the
+    plain-Python view of the same message has it."""
+    from tests.conftest import data_dir
+    from transitlake.sources.tables import read_payloads
+
+    payloads = read_payloads(spark, str(data_dir() / folder)).dropDuplicates(["snapshot_id"])
+    decoded = decode_feed(payloads, on_error="record").select("snapshot_id", "header", "entity", "error")
+    got = {r["snapshot_id"]: r.asDict(recursive=True) for r in decoded.collect()}
+    contents = {r["snapshot_id"]: r["content"] for r in payloads.select("snapshot_id", "content").collect()}
+    assert set(got) == set(contents)
+    for sid, content in contents.items():
+        header, entities, error = parse_feed_message(bytes(content))
+        row = got[sid]
+        assert (row["error"] is None) == (error is None)
+        assert row["header"] == header
+        assert len(row["entity"]) == len(entities)
+        for a, b in zip(row["entity"], entities):
+            assert a == b, f"snapshot {sid}"
