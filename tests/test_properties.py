@@ -25,3 +25,29 @@ def test_exact_quantiles_any_partitioning(spark, data, partitions, ranges):
     expected = [float(np.quantile(arr, q, method="linear")) for q in (0.25, 0.5, 0.75)]
     # Interpolation of integers up to 1e12 is exact in double to well under a unit.
     assert [row["p25"], row["p50"], row["p75"]] == pytest.approx(expected, abs=1e-3)
+
+
+def test_agency_subset_is_idempotent(spark):
+    from tests.conftest import data_dir
+    from tests.rowcompare import assert_same_bag, spark_rows
+    from transitlake.operators.schedule import subset_static_gtfs
+    from transitlake.plans.schedule_queries import schedule_tables
+
+    tables = schedule_tables(spark, str(data_dir() / "odd"))
+    once = subset_static_gtfs(tables, ["NLM"])
+    twice = subset_static_gtfs(once, ["NLM"])
+    for name in once:
+        assert_same_bag(spark_rows(twice[name]), spark_rows(once[name]), name)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 11])
+def test_current_alerts_do_not_depend_on_partitioning(spark, partitions):
+    from tests.conftest import data_dir
+    from tests.rowcompare import assert_same_bag, spark_rows
+    from transitlake.operators.alerts import current_alerts
+    from transitlake.sources.tables import read_table
+
+    log = read_table(spark, str(data_dir() / "odd"), "alert_log")
+    expected = spark_rows(current_alerts(log))
+    shuffled = log.repartition(partitions, "entity_pos")
+    assert_same_bag(spark_rows(current_alerts(shuffled)), expected, f"{partitions} partitions")
