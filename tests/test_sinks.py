@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from transitlake.functions.columns import epoch_to_timestamp, iso_utc, null_if_na, widen_float
 from transitlake.plans.ingest import ingest_payloads
+from transitlake.plans.realtime_jobs import flatten_feed
 from transitlake.sinks.history import append_trip_updates, read_history
 from transitlake.sources.fetch import fetch_feeds, fetch_one
+from transitlake.sources.snapshots import landed_payloads
 from transitlake.sources.tables import read_payloads, read_table
 
 
@@ -97,3 +100,26 @@ def test_fetch_feeds_lands_bodies(spark, scratch):
     with open(rows["alerts"]["path"], "rb") as fh:
         assert fh.read() == b"\x0a\x05\x0a\x03\x32\x2e\x30"
     assert rows["trip_updates"]["path"] is None and rows["trip_updates"]["error"]
+
+
+def test_fetch_land_read_and_ingest(spark, scratch):
+    """Endpoints (file:// URLs of payloads taken from the test tables) are fetched,
+    landed as .pb files, read back as payloads and ingested."""
+    payloads = read_payloads(spark, str(data_dir() / "sf0.001")).dropDuplicates(["snapshot_id"])
+    served = f"{scratch}/served"
+    os.makedirs(served)
+    endpoints = []
+    for r in payloads.select("snapshot_id", "feed", "source", "content").collect():
+        path = f"{served}/{r['snapshot_id']}.pb"
+        with open(path, "wb") as fh:
+            fh.write(bytes(r["content"]))
+        endpoints.append((r["feed"], r["source"], f"file://{path}", 5.0))
+    table = spark.createDataFrame(endpoints, "feed string, source string, url string, timeout_s double")
+    fetched = fetch_feeds(table, f"{scratch}/landing", backoff_s=0.0).collect()
+    assert len(fetched) == len(endpoints) and all(r["error"] is None for r in fetched)
+    landed = landed_payloads(spark, f"{scratch}/landing")
+    non_empty = [e for e in endpoints if os.path.getsize(e[2][len("file://"):]) > 0]
+    assert landed.count() == len(non_empty)
+    report = {r["table"]: r["n_rows"] for r in ingest_payloads(landed, f"{scratch}/store").collect()}
+    expected = read_payloads(spark, str(data_dir() / "sf0.001"))
+    assert report["trip_updates"] == flatten_feed(expected, "trip_updates").count()
