@@ -123,3 +123,24 @@ def test_fetch_land_read_and_ingest(spark, scratch):
     report = {r["table"]: r["n_rows"] for r in ingest_payloads(landed, f"{scratch}/store").collect()}
     expected = read_payloads(spark, str(data_dir() / "sf0.001"))
     assert report["trip_updates"] == flatten_feed(expected, "trip_updates").count()
+
+
+def test_ensure_tables_gives_queryable_empty_tables(spark, scratch):
+    from transitlake.sinks.history import ensure_tables
+
+    tables = ensure_tables(spark, f"{scratch}/new-store")
+    assert set(tables) == {"trip_updates", "vehicle_positions", "alerts"}
+    counts = spark.sql(
+        "SELECT (SELECT count(*) FROM trip_updates), (SELECT count(*) FROM vehicle_positions), "
+        "(SELECT count(*) FROM alerts)"
+    ).first()
+    assert tuple(counts) == (0, 0, 0)
+    assert "fetched_at" in tables["alerts"].columns
+
+
+def test_rows_without_a_fetch_time_are_stamped(spark, scratch):
+    log = read_table(spark, str(data_dir() / "sf0.001"), "trip_update_log").drop("fetched_at").limit(5)
+    append_trip_updates(log, scratch, "stamped")
+    back = read_history(spark, scratch, "trip_updates")
+    assert back.count() == 5 and back.where(F.col("fetched_at").isNull()).count() == 0
+    assert back.select("fetched_at").distinct().count() == 1

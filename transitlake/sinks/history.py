@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from transitlake.functions.columns import utc_date
+from transitlake.functions.columns import stamp_fetched_at, utc_date
 from transitlake.schemas import TRIP_UPDATES_SCHEMA, VEHICLE_POSITIONS_SCHEMA
 
 HISTORY_SCHEMAS = {
@@ -54,7 +54,7 @@ def append_history(df: DataFrame, root: str, table: str, batch_id: str | None =
     """
     schema = HISTORY_SCHEMAS[table]
     if "fetched_at" not in df.columns:
-        df = df.withColumn("fetched_at", F.current_timestamp())
+        df = stamp_fetched_at(df)
     batch_id = batch_id or new_batch_id()
     rows = Observation(f"{table}_{batch_id}".replace("-", "_"))
     out = (

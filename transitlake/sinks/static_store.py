@@ -57,10 +57,3 @@ def read_static_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     if version is None:
         raise FileNotFoundError(f"no static schedule has been published under {root}")
     return {name: spark.read.parquet(version_path(root, version, name)) for name in SCHEDULE_TABLES}
-
-
-def static_table_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and columns of each stored schedule table, as read back."""
-    from transitlake.operators.profiles import table_counts
-
-    return table_counts(tables)
