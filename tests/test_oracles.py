@@ -98,3 +98,24 @@ def test_approx_profiles_stay_within_rank_tolerance(spark, folder, job, table, c
         target = q * (n - 1)
         # Some value equal to x has a rank within 0.01*n of the target position.
         assert below - 0.01 * n <= target <= at_or_below - 1 + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distributed_quartiles_match_sql_on_the_tables(spark, folder):
+    from transitlake.operators.profiles import exact_quantiles
+    from transitlake.sources.tables import read_table
+
+    path = str(data_dir() / folder)
+    log = read_table(spark, path, "trip_update_log")
+    got = {
+        r["route_id"]: (r["n"], r["p25"], r["p50"], r["p75"])
+        for r in exact_quantiles(log, "arrival_time", by=["route_id"], small_distinct=0).collect()
+    }
+    expected = duck_views(path).execute(
+        "SELECT route_id, count(*), quantile_cont(arrival_time, 0.25), quantile_cont(arrival_time, 0.5), "
+        "quantile_cont(arrival_time, 0.75) FROM trip_update_log GROUP BY route_id"
+    ).fetchall()
+    assert len(got) == len(expected)
+    for route, n, p25, p50, p75 in expected:
+        assert got[route][0] == n
+        assert list(got[route][1:]) == pytest.approx([p25, p50, p75], rel=1e-12)

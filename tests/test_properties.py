@@ -15,10 +15,15 @@ values = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=values, partitions=st.integers(1, 9), ranges=st.sampled_from([2, 4, 64]))
-def test_exact_quantiles_any_partitioning(spark, data, partitions, ranges):
+@given(
+    data=values,
+    partitions=st.integers(1, 9),
+    ranges=st.sampled_from([2, 4, 64]),
+    small_distinct=st.sampled_from([0, 10**6]),
+)
+def test_exact_quantiles_any_partitioning(spark, data, partitions, ranges, small_distinct):
     df = spark.createDataFrame([(v,) for v in data], "v long").repartition(partitions)
-    row = exact_quantiles(df, "v", ranges=ranges).collect()[0]
+    row = exact_quantiles(df, "v", ranges=ranges, small_distinct=small_distinct).collect()[0]
     arr = np.array(data, dtype=np.float64)
     assert row["n"] == len(data)
     assert row["min"] == min(data) and row["max"] == max(data)

@@ -34,9 +34,18 @@ def exact_quantiles(
     by: Sequence[str] = (),
     qs: Sequence[float] = QUARTILES,
     ranges: int = 64,
+    small_distinct: int = 1_000_000,
 ) -> DataFrame:
     """Per group: n, exact ``_sum``, min, max and the interpolated quantiles
-    (doubles) of an integer column; NULL values are ignored."""
+    (doubles) of an integer column; NULL values are ignored.
+
+    One eager job counts the distinct (group, value) pairs and sketches range
+    cuts.  When there are at most ``small_distinct`` pairs, Spark's exact
+    ``percentile`` is used: its per-task buffers hold one entry per distinct
+    value, so they are bounded by that measured count.  Beyond it the
+    range-partitioned method below runs, which never holds more than one range
+    of distinct values in a task.
+    """
     by = list(by)
     group = by or ["_g"]
     if not by:
@@ -51,7 +60,11 @@ def exact_quantiles(
     # Range cuts over the distinct values from a mergeable quantile sketch; at
     # most ``ranges - 1`` numbers reach the driver.
     fractions = [i / ranges for i in range(1, ranges)]
-    row = counts.agg(F.percentile_approx("_v", fractions, 10 * ranges).alias("c")).first()
+    row = counts.agg(
+        F.percentile_approx("_v", fractions, 10 * ranges).alias("c"), F.count("*").alias("d")
+    ).first()
+    if row["d"] <= small_distinct:
+        return _builtin_quantiles(df, value, by, group, qs)
     cuts = sorted(set(row["c"] or []))
     ranged = counts.withColumn(
         "_r",
@@ -120,6 +133,20 @@ def exact_quantiles(
     return result.select(*out)
 
 
+def _builtin_quantiles(df: DataFrame, value: str, by: list[str], group: list[str], qs) -> DataFrame:
+    v = F.col(value)
+    agg = df.where(v.isNotNull()).groupBy(*group).agg(
+        F.count("*").alias("n"),
+        F.sum(v.cast("decimal(20,0)")).alias("_sum"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.percentile(v, list(qs)).alias("_q"),
+    )
+    return agg.select(
+        *by, "n", "_sum", "min", "max", *[F.col("_q")[i].alias(_qname(q)) for i, q in enumerate(qs)]
+    )
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,
