@@ -136,3 +136,38 @@ def test_decoded_tree_matches_the_plain_python_view(spark, folder):
         assert len(row["entity"]) == len(entities)
         for a, b in zip(row["entity"], entities):
             assert a == b, f"snapshot {sid}"
+
+
+def test_first_entity_is_the_first_raw_entity(spark):
+    import json
+
+    import numpy as np
+
+    from tests.conftest import data_dir
+    from transitlake.plans.realtime_jobs import first_entity
+    from transitlake.sources.tables import read_payloads
+
+    folder = str(data_dir() / "sf0.001")
+    got = {r["snapshot_id"]: r["first_entity"] for r in first_entity(spark, folder).collect()}
+    contents = {
+        r["snapshot_id"]: bytes(r["content"])
+        for r in read_payloads(spark, folder).select("snapshot_id", "content").collect()
+    }
+    assert set(got) == set(contents)
+
+    def normal(value):
+        # JSON leaves NULL fields out and writes float32 values in their shortest form.
+        if isinstance(value, dict):
+            return {k: normal(v) for k, v in value.items() if v is not None}
+        if isinstance(value, list):
+            return [normal(v) for v in value]
+        if isinstance(value, float):
+            return float(np.float32(value))
+        return value
+
+    for sid, content in contents.items():
+        _, entities, _ = parse_feed_message(content)
+        if not entities:
+            assert got[sid] is None
+        else:
+            assert normal(json.loads(got[sid])) == normal(entities[0])
