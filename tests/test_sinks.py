@@ -144,3 +144,17 @@ def test_rows_without_a_fetch_time_are_stamped(spark, scratch):
     back = read_history(spark, scratch, "trip_updates")
     assert back.count() == 5 and back.where(F.col("fetched_at").isNull()).count() == 0
     assert back.select("fetched_at").distinct().count() == 1
+
+
+def test_attached_history_is_read_with_later_appends(spark, scratch):
+    from transitlake.sinks.history import attach_history
+
+    folder = str(data_dir() / "sf0.001")
+    log = read_table(spark, folder, "trip_update_log")
+    attach_history(spark, scratch, "trip_updates", f"{folder}/trip_update_log.parquet")
+    assert read_history(spark, scratch, "trip_updates").count() == log.count()
+    append_trip_updates(log, scratch, "later")
+    both = read_history(spark, scratch, "trip_updates", keep_partitions=True)
+    assert both.count() == 2 * log.count()
+    assert {r["batch"] for r in both.select("batch").distinct().collect()} == {"base", "later"}
+    assert both.where(F.col("feed_date").isNull()).count() == 0

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import realtime as R
 from transitlake.plans.realtime_jobs import FEED_KINDS, FLATTENERS
-from transitlake.schemas import TRIP_UPDATE_COLUMNS, VEHICLE_POSITION_COLUMNS
 from transitlake.session import scratch_dir
 from transitlake.sinks import history
 from transitlake.sinks.alert_store import read_current_alerts, seed_alerts, upsert_alerts
 from transitlake.sources.decode import decode_feed
-from transitlake.sources.tables import distinct_payloads, read_payloads, read_table
+from transitlake.sources.tables import distinct_payloads, read_payloads, read_table, table_path
 
 QUARANTINE = "quarantine"
 
@@ -74,17 +73,11 @@ def ingest_payloads(
 
 
 def seed_store(spark: SparkSession, folder: str, root: str) -> None:
-    """Start a store from existing tables: the trip-update and position logs become
-    the histories, and the alert log's current state the first alerts version."""
-    history.append_history(
-        read_table(spark, folder, "trip_update_log").select(TRIP_UPDATE_COLUMNS), root, "trip_updates", "seed"
-    )
-    history.append_history(
-        read_table(spark, folder, "vehicle_position_log").select(VEHICLE_POSITION_COLUMNS),
-        root,
-        "vehicle_positions",
-        "seed",
-    )
+    """Start a store from existing tables: the trip-update and position logs are
+    attached as the histories' base (not copied), and the alert log's current
+    state becomes the first alerts version."""
+    history.attach_history(spark, root, "trip_updates", table_path(folder, "trip_update_log"))
+    history.attach_history(spark, root, "vehicle_positions", table_path(folder, "vehicle_position_log"))
     seed_alerts(read_table(spark, folder, "alert_log"), f"{root.rstrip('/')}/alerts")
 
 
@@ -98,24 +91,22 @@ def ingest_cycle(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 def append_trip_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the flattened trip updates of every landed snapshot to a history
-    seeded from the trip-update log; returns the history as read back."""
+    whose base is the trip-update log; returns the history as read back."""
     from transitlake.plans.realtime_jobs import flatten_feed
 
     root = root or scratch_dir(spark, "trip-update-history")
-    old = read_table(spark, folder, "trip_update_log").select(TRIP_UPDATE_COLUMNS)
-    history.append_trip_updates(old, root, "seed")
+    history.attach_history(spark, root, "trip_updates", table_path(folder, "trip_update_log"))
     history.append_trip_updates(flatten_feed(read_payloads(spark, folder), "trip_updates"), root)
     return history.read_history(spark, root, "trip_updates")
 
 
 def append_vehicle_positions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Append the flattened positions of every landed snapshot to a history seeded
-    from the position log; returns the history as read back."""
+    """Append the flattened positions of every landed snapshot to a history whose
+    base is the position log; returns the history as read back."""
     from transitlake.plans.realtime_jobs import flatten_feed
 
     root = root or scratch_dir(spark, "position-history")
-    old = read_table(spark, folder, "vehicle_position_log").select(VEHICLE_POSITION_COLUMNS)
-    history.append_vehicle_positions(old, root, "seed")
+    history.attach_history(spark, root, "vehicle_positions", table_path(folder, "vehicle_position_log"))
     history.append_vehicle_positions(flatten_feed(read_payloads(spark, folder), "vehicle_positions"), root)
     return history.read_history(spark, root, "vehicle_positions")
 

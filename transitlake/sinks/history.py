@@ -4,7 +4,9 @@ Rows are written partitioned by ``feed_date`` (the UTC date of ``fetched_at``)
 and ``batch`` (an id for the write).  A write replaces only the partitions of
 its own batch id, so re-running a batch (a stream replay) rewrites the same
 files instead of appending them twice, while any other write is a pure append.
-Readers see the fixed table schema without the partition columns; a lookup that
+An existing history table can be attached as the store's base instead of being
+copied (``attach_history``).  Readers see the fixed table schema without the
+partition columns; a lookup that
 bounds ``fetched_at`` should also bound ``feed_date`` to prune whole days.  Each
 write task sorts its rows (no shuffle) so files are ordered by source and route
 or vehicle, which lets key lookups skip row groups by their statistics.
@@ -83,10 +85,33 @@ def append_vehicle_positions(df: DataFrame, root: str, batch_id: str | None = No
     return append_history(df, root, "vehicle_positions", batch_id)
 
 
+BASE_BATCH = "base"
+_BASES_SCHEMA = "table string, path string"
+
+
+def attach_history(spark: SparkSession, root: str, table: str, path: str) -> None:
+    """Make an existing Parquet table of history rows (the table's columns, any
+    layout) part of a store's history without copying it.  Readers see its rows
+    under batch ``base``, followed by everything appended since."""
+    spark.createDataFrame([(table, path)], _BASES_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root.rstrip('/')}/_bases"
+    )
+
+
+def _attached(spark: SparkSession, root: str, table: str) -> list[str]:
+    try:
+        bases = spark.read.schema(_BASES_SCHEMA).parquet(f"{root.rstrip('/')}/_bases")
+    except AnalysisException:
+        return []
+    # One row per attached table: a handful at most.
+    return sorted({r["path"] for r in bases.where(F.col("table") == table).collect()})
+
+
 def read_history(
     spark: SparkSession, root: str, table: str, keep_partitions: bool = False
 ) -> DataFrame:
-    """Read a history table with its fixed schema; empty if nothing was written."""
+    """Read a history table with its fixed schema; empty if nothing was written.
+    Attached base tables come first, then the partitioned batches."""
     schema = HISTORY_SCHEMAS[table]
     full = StructType(
         list(schema.fields)
@@ -97,6 +122,11 @@ def read_history(
         df = spark.read.schema(full).option("basePath", path).parquet(path)
     except AnalysisException:
         df = spark.createDataFrame([], full)
+    for base_path in _attached(spark, root, table):
+        base = spark.read.parquet(base_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = base.withColumn("feed_date", utc_date("fetched_at")).withColumn(
+            "batch", F.lit(BASE_BATCH)
+        ).unionByName(df)
     return df if keep_partitions else df.drop(*PARTITION_COLUMNS)
 
 
