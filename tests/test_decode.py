@@ -171,3 +171,11 @@ def test_first_entity_is_the_first_raw_entity(spark):
             assert got[sid] is None
         else:
             assert normal(json.loads(got[sid])) == normal(entities[0])
+
+
+def test_invalid_utf8_strings_do_not_stop_the_batch(spark):
+    # Made-up bytes for the test: entity id b"\xffA" (not UTF-8) with one stop
+    # update whose stop id "Stop" is valid text.
+    trip = H + "120e 0a02ff41 1a08 1206 2204 53746f70"
+    rows = flatten_trip_updates(decode_feed(payloads(spark, trip), on_error="record")).collect()
+    assert [(r["entity_id"], r["stop_id"]) for r in rows] == [("�A", "Stop")]

@@ -32,6 +32,27 @@ def _u64(value: int) -> int | None:
     return value if value <= _U64_MAX_SIGNED else None
 
 
+def _text(value):
+    """proto2 does not check string fields for UTF-8, and the runtime returns the
+    raw bytes of an invalid one; those bytes are read as UTF-8 with U+FFFD for
+    each invalid sequence, since Spark strings must be text."""
+    if isinstance(value, bytes):
+        return value.decode("utf-8", errors="replace")
+    if isinstance(value, dict):
+        return {k: _text(v) for k, v in value.items()}
+    if isinstance(value, list):
+        return [_text(v) for v in value]
+    return value
+
+
+def _array(values: list, arrow_type: pa.DataType) -> pa.Array:
+    """An Arrow array, repairing invalid UTF-8 strings only when there are any."""
+    try:
+        return pa.array(values, type=arrow_type)
+    except (pa.ArrowInvalid, pa.ArrowTypeError):
+        return pa.array(_text(values), type=arrow_type)
+
+
 def _trip(t) -> dict:
     return {
         "trip_id": t.trip_id if t.HasField("trip_id") else None,
@@ -384,25 +405,25 @@ class _EntityColumns:
                 pa.array(self.seq, pa.int64()),
                 event(self.arr_null, self.arr_delay, self.arr_time),
                 event(self.dep_null, self.dep_delay, self.dep_time),
-                pa.array(self.stop_id, pa.string()),
+                _array(self.stop_id, pa.string()),
                 pa.array(self.rel, pa.int32()),
             ],
             stu_type,
         )
         stu_list = pa.ListArray.from_arrays(pa.array(self.stu_offsets, pa.int32()), stu, type=stu_list_type)
         trip = struct(
-            [pa.array(self.trip_id, pa.string()), pa.array(self.start_date, pa.string()), pa.array(self.route_id, pa.string())],
+            [_array(self.trip_id, pa.string()), _array(self.start_date, pa.string()), _array(self.route_id, pa.string())],
             trip_type,
             self.trip_null,
         )
         trip_update = struct([trip, stu_list], tu_type, self.tu_null)
         vehicle_type = entity_type.field("vehicle").type
-        v_trip = struct([pa.array(col, pa.string()) for col in self.v_trip], vehicle_type.field("trip").type, self.v_trip_null)
+        v_trip = struct([_array(col, pa.string()) for col in self.v_trip], vehicle_type.field("trip").type, self.v_trip_null)
         position = struct(
             [pa.array(col, pa.float32()) for col in self.v_pos], vehicle_type.field("position").type, self.v_pos_null
         )
         descriptor = struct(
-            [pa.array(col, pa.string()) for col in self.v_desc], vehicle_type.field("vehicle").type, self.v_desc_null
+            [_array(col, pa.string()) for col in self.v_desc], vehicle_type.field("vehicle").type, self.v_desc_null
         )
         vehicle = struct(
             [
@@ -419,11 +440,11 @@ class _EntityColumns:
         )
         entity = struct(
             [
-                pa.array(self.ids, pa.string()),
+                _array(self.ids, pa.string()),
                 pa.array(self.deleted, pa.bool_()),
                 trip_update,
                 vehicle,
-                pa.array(self.alerts, type=entity_type.field("alert").type),
+                _array(self.alerts, entity_type.field("alert").type),
             ],
             entity_type,
         )
@@ -471,7 +492,7 @@ def _decoder(
                     sizes.append(None if content is None else len(content))
                 arrays = [part.column(name) for name in keep] + [
                     pa.array(sizes, type=pa.int64()),
-                    pa.array(headers, type=header_type),
+                    _array(headers, header_type),
                     columns.to_arrow(entity_type),
                     pa.array(errors, type=pa.string()),
                 ]
