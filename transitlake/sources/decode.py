@@ -237,7 +237,7 @@ def parse_feed_message(content: bytes | None, kinds=KINDS, expected=None):
             if e.HasField(kind):
                 row[kind] = _EXTRACT[kind](getattr(e, kind))
         entities.append(row)
-    return _header(message), entities, None
+    return _text(_header(message)), _text(entities), None
 
 
 class _EntityColumns:
