@@ -2,9 +2,10 @@
 
 Each landed file is one poll of one feed.  A file may land twice (identical
 rows with the same ``snapshot_id``); every job counts a snapshot once.  Jobs
-that emit feed rows de-duplicate the payloads before decoding; jobs that only
-report on snapshots decode everything and de-duplicate the small status rows,
-which avoids shuffling payload bytes.
+that emit feed rows drop the extra copies before decoding (found from a narrow
+scan, see ``distinct_payloads``); jobs that only report on snapshots decode
+every copy and de-duplicate their small status rows.  Neither shuffles payload
+bytes.
 """
 
 from __future__ import annotations
