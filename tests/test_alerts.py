@@ -95,3 +95,18 @@ def test_versioned_store_replay_is_harmless(spark, scratch):
     upsert_alerts(batch1, store)
     assert current_version(spark, store) == 3
     assert read_current_alerts(spark, store).count() == 3
+
+
+def test_version_log_finds_the_newest_version_across_buckets(spark, scratch):
+    from transitlake.sinks.versions import BUCKET, publish, published_versions
+
+    root = f"{scratch}/versions"
+    assert current_version(spark, root) is None
+    for v in (1, 2, BUCKET - 1, BUCKET, BUCKET + 5, 3 * BUCKET + 1):
+        publish(spark, root, v)
+    publish(spark, root, 2)  # a replayed publish changes nothing
+    assert current_version(spark, root) == 3 * BUCKET + 1
+    assert current_version(spark, root, at_most=3 * BUCKET) == BUCKET + 5
+    assert current_version(spark, root, at_most=BUCKET - 1) == BUCKET - 1
+    assert current_version(spark, root, at_most=0) is None
+    assert published_versions(spark, root).count() == 6
