@@ -10,15 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every session of this library relies on.
 REQUIRED_CONF = {
-    # Feed times are UTC; rendering and date partitioning assume it.
+    # Feed times are UTC; show them so (the library's own dates and texts are UTC in any zone).
     "spark.sql.session.timeZone": "UTC",
     # Runtime re-planning: coalesces small shuffles and splits skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Replace only the partitions a write touches, so a replayed stream batch
-    # rewrites its own batch partition and nothing else.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+# History writes pass ``partitionOverwriteMode=dynamic`` per write (a replayed
+# stream batch rewrites its own batch partition and nothing else), so the
+# session's default for other writes is left alone.
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
