@@ -88,3 +88,10 @@ def test_approx_quantiles_rank_error_is_small(spark):
     n = len(values)
     for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
         assert abs(r[name] - q * (n - 1)) <= 0.01 * n
+
+
+def test_profile_of_an_empty_table_is_one_row_of_nulls(spark):
+    df = spark.createDataFrame([], "arrival_time long")
+    (row,) = time_profile(df, "arrival_time").collect()
+    assert row["n"] == 0
+    assert all(row[c] is None for c in ("mean", "min", "p25", "p50", "p75", "max"))

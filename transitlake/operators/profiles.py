@@ -64,7 +64,7 @@ def exact_quantiles(
         F.percentile_approx("_v", fractions, 10 * ranges).alias("c"), F.count("*").alias("d")
     ).first()
     if row["d"] <= small_distinct:
-        return _builtin_quantiles(df, value, by, group, qs)
+        return _builtin_quantiles(df, value, by, qs)
     cuts = sorted(set(row["c"] or []))
     ranged = counts.withColumn(
         "_r",
@@ -133,9 +133,10 @@ def exact_quantiles(
     return result.select(*out)
 
 
-def _builtin_quantiles(df: DataFrame, value: str, by: list[str], group: list[str], qs) -> DataFrame:
+def _builtin_quantiles(df: DataFrame, value: str, by: list[str], qs) -> DataFrame:
+    # Without groups this is a global aggregate: one row even for empty input.
     v = F.col(value)
-    agg = df.where(v.isNotNull()).groupBy(*group).agg(
+    agg = df.where(v.isNotNull()).groupBy(*by).agg(
         F.count("*").alias("n"),
         F.sum(v.cast("decimal(20,0)")).alias("_sum"),
         F.min(v).alias("min"),
