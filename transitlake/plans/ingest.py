@@ -48,7 +48,9 @@ def ingest_payloads(
     The payloads are de-duplicated and decoded once; the decoded batch is kept
     (memory, then disk) while the three feeds are flattened and stored and the
     bad snapshots quarantined.  A lost executor recomputes its share from the
-    payloads.  Returns (table, n_rows, n_quarantined).
+    payloads.  The kept batch spills to executor disks, so a very large backlog
+    is best ingested a day of ``fetched_at`` at a time (a filter on the payload
+    table that reaches its scan).  Returns (table, n_rows, n_quarantined).
     """
     spark = payloads.sparkSession
     batch_id = batch_id or history.new_batch_id()
