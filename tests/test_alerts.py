@@ -110,3 +110,18 @@ def test_version_log_finds_the_newest_version_across_buckets(spark, scratch):
     assert current_version(spark, root, at_most=BUCKET - 1) == BUCKET - 1
     assert current_version(spark, root, at_most=0) is None
     assert published_versions(spark, root).count() == 6
+
+
+def test_store_merge_with_equal_null_keys_folds_routeless_alerts(spark, scratch):
+    store = f"{scratch}/alerts"
+    for minute in range(3):
+        batch = rows(
+            spark,
+            [
+                ("a", "WEATHER", "DETOUR", f"t{minute}", None, None, "s", T0 + timedelta(minutes=minute), 0, None),
+                ("a", "WEATHER", "DETOUR", f"t{minute}", None, "R1", "s", T0 + timedelta(minutes=minute), 0, 0),
+            ],
+        )
+        upsert_alerts(batch, store, null_keys="equal")
+    got = sorted((r["route_id"] or "", r["header_text"]) for r in read_current_alerts(spark, store).collect())
+    assert got == [("", "t2"), ("R1", "t2")]
