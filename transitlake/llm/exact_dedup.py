@@ -23,9 +23,9 @@ from transitlake.llm.texts import mix
 
 # Digests per table and rows per lookup task.
 BUCKET_DIGESTS = 100_000
-TASK_ROWS = 200_000
+TASK_ROWS = 50_000
 
-TABLE = "bucket int, rows long, levels array<int>, bits binary, digests binary, keep_ids binary, sizes binary"
+TABLE = "bucket int, levels array<int>, bits binary, digests binary, keep_ids binary, sizes binary"
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -104,7 +104,6 @@ def build_tables(winners: DataFrame) -> DataFrame:
             sizes = group["group_size"].to_numpy()[order]
             values = [
                 [group["bucket"][0].as_py()],
-                [int(sizes.sum())],
                 [levels.tolist()],
                 [np.packbits(bits).tobytes()],
                 [matrix[order].tobytes()],
@@ -112,8 +111,8 @@ def build_tables(winners: DataFrame) -> DataFrame:
                 [sizes.tobytes()],
             ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(values, [pa.int32(), pa.int64(), pa.list_(pa.int32()), *[pa.binary()] * 4], strict=True)],
-                ["bucket", "rows", "levels", "bits", "digests", "keep_ids", "sizes"],
+                [pa.array(v, t) for v, t in zip(values, [pa.int32(), pa.list_(pa.int32()), *[pa.binary()] * 4], strict=True)],
+                ["bucket", "levels", "bits", "digests", "keep_ids", "sizes"],
             )
 
     buckets = winners.count() // BUCKET_DIGESTS + 1
@@ -131,15 +130,11 @@ def look_up(rows: DataFrame, tables: DataFrame) -> DataFrame:
     A bucket with many rows, as one with a very popular text, is looked up by several tasks that each get the table.
     """
     buckets = (tables.agg(F.max("bucket")).first()[0] or 0) + 1
-    spread = tables.select("bucket", F.ceil(F.col("rows") / F.lit(TASK_ROWS)).cast("int").alias("_tasks"))
-    rows = (
-        rows.withColumn("bucket", bucket_of("digest", buckets))
-        .join(spread, "bucket", "left")
-        .withColumn("task", F.pmod(F.xxhash64("doc_id"), F.coalesce("_tasks", F.lit(1))).cast("int"))
-    )
-    copied = tables.withColumn(
-        "task", F.explode(F.sequence(F.lit(0), F.ceil(F.col("rows") / F.lit(TASK_ROWS)).cast("int") - 1))
-    )
+    rows = rows.withColumn("bucket", bucket_of("digest", buckets))
+    # Strangers count as well: a few known digests may face very many rows.
+    spread = rows.groupBy("bucket").agg(F.ceil(F.count("*") / F.lit(TASK_ROWS)).cast("int").alias("_tasks"))
+    rows = rows.join(spread, "bucket").withColumn("task", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("_tasks")).cast("int"))
+    copied = tables.join(spread, "bucket").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
     table_columns = ["levels", "bits", "digests", "keep_ids", "sizes"]
     both = copied.select("bucket", "task", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("text_key"), F.lit(None).cast("binary").alias("digest"), *table_columns).unionByName(
         rows.select("bucket", "task", F.lit(1).alias("kind"), "doc_id", "text_key", "digest"), allowMissingColumns=True
