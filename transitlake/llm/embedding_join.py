@@ -20,61 +20,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import components
-from transitlake.llm.groups import in_block_pairs, least_reachable, runs, stored
+from transitlake.llm.groups import in_block_pairs, runs, stored, unite
 
-# Vectors of a block: two blocks make distance matrices of 8 to 32 MB.
-BLOCK_VECTORS = 1000
-# Distances are compared with this slack; the last check is exact.
-SLACK = 1e-9
+# Vectors of a block. Two blocks are compared in strips of rows, and what passes in pieces.
+BLOCK_VECTORS = 4000
+STRIP, PIECE = 256, 50_000
+# Slack of a subspace's budget, and of its first test in single precision. The last check has none.
+SLACK, COARSE = 1e-9, 1e-4
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows that can have links: ``vec_id``, ``label`` and the unit vector as bytes of doubles."""
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """Rows that can have links: ``vec_id``, ``label`` and the vector's own bytes."""
+    exact = np.float32 if "float" in vectors.schema["embedding"].simpleString() else np.float64
 
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, units = [], []
-            for row, values in enumerate(batch.column("embedding").to_pylist()):
-                if values and None not in values:
-                    vector = np.array(values, dtype=np.float64)
-                    largest = np.abs(vector).max()
-                    if np.isfinite(largest) and largest > 0:
-                        vector /= largest  # squares neither overflow nor vanish
+            keep, values = [], []
+            for row, vector in enumerate(batch.column("embedding").to_pylist()):
+                if vector and None not in vector:
+                    vector = np.array(vector, dtype=exact)
+                    if np.isfinite(vector).all() and vector.any():
                         keep.append(row)
-                        units.append((vector / np.sqrt((vector * vector).sum())).tobytes())
+                        values.append(vector.tobytes())
             kept = batch.take(pa.array(keep, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("vec_id").cast(pa.int64()), kept.column("label").cast(pa.string()), pa.array(units, pa.binary())],
-                ["vec_id", "label", "unit"],
+                [kept.column("vec_id").cast(pa.int64()), kept.column("label").cast(pa.string()), pa.array(values, pa.binary())],
+                ["vec_id", "label", "vector"],
             )
 
-    usable = vectors.select("vec_id", "label", "embedding").filter("vec_id is not null and label is not null")
-    return usable.mapInArrow(scale, "vec_id long, label string, unit binary")
+    rows = vectors.select("vec_id", "label", "embedding").filter("vec_id is not null and label is not null")
+    return rows.mapInArrow(pick, "vec_id long, label string, vector binary")
 
 
-def _second_moments(units: DataFrame, size: int) -> tuple[int, np.ndarray]:
+def _units(column: pa.Array | pa.ChunkedArray, exact: str) -> np.ndarray:
+    """Unit vectors in double precision; scaled first, so that squares neither overflow nor vanish."""
+    found = column.to_pylist()
+    matrix = np.frombuffer(b"".join(found), dtype=exact).reshape(len(found), -1).astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
+
+
+def _second_moments(vectors: DataFrame, size: int, exact: str) -> tuple[int, np.ndarray]:
     """Number of vectors of ``size`` coordinates and the sum of their outer products."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, total = 0, np.zeros((size, size))
         for batch in batches:
-            matrix = _matrix([u for u in batch.column("unit").to_pylist() if len(u) == 8 * size], size)
-            count += len(matrix)
-            total += matrix.T @ matrix
+            if batch.num_rows:
+                units = _units(batch.column("vector"), exact)
+                count += len(units)
+                total += units.T @ units
         cells = np.append(total.ravel(), count)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cells))), pa.array(cells)], ["cell", "value"])
 
-    cells = units.select("unit").mapInArrow(add, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    cells = vectors.select("vector").mapInArrow(add, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
     table = cells.toArrow()  # size * size + 1 rows, whatever the corpus
     values = np.zeros(size * size + 1)
     values[table["cell"].to_numpy()] = table["value"].to_numpy()
     return int(values[-1]), values[:-1].reshape(size, size)
 
 
-def _matrix(units: list[bytes], size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(units), dtype=np.float64).reshape(-1, size)
-
-
 def rotation(count: int, moments: np.ndarray, subspaces: int) -> tuple[np.ndarray, list[slice], np.ndarray]:
     """Principal axes dealt to the subspaces in turn, the subspaces' columns, and their shares of the budget."""
     variance, axes = np.linalg.eigh(moments / max(count, 1))
@@ -85,51 +90,62 @@ def rotation(count: int, moments: np.ndarray, subspaces: int) -> tuple[np.ndarra
     return axes[:, np.concatenate(dealt)], [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)], shares / shares.sum()
 
 
-def _links(units: DataFrame, size: int, cosine: float, subspaces: int) -> DataFrame:
-    """Per vector and task: how many links it has there (``links``) and one linked vector (``root``)."""
-    count, moments = _second_moments(units, size)
+def _links(vectors: DataFrame, size: int, exact: str, cosine: float, subspaces: int) -> DataFrame:
+    """Per vector and task: how many links it has there (``links``) and one vector reached by them (``root``)."""
+    count, moments = _second_moments(vectors, size, exact)
     turn, columns, shares = rotation(count, moments, min(subspaces, size))
     budgets = (2 - 2 * cosine) * shares + SLACK
     widths = np.sqrt(budgets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fits = pa.array([len(u) == 8 * size for u in batch.column("unit").to_pylist()], pa.bool_())
-            batch = batch.filter(fits)
-            turned = _matrix(batch.column("unit").to_pylist(), size) @ turn
+            if not batch.num_rows:
+                continue
+            turned = _units(batch.column("vector"), exact) @ turn
             for space, own in enumerate(columns):
                 cell = np.floor(turned[:, own.start] / widths[space]).astype(np.int64)
-                for back in (0, 1):  # at home, and as a guest of the cell before
+                for guest in (0, 1):  # at home, and as a guest of the cell before
+                    places = [np.full(len(cell), space), cell - guest, np.full(len(cell), guest)]
                     yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, pa.array(np.full(len(cell), space)), pa.array(cell - back), pa.array(np.full(len(cell), back))],
-                        ["vec_id", "label", "unit", "space", "cell", "guest"],
+                        [*batch.columns, *map(pa.array, places)], ["vec_id", "label", "vector", "space", "cell", "guest"]
                     )
 
+    def near_pairs(units: np.ndarray, turned: np.ndarray, space: int, home: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of linked rows whose first subspace within budget is this one; ``home`` rows against all."""
+        points = turned[:, columns[space]].astype(np.float32)
+        squares = (points * points).sum(axis=1)
+        for start in range(0, len(home), STRIP):
+            strip = home[start : start + STRIP]
+            distance = squares[strip, None] + squares[None, :] - 2 * (points[strip] @ points.T)
+            first, second = np.nonzero(distance <= budgets[space] + COARSE)
+            first = strip[first]
+            for piece in range(0, len(first), PIECE):
+                a, b = first[piece : piece + PIECE], second[piece : piece + PIECE]
+                linked = (units[a] * units[b]).sum(axis=1) >= cosine
+                a, b = a[linked], b[linked]
+                gaps = (turned[a] - turned[b]) ** 2
+                within = np.stack([gaps[:, own].sum(axis=1) for own in columns], axis=1) <= budgets
+                counted = within.argmax(axis=1) == space
+                yield a[counted], b[counted]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["part", "space", "cell", "_i", "_j"]):
             space, first, second = (group[k][0].as_py() for k in ("space", "_i", "_j"))
             ids, guest, block = (group[k].to_numpy() for k in ("vec_id", "guest", "_block"))
-            vectors = _matrix(group["unit"].to_pylist(), size)
-            turned = vectors @ turn
-            near = _within(turned[:, columns[space]], budgets[space])
-            near &= (guest[:, None] + guest[None, :]) < 2
-            if first != second:
-                near &= block[:, None] != block[None, :]
-            for earlier in range(space):  # the first subspace that finds a pair counts it
-                if not near.any():
-                    break
-                near &= ~_within(turned[:, columns[earlier]], budgets[earlier])
-            near &= vectors @ vectors.T >= cosine
-            near &= ids[:, None] != ids[None, :]
-            links = near.sum(axis=1)
+            units = _units(group["vector"], exact)
+            links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
+            for a, b in near_pairs(units, units @ turn, space, np.flatnonzero(guest == 0)):
+                # Two rows at home meet twice, a guest only once; blocks of one kind meet elsewhere.
+                new = (ids[a] != ids[b]) & ((guest[b] == 1) | (a < b)) & ((first == second) | (block[a] != block[b]))
+                a, b = a[new], b[new]
+                links += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+                labels = unite(labels, a, b)
             own = np.flatnonzero(links)
             if len(own):
-                root = least_reachable(near)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own]), pa.array(links[own]), pa.array(ids[root[own]])], ["vec_id", "links", "root"]
-                )
+                columns_out = [pa.array(ids[own]), pa.array(links[own]), pa.array(ids[labels[own]])]
+                yield pa.RecordBatch.from_arrays(columns_out, ["vec_id", "links", "root"])
 
-    dealt = units.mapInArrow(deal, "vec_id long, label string, unit binary, space long, cell long, guest long")
+    dealt = vectors.mapInArrow(deal, "vec_id long, label string, vector binary, space long, cell long, guest long")
     dealt = dealt.withColumn("part", F.xxhash64("label")).withColumn("one", F.lit(1))
     keys = ["part", "space", "cell"]
     blocks = in_block_pairs(dealt, keys, "vec_id", "one", BLOCK_VECTORS).drop("label", "one")
@@ -137,11 +153,6 @@ def _links(units: DataFrame, size: int, cosine: float, subspaces: int) -> DataFr
     return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "vec_id long, links long, root long")
 
 
-def _within(points: np.ndarray, budget: float) -> np.ndarray:
-    squares = (points * points).sum(axis=1)
-    return squares[:, None] + squares[None, :] - 2 * (points @ points.T) <= budget
-
-
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, subspaces: int = 8) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``, and group what is linked.
 
@@ -155,15 +166,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, subspaces: int = 8) -
     * ``vec_id`` must be unique otherwise; repeated rows of one ``vec_id`` count as links of the others.
     * Only ``vec_id``, ``label`` and ``embedding`` are read.
     """
-    units = stored(unit_vectors(vectors), "units")
-    sizes = [row[0] // 8 for row in units.select(F.length("unit")).distinct().collect()]  # usually one
-    found = None
+    exact = "f4" if "float" in vectors.schema["embedding"].simpleString() else "f8"
+    usable = stored(usable_vectors(vectors), "vectors")
+    sizes = [row[0] for row in usable.select(F.length("vector")).distinct().collect()]  # usually one
+    found = usable.limit(0).select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("root"))
     for size in sizes:
-        part = stored(_links(units.filter(F.length("unit") == 8 * size), size, cosine, subspaces), "vector-links")
-        found = part if found is None else found.unionByName(part)
+        part = _links(usable.filter(F.length("vector") == size), size // int(exact[1]), exact, cosine, subspaces)
+        found = found.unionByName(stored(part, "vector-links"))
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if found is None:
-        found = units.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("root"))
     counts = found.groupBy(F.col("vec_id").alias("counted")).agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (

@@ -79,6 +79,17 @@ def least_reachable(linked: np.ndarray) -> np.ndarray:
         labels = best
 
 
+def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups of every pair ``(a[i], b[i])``; a label is the smallest index of its group."""
+    while True:
+        one, other = labels[a], labels[b]
+        if (one == other).all():
+            return labels
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
+
+
 def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in a column called ``name``.
 

@@ -2,7 +2,7 @@
 
 Two texts of similarity at least t share all but D = |A xor B| of their shingles, where
 D <= n (1 - t) / t for the smaller set size n. Shingles have one global order: rarity
-class first (estimated from word counts), then hash. It follows that two such texts
+class first (estimated from counts), then hash. It follows that two such texts
 
 * share one of the first D + 1 *rare* shingles of each, or
 * share no rare shingle, and somewhere in the first k (D - r + 1) *frequent* shingles of
@@ -10,8 +10,11 @@ class first (estimated from word counts), then hash. It follows that two such te
 
 So a text is indexed under single rare shingles and, only when these are too few,
 under combinations of k neighbouring frequent ones. A popular passage thus
-brings together only texts that consist of popular passages. Candidates are compared in
-bounded blocks; what leaves a block is a spanning forest of its links, not the pairs.
+brings together only texts that consist of popular passages.
+
+Candidates are compared in bounded blocks, first by small parity bitmaps (two sets differ in at least as
+many elements as their bitmaps in bits), then by their texts. What leaves a block is
+a spanning forest of what is left, not the pairs.
 """
 
 from __future__ import annotations
@@ -27,32 +30,36 @@ from transitlake.llm.components import components
 from transitlake.llm.groups import in_block_pairs, least_reachable, runs, stored
 from transitlake.llm.texts import mix, shingle_hashes, shingle_sets, slices, word_hashes
 
-# Word counts are kept for 2^16 classes of word hashes: half a megabyte, whatever the corpus.
-WORD_CLASS_BITS = 16
-_CLASS_SHIFT = np.uint64(64 - WORD_CLASS_BITS)
-# A shingle is rare when fewer than this many chance copies are expected in the corpus.
+# Words and shingles are counted in 2^16 hash classes each: one megabyte, whatever the corpus.
+CLASSES = 1 << 16
+_CLASS_SHIFT = np.uint64(64 - 16)
+# A shingle is frequent when at least this many chance copies are expected from its words' counts,
 RARE_BELOW = 1e-3
-# Shingles per block of candidates: a few megabytes for a pair of blocks.
-BLOCK_SHINGLES = 50_000
+# or when its class is fuller than chance allows, by this many standard deviations: a popular passage.
+CROWDED = 6
+# Shingles per block of texts, and the same per block of bitmaps, where each text counts for at least 500.
+BLOCK_SHINGLES, BITMAP_SHINGLES, BITMAP_LEAST = 50_000, 1_000_000, 500
 
 
-def word_class_counts(docs: DataFrame) -> np.ndarray:
-    """How often words of each hash class occur in all texts."""
+def class_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the words (first row) and shingles (second row) of each hash class occur in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << WORD_CLASS_BITS, dtype=np.int64)
+        totals = np.zeros((2, CLASSES), dtype=np.int64)
         for batch in batches:
             for _, data, offsets in slices(batch):
-                words, _ = word_hashes(data, offsets)
-                totals += np.bincount((words >> _CLASS_SHIFT).astype(np.int64), minlength=len(totals))
+                hashes, _ = word_hashes(data, offsets)
+                for row, values in enumerate((hashes, shingle_hashes(hashes, words))):
+                    totals[row] += np.bincount((values >> _CLASS_SHIFT).astype(np.int64), minlength=CLASSES)
+        totals = totals.ravel()
         found = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["class", "n"])
 
     rows = docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
     table = rows.toArrow()
-    counts = np.zeros(1 << WORD_CLASS_BITS)
+    counts = np.zeros(2 * CLASSES)
     counts[table["class"].to_numpy()] = table["n"].to_numpy()
-    return counts
+    return counts.reshape(2, CLASSES)
 
 
 def ordered_shingles(words: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -64,11 +71,13 @@ def ordered_shingles(words: np.ndarray, counts: np.ndarray, size: int) -> np.nda
     hashed = shingle_hashes(words, size)
     if not len(hashed):
         return hashed
-    share = np.log2(np.maximum(counts, 1) / counts.sum())[(words >> _CLASS_SHIFT).astype(np.int64)]
+    share = np.log2(np.maximum(counts[0], 1) / counts[0].sum())[(words >> _CLASS_SHIFT).astype(np.int64)]
     sums = np.concatenate([[0.0], np.cumsum(np.round(share * 1024))])  # whole numbers: the same at any place
-    expected = (sums[size:] - sums[:-size]) / 1024 + np.log2(counts.sum())
+    expected = (sums[size:] - sums[:-size]) / 1024 + np.log2(counts[0].sum())
+    usual = counts[1].mean()
+    crowded = (counts[1] > usual + CROWDED * np.sqrt(usual) + CROWDED)[(hashed >> _CLASS_SHIFT).astype(np.int64)]
     rare = np.clip(expected - np.log2(RARE_BELOW) + 62, 0, 62)
-    level = np.where(expected < np.log2(RARE_BELOW), rare, 63).astype(np.uint64)
+    level = np.where(crowded | (expected >= np.log2(RARE_BELOW)), 63, rare).astype(np.uint64)
     return (level << np.uint64(58)) | (hashed >> np.uint64(6))
 
 
@@ -85,9 +94,33 @@ def index_keys(shingles: np.ndarray, percent: int, run: int) -> np.ndarray:
     return np.unique(np.concatenate([singles, shingle_hashes(frequent, run)]))
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per two to four elements: whether an odd number of them falls there."""
+    bits = 1 << max(6, (len(shingles) // 2).bit_length() - 1)
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def plausible(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Symmetric boolean matrix of the pairs that sizes and bitmaps don't rule out."""
+    total = sizes[:, None] + sizes[None, :]
+    allowed = total * (100 - percent) // (100 + percent)
+    possible = np.abs(sizes[:, None] - sizes[None, :]) <= allowed
+    np.fill_diagonal(possible, False)
+    widths = np.array([len(b) for b in bitmaps])
+    for width in sorted(set(widths.tolist())):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(bitmaps[r], np.uint8).reshape(-1, width), axis=0) for r in rows])
+        signs = 1 - 2 * np.unpackbits(folded, axis=1).astype(np.float32)
+        differ = (8 * width - signs @ signs.T) / 2
+        here = np.minimum(widths[rows][:, None], widths[rows][None, :]) == width
+        cells = np.ix_(rows, rows)
+        possible[cells] &= ~here | (differ <= allowed[cells])
+    return possible
+
+
 def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, set size ``n``, two halves of the set's fingerprint, and the index keys."""
-    counts = word_class_counts(docs)
+    """Per row: ``doc_id``, set size ``n``, two halves of the set's fingerprint, its bitmap and the index keys."""
+    counts = class_counts(docs, words)
     run = max(2, min(4, (percent // (100 - percent) + 1) // 2)) if percent < 100 else 2
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +130,11 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 every = ordered_shingles(hashes, counts, words)
                 sets = []
                 for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    short = shingle_hashes(hashes[start:end], end - start) if end > start else hashes[:0]
-                    sets.append(np.unique(every[start : end - words + 1]) if end - start >= words else short)
+                    if end - start >= words:
+                        own = np.sort(every[start : end - words + 1])
+                        sets.append(own[np.append(True, own[1:] != own[:-1])])
+                    else:
+                        sets.append(shingle_hashes(hashes[start:end], end - start) if end > start else hashes[:0])
                 keys = [index_keys(s, percent, run) if len(s) > 1 else s[:0] for s in sets]
                 with np.errstate(over="ignore"):
                     low = [np.add.reduce(mix(s), dtype=np.uint64) for s in sets]
@@ -111,12 +147,14 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         pa.array(np.array([len(s) for s in sets], dtype=np.int64)),
                         pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
                         pa.array(np.array(high, dtype=np.uint64).view(np.int64)),
+                        pa.array([parity_bitmap(s) if len(k) else b"" for s, k in zip(sets, keys, strict=True)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
                     ],
-                    ["doc_id", "n", "low", "high", "keys"],
+                    ["doc_id", "n", "low", "high", "bitmap", "keys"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n long, low long, high long, keys array<long>")
+    schema = "doc_id long, n long, low long, high long, bitmap binary, keys array<long>"
+    return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -142,6 +180,27 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return linked
 
 
+def _plausible_members(members: DataFrame, percent: int) -> DataFrame:
+    """Regroup ``members`` (``lead``, ``doc_id``, ``n``, ``bitmap``): only texts with a plausible partner, by what these reach."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, ["lead", "_i", "_j"]):
+            ids, sizes = group["doc_id"].to_numpy(), group["n"].to_numpy()
+            possible = plausible(group["bitmap"].to_pylist(), sizes, percent)
+            own = np.flatnonzero(possible.any(axis=1))
+            if len(own):
+                labels = least_reachable(possible)[own]
+                least = np.full(len(ids), np.iinfo(np.int64).max)
+                np.minimum.at(least, labels, ids[own])
+                yield pa.RecordBatch.from_arrays([pa.array(least[labels]), pa.array(ids[own]), pa.array(sizes[own])], ["lead", "doc_id", "n"])
+
+    keys = ["lead", "_i", "_j"]
+    weighed = members.withColumn("weight", F.col("n") + BITMAP_LEAST)
+    blocks = in_block_pairs(weighed, ["lead"], "doc_id", "weight", BITMAP_SHINGLES).select(*keys, "doc_id", "n", "bitmap")
+    kept = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "lead long, doc_id long, n long")
+    return kept.distinct()
+
+
 def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span, in each pair of blocks, what is reachable by similar pairs."""
 
@@ -158,9 +217,8 @@ def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[root[own]])], ["a", "b"])
 
     keys = ["lead", "_i", "_j"]
-    texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     blocks = in_block_pairs(candidates, ["lead"], "doc_id", "n", BLOCK_SHINGLES).select(*keys, "doc_id")
-    paired = blocks.join(texts.dropDuplicates(["doc_id"]), "doc_id").select(*keys, "doc_id", "text")
+    paired = docs.select("doc_id", "text").join(blocks, "doc_id").select(*keys, "doc_id", "text")
     return paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
@@ -173,7 +231,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     * Null, empty or wordless text: an empty set, linked with nothing.
     * Fewer than ``words`` words: the whole sequence is the only shingle.
     * Null ``doc_id``: the row comes back with a null component and links nothing.
-    * A ``doc_id`` on several rows: one node, with the links of its first text.
+    * A ``doc_id`` on several rows: one node, with the links of all its texts.
     * Only ``doc_id`` and ``text`` are read; other columns may have any name.
     """
     if not 80 <= percent <= 100:
@@ -183,11 +241,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     same_set = known.groupBy("low", "high", "n").agg(F.min("doc_id").alias("same"))
     first = same_set.select(F.col("same").alias("doc_id"), "low", "high", "n")
     postings = known.join(first, ["doc_id", "low", "high", "n"], "left_semi").select(
-        "doc_id", "n", F.explode("keys").alias("key")
+        "doc_id", F.explode("keys").alias("key")
     )
     leads = postings.groupBy("key").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).filter("lead < last")
-    members = postings.join(leads, "key").groupBy("lead", "doc_id").agg(F.max("n").alias("n"))
-    links = _verified(stored(members, "candidates"), docs, words, percent)
+    members = postings.join(leads, "key").select("lead", "doc_id").distinct()
+    members = members.join(known.select("doc_id", "n", "bitmap"), "doc_id")
+    candidates = stored(_plausible_members(members, percent), "candidates")
+    links = _verified(candidates, docs, words, percent)
     copies = known.join(same_set, ["low", "high", "n"]).select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
     found = components(links.unionByName(copies.filter("a <> b")))
     return (
