@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+# Bits of the filter that `probably_among` sends to every task: eight megabytes.
+FILTER_BITS = 1 << 26
+
+
+def probably_among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` isn't in ``chosen``, before a join with ``chosen`` shuffles them.
+
+    The filter is a bit array of fixed size. It never drops a row that the join needs; with very
+    many chosen keys it only lets more of the others through.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    words = chosen.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    table = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
+
+    @F.pandas_udf("boolean")
+    def chosen_bit(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((bits[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return rows.filter(chosen_bit(bit))
+
+
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The consecutive rows with equal ``keys`` (non-null integers), one table per group.
 

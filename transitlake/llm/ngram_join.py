@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import components
-from transitlake.llm.groups import in_block_pairs, least_reachable, runs, stored
+from transitlake.llm.groups import in_block_pairs, least_reachable, probably_among, runs, stored
 from transitlake.llm.texts import mix, shingle_hashes, shingle_sets, slices, word_hashes
 
 # Words and shingles are counted in 2^16 hash classes each: one megabyte, whatever the corpus.
@@ -218,7 +218,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int)
 
     keys = ["lead", "_i", "_j"]
     blocks = in_block_pairs(candidates, ["lead"], "doc_id", "n", BLOCK_SHINGLES).select(*keys, "doc_id")
-    paired = docs.select("doc_id", "text").join(blocks, "doc_id").select(*keys, "doc_id", "text")
+    paired = probably_among(docs.select("doc_id", "text"), "doc_id", candidates).join(blocks, "doc_id").select(*keys, "doc_id", "text")
     return paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
