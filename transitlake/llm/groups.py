@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.session import scratch_dir
@@ -24,17 +24,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-# Bits of the filter that `probably_among` sends to every task: eight megabytes.
+# Bits of the filter that `maybe_among` sends to every task: eight megabytes.
 FILTER_BITS = 1 << 26
 
 
-def probably_among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
-    """Drop most rows whose ``key`` isn't in ``chosen``, before a join with ``chosen`` shuffles them.
+def maybe_among(chosen: DataFrame, *keys: str) -> Column:
+    """A condition on ``keys`` that holds for every row found in ``chosen`` and for few others.
 
-    The filter is a bit array of fixed size. It never drops a row that the join needs; with very
-    many chosen keys it only lets more of the others through.
+    Only the rows that pass need to be shuffled for a join with ``chosen``. The condition looks into a bit
+    array of fixed size; with very many chosen keys it lets more of the others through, and stays right.
     """
-    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
     words = chosen.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
     table = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
@@ -45,7 +45,7 @@ def probably_among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
         at = places.to_numpy()
         return pd.Series((bits[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return rows.filter(chosen_bit(bit))
+    return chosen_bit(bit)
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

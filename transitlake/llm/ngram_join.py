@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import components
-from transitlake.llm.groups import in_block_pairs, least_reachable, probably_among, runs, stored
+from transitlake.llm.groups import in_block_pairs, least_reachable, maybe_among, runs, stored
 from transitlake.llm.texts import mix, shingle_hashes, shingle_sets, slices, word_hashes
 
 # Words and shingles are counted in 2^16 hash classes each: one megabyte, whatever the corpus.
@@ -94,9 +94,9 @@ def index_keys(shingles: np.ndarray, percent: int, run: int) -> np.ndarray:
     return np.unique(np.concatenate([singles, shingle_hashes(frequent, run)]))
 
 
-def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """One bit per two to four elements: whether an odd number of them falls there."""
-    bits = 1 << max(6, (len(shingles) // 2).bit_length() - 1)
+def parity_bitmap(shingles: np.ndarray, percent: int) -> bytes:
+    """A bit per hash range: whether an odd number of elements falls there. More difference allowed takes more bits."""
+    bits = 1 << max(6, (len(shingles) * (100 - percent) ** 2 // 200).bit_length() - 1)
     return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
@@ -147,7 +147,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         pa.array(np.array([len(s) for s in sets], dtype=np.int64)),
                         pa.array(np.array(low, dtype=np.uint64).view(np.int64)),
                         pa.array(np.array(high, dtype=np.uint64).view(np.int64)),
-                        pa.array([parity_bitmap(s) if len(k) else b"" for s, k in zip(sets, keys, strict=True)], pa.binary()),
+                        pa.array([parity_bitmap(s, percent) if len(k) else b"" for s, k in zip(sets, keys, strict=True)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
                     ],
                     ["doc_id", "n", "low", "high", "bitmap", "keys"],
@@ -218,7 +218,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int)
 
     keys = ["lead", "_i", "_j"]
     blocks = in_block_pairs(candidates, ["lead"], "doc_id", "n", BLOCK_SHINGLES).select(*keys, "doc_id")
-    paired = probably_among(docs.select("doc_id", "text"), "doc_id", candidates).join(blocks, "doc_id").select(*keys, "doc_id", "text")
+    paired = docs.select("doc_id", "text").filter(maybe_among(candidates, "doc_id")).join(blocks, "doc_id").select(*keys, "doc_id", "text")
     return paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
