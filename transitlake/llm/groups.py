@@ -120,7 +120,8 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataF
 
     Rows are numbered inside hashed slices of a group, and slices are then shifted by
     the sizes of those before them, so no task sorts a whole group. The numbers depend
-    only on ``order``; rows equal in it take their numbers in any order.
+    only on ``order``; rows equal in it take their numbers in any order. Groups must be few: the table
+    of shifts, one row per group and shuffle partition, is broadcast, so that the rows move once.
     """
     from pyspark.sql import Window
 
@@ -139,7 +140,7 @@ def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataF
     within = Window.partitionBy(group, "_slice").orderBy(*order)
     numbered = sliced.withColumn("_row", F.row_number().over(within) - 1)
     return (
-        numbered.join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_at")))
+        numbered.join(F.broadcast(offsets), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_at")))
         .withColumn(name, F.col("_row") + F.col("_offset"))
         .drop("_slice", "_group", "_at", "_offset", "_row")
     )
