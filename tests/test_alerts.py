@@ -86,9 +86,9 @@ def test_versioned_store_replay_is_harmless(spark, scratch):
     store = f"{scratch}/alerts"
     batch1 = rows(spark, [("a", "WEATHER", "DETOUR", "t", None, None, "s", T0, 0, None)])
     batch2 = rows(spark, [("a", "WEATHER", "DETOUR", "u", None, "R1", "s", T0 + timedelta(minutes=1), 0, 0)])
-    upsert_alerts(batch1, store, version=1)
-    upsert_alerts(batch2, store, version=2)
-    upsert_alerts(batch2, store, version=2)  # a replayed micro-batch
+    upsert_alerts(batch1, store, writer="one/1")
+    upsert_alerts(batch2, store, writer="one/2")
+    upsert_alerts(batch2, store, writer="one/2")  # a replayed micro-batch
     assert current_version(spark, store) == 2
     assert read_current_alerts(spark, store).count() == 2
     # A later merge builds on the newest version.

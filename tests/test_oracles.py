@@ -109,7 +109,7 @@ def test_distributed_quartiles_match_sql_on_the_tables(spark, folder):
     log = read_table(spark, path, "trip_update_log")
     got = {
         r["route_id"]: (r["n"], r["p25"], r["p50"], r["p75"])
-        for r in exact_quantiles(log, "arrival_time", by=["route_id"], small_distinct=0).collect()
+        for r in exact_quantiles(log, "arrival_time", by=["route_id"]).collect()
     }
     expected = duck_views(path).execute(
         "SELECT route_id, count(*), quantile_cont(arrival_time, 0.25), quantile_cont(arrival_time, 0.5), "

@@ -34,17 +34,13 @@ def exact_quantiles(
     by: Sequence[str] = (),
     qs: Sequence[float] = QUARTILES,
     ranges: int = 64,
-    small_distinct: int = 1_000_000,
 ) -> DataFrame:
     """Per group: n, exact ``_sum``, min, max and the interpolated quantiles
     (doubles) of an integer column; NULL values are ignored.
 
-    One eager job counts the distinct (group, value) pairs and sketches range
-    cuts.  When there are at most ``small_distinct`` pairs, Spark's exact
-    ``percentile`` is used: its per-task buffers hold one entry per distinct
-    value, so they are bounded by that measured count.  Beyond it the
-    range-partitioned method below runs, which never holds more than one range
-    of distinct values in a task.
+    One eager job sketches range cuts from the plain column; the distinct values
+    are then counted per range, and no task ever holds more than one range of them.
+    Without ``by`` there is always one row, with ``n`` 0 for an empty column.
     """
     by = list(by)
     group = by or ["_g"]
@@ -57,14 +53,10 @@ def exact_quantiles(
         .agg(F.count("*").alias("_c"))
     )
 
-    # Range cuts over the distinct values from a mergeable quantile sketch; at
-    # most ``ranges - 1`` numbers reach the driver.
+    # Range cuts from a mergeable quantile sketch; at most ``ranges - 1`` numbers
+    # reach the driver.
     fractions = [i / ranges for i in range(1, ranges)]
-    row = counts.agg(
-        F.percentile_approx("_v", fractions, 10 * ranges).alias("c"), F.count("*").alias("d")
-    ).first()
-    if row["d"] <= small_distinct:
-        return _builtin_quantiles(df, value, by, qs)
+    row = df.agg(F.percentile_approx(value, fractions, 10 * ranges).alias("c")).first()
     cuts = sorted(set(row["c"] or []))
     ranged = counts.withColumn(
         "_r",
@@ -122,6 +114,9 @@ def exact_quantiles(
         ]
     chosen = hit.groupBy(*group).agg(*picks)
     result = stats.join(chosen, group, "left")
+    if not by:
+        one = df.sparkSession.range(1).select(F.lit(0).alias("_g"))
+        result = one.join(result, "_g", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     out = [*by, "n", "_sum", "min", "max"]
     for q in qs:
         name = _qname(q)
@@ -133,21 +128,6 @@ def exact_quantiles(
     return result.select(*out)
 
 
-def _builtin_quantiles(df: DataFrame, value: str, by: list[str], qs) -> DataFrame:
-    # Without groups this is a global aggregate: one row even for empty input.
-    v = F.col(value)
-    agg = df.where(v.isNotNull()).groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.sum(v.cast("decimal(20,0)")).alias("_sum"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.percentile(v, list(qs)).alias("_q"),
-    )
-    return agg.select(
-        *by, "n", "_sum", "min", "max", *[F.col("_q")[i].alias(_qname(q)) for i, q in enumerate(qs)]
-    )
-
-
 def approx_quantiles(
     df: DataFrame,
     value: str,
@@ -177,7 +157,10 @@ def approx_quantiles(
 
 
 def _floor_mean(stats: DataFrame):
-    return F.floor(F.col("_sum") / F.col("n")).cast("long")
+    # Whole numbers throughout: a rounded quotient could reach the next second.
+    whole = F.col("_sum").cast("decimal(38,0)")
+    count = F.nullif(F.col("n"), F.lit(0)).cast("decimal(20,0)")
+    return ((whole - F.pmod(whole, count)) / count).cast("long")
 
 
 def time_profile(

@@ -40,8 +40,7 @@ def write_quarantine(messages: DataFrame, root: str, batch_id: str) -> dict[str,
 
 
 def ingest_payloads(
-    payloads: DataFrame, root: str, batch_id: str | None = None, null_keys: str = "distinct",
-    alert_version: int | None = None,
+    payloads: DataFrame, root: str, batch_id: str | None = None, null_keys: str = "distinct"
 ) -> DataFrame:
     """Decode, store and count one batch of landed payloads.
 
@@ -64,7 +63,7 @@ def ingest_payloads(
         alert_rows = alert_rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_rows["alerts"] = int(alert_rows.count())
-            upsert_alerts(alert_rows, f"{root.rstrip('/')}/alerts", null_keys, version=alert_version)
+            upsert_alerts(alert_rows, f"{root.rstrip('/')}/alerts", null_keys)
         finally:
             alert_rows.unpersist()
         n_bad = write_quarantine(messages, root, batch_id)
@@ -77,7 +76,7 @@ def ingest_payloads(
 def seed_store(spark: SparkSession, folder: str, root: str) -> None:
     """Start a store from existing tables: the trip-update and position logs are
     attached as the histories' base (not copied), and the alert log's current
-    state becomes the first alerts version."""
+    state becomes the first alerts version.  A store that already holds data keeps it."""
     history.attach_history(spark, root, "trip_updates", table_path(folder, "trip_update_log"))
     history.attach_history(spark, root, "vehicle_positions", table_path(folder, "vehicle_position_log"))
     seed_alerts(read_table(spark, folder, "alert_log"), f"{root.rstrip('/')}/alerts")

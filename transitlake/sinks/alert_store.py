@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators.alerts import current_alert_rows, merge_alerts
 from transitlake.schemas import ALERT_COLUMNS, ALERT_ROWS_SCHEMA
-from transitlake.sinks.versions import current_version, publish, version_path
+from transitlake.sinks.versions import already_applied, current_version, publish, version_path
 
 
 def read_alert_rows(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -38,35 +38,29 @@ def write_version(rows: DataFrame, root: str, version: int) -> None:
 
 
 def seed_alerts(alert_rows: DataFrame, root: str, null_keys: str = "distinct") -> int:
-    """Create a store whose first version is the current state of ``alert_rows``."""
+    """Start an empty store with the current state of ``alert_rows``; a store that
+    already has a version is left as it is.  Returns the published version."""
     spark = alert_rows.sparkSession
-    version = (current_version(spark, root) or 0) + 1
-    write_version(current_alert_rows(alert_rows, null_keys), root, version)
-    publish(spark, root, version)
+    version = current_version(spark, root)
+    if version is None:
+        version = 1
+        write_version(current_alert_rows(alert_rows, null_keys), root, version)
+        publish(spark, root, version)
     return version
 
 
-def upsert_alerts(
-    batch: DataFrame,
-    root: str,
-    null_keys: str = "distinct",
-    version: int | None = None,
-) -> int:
-    """Merge a batch of flattened alert rows into the store and publish the result.
+def upsert_alerts(batch: DataFrame, root: str, null_keys: str = "distinct", writer: str = "") -> int:
+    """Merge a batch of flattened alert rows into the store's newest version and
+    publish the result as the next one; returns the published version.
 
-    ``version`` pins the version to write (a stream uses its batch id, so a
-    replayed batch rebuilds the same version from the same predecessor); by
-    default it is one more than the published version.  Returns the version.
+    ``writer`` (``<stream id>/<batch>``) names the batch of a stream, so that a
+    replay of a batch that was merged before changes nothing.
     """
     spark = batch.sparkSession
-    if version is None:
-        base = current_version(spark, root)
-        version = (base or 0) + 1
-    else:
-        base = current_version(spark, root, at_most=version - 1)
-        if current_version(spark, root, at_most=version) == version:
-            return version  # already merged and published by an earlier attempt
-    stored = read_alert_rows(spark, root, base)
-    write_version(merge_alerts(stored, batch, null_keys), root, version)
-    publish(spark, root, version)
+    base = current_version(spark, root)
+    if writer and already_applied(root, writer):
+        return base
+    version = (base or 0) + 1
+    write_version(merge_alerts(read_alert_rows(spark, root, base), batch, null_keys), root, version)
+    publish(spark, root, version, writer)
     return version

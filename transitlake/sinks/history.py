@@ -92,7 +92,10 @@ _BASES_SCHEMA = "table string, path string"
 def attach_history(spark: SparkSession, root: str, table: str, path: str) -> None:
     """Make an existing Parquet table of history rows (the table's columns, any
     layout) part of a store's history without copying it.  Readers see its rows
-    under batch ``base``, followed by everything appended since."""
+    under batch ``base``, followed by everything appended since.  Attaching a
+    table again changes nothing."""
+    if path in _attached(spark, root, table):
+        return
     spark.createDataFrame([(table, path)], _BASES_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_bases"
     )

@@ -16,7 +16,7 @@ from transitlake.sinks.versions import current_version, publish, version_path
 
 
 class EmptyScheduleError(RuntimeError):
-    """Raised instead of publishing a schedule subset with no rows."""
+    """Raised instead of publishing a schedule subset without stop times."""
 
 
 def _write(df: DataFrame, root: str, version: int, name: str) -> int:
@@ -45,8 +45,8 @@ def replace_static_tables(
             written = spark.read.parquet(version_path(root, version, "stop_times"))
             table = table(written)
         counts[name] = _write(table, root, version, name)
-    if not allow_empty and sum(counts.values()) == 0:
-        raise EmptyScheduleError("the schedule subset is empty; pass allow_empty=True to publish it")
+    if not allow_empty and counts["stop_times"] == 0:
+        raise EmptyScheduleError("the schedule subset has no stop times; pass allow_empty=True to publish it")
     publish(spark, root, version)
     return version
 

@@ -28,7 +28,6 @@ from transitlake.sources.tables import with_na_as_null
 
 # Members whose quoted fields may span lines; others are read line-split (and
 # so can be split across tasks).
-MULTILINE_MEMBERS = {"routes.txt", "trips.txt", "stops.txt", "agency.txt"}
 _BOM = b"\xef\xbb\xbf"
 
 
@@ -125,13 +124,13 @@ def extract_members(archives: DataFrame, members: list[str], out_dir: str) -> Da
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A GTFS CSV file as text columns named by its header; NA tokens as NULL."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", multi_line)
+        .option("multiLine", True)  # quoted values may hold line breaks
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -144,7 +143,6 @@ def read_gtfs_member(
     archives: DataFrame,
     member: str,
     work_dir: str,
-    multi_line: bool | None = None,
     with_source: bool = False,
 ) -> DataFrame:
     """Read one CSV member of every archive into a table of text columns.
@@ -153,12 +151,10 @@ def read_gtfs_member(
     united by column name, named as in the first archive.  Only the list of
     extracted files (one row per archive) reaches the driver.
     """
-    if multi_line is None:
-        multi_line = member in MULTILINE_MEMBERS
     listing = extract_members(archives, [member], work_dir).orderBy("archive").collect()
     parts = []
     for row in listing:
-        part = read_csv_text(spark, row["path"], multi_line)
+        part = read_csv_text(spark, row["path"])
         if with_source:
             part = part.withColumn("source", F.lit(row["source"]))
         parts.append(part)
