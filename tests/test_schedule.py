@@ -17,7 +17,7 @@ from transitlake.operators.schedule import (
     trips_of_routes,
 )
 from transitlake.sinks.static_store import EmptyScheduleError, read_static_tables, replace_static_tables
-from transitlake.sources.archives import list_archive_members, read_gtfs_member
+from transitlake.sources.archives import list_archive_members, read_csv_text, read_gtfs_member
 
 
 def _zip(path, members):
@@ -152,3 +152,18 @@ def test_archives_read_as_binary_files(spark, scratch):
     assert sorted(r["member"] for r in list_archive_members(files).collect()) == ["stops.txt", "trips.txt"]
     trips = read_gtfs_member(spark, files, "trips.txt", f"{scratch}/x")
     assert [tuple(r) for r in trips.collect()] == [("T1", "R1")]
+
+
+def test_quoted_line_breaks_stay_in_their_value(spark, scratch):
+    path = f"{scratch}/stop_times.txt"
+    with open(path, "w") as file:
+        file.write('trip_id,stop_id\nT1,"two\nlines"\nT2,S2\n')
+    assert [tuple(r) for r in read_csv_text(spark, path).collect()] == [("T1", "two\nlines"), ("T2", "S2")]
+
+
+def test_a_schedule_without_stop_times_is_refused(spark, scratch):
+    some, none = spark.createDataFrame([("R1",)], "route_id string"), spark.createDataFrame([], "trip_id string")
+    tables = {"routes": some, "trips": none, "stop_times": none, "stops": none}
+    with pytest.raises(EmptyScheduleError):
+        replace_static_tables(tables, f"{scratch}/schedule")
+    assert replace_static_tables(tables, f"{scratch}/schedule", allow_empty=True) == 1

@@ -26,8 +26,6 @@ from transitlake.operators.schedule import concat_parts
 from transitlake.sources.files import filesystem, with_scheme
 from transitlake.sources.tables import with_na_as_null
 
-# Members whose quoted fields may span lines; others are read line-split (and
-# so can be split across tasks).
 _BOM = b"\xef\xbb\xbf"
 
 
