@@ -158,3 +158,10 @@ def test_attached_history_is_read_with_later_appends(spark, scratch):
     assert both.count() == 2 * log.count()
     assert {r["batch"] for r in both.select("batch").distinct().collect()} == {"base", "later"}
     assert both.where(F.col("feed_date").isNull()).count() == 0
+
+
+def test_only_a_local_run_may_use_a_local_scratch_folder():
+    from transitlake.session import may_use_local_folder
+
+    assert all(map(may_use_local_folder, ["local", "local[*]", "local[8]"]))
+    assert not any(map(may_use_local_folder, ["yarn", "spark://host:7077", "k8s://host", "local-cluster[2,1,1024]"]))

@@ -46,16 +46,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def may_use_local_folder(master: str) -> bool:
+    """Whether driver and executors are one process (``local``, ``local[8]``), not a cluster."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Only when the session has none (a local run or a test) is a fresh local
-    folder created and registered as the checkpoint directory.
+    folder created and registered as the checkpoint directory.  On a cluster that
+    would be a folder of one machine, so a missing setting is an error there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current is None:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not may_use_local_folder(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="transitlake-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current
