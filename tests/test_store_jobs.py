@@ -53,3 +53,10 @@ def test_ingest_cycle_reports_and_stores(spark, scratch):
     log = read_table(spark, folder(), "alert_log").select(ALERT_ROWS_SCHEMA.fieldNames())
     expected = current_alerts(log.unionByName(flat["alerts"]))
     assert_same_bag(spark_rows(read_current_alerts(spark, f"{scratch}/alerts")), spark_rows(expected), "alerts")
+
+
+def test_missing_tables_are_created_empty(spark, scratch):
+    rows = ingest.stored_columns(spark, folder(), scratch).collect()
+    counts = {r["table"]: r["n_rows"] for r in rows}
+    assert len(rows) == 35 and counts["alerts"] == counts["vehicle_positions"] == 0
+    assert counts["trip_updates"] == spark.read.parquet(f"{folder()}/trip_update_log.parquet").count()

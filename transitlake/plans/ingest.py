@@ -125,3 +125,17 @@ def upsert_alerts_job(spark: SparkSession, folder: str, root: str | None = None)
     finally:
         rows.unpersist()
     return read_current_alerts(spark, root)
+
+
+def stored_columns(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Make the three realtime tables of a store queryable by name, creating those
+    that are missing, and list their columns and row counts as a reader finds them."""
+    root = root or scratch_dir(spark, "realtime-tables")
+    history.attach_history(spark, root, "trip_updates", table_path(folder, "trip_update_log"))
+    history.ensure_tables(spark, root)
+    found = []
+    for table in history.ensure_tables(spark, root):  # again: nothing changes
+        rows = spark.table(table)
+        count = rows.count()
+        found += [(table, f.name, i, f.dataType.simpleString(), count) for i, f in enumerate(rows.schema.fields, 1)]
+    return spark.createDataFrame(found, "table string, column string, position int, type string, n_rows bigint")
