@@ -14,6 +14,8 @@ from tests.conftest import data_dir, duck_views
 from tests.rowcompare import assert_same_bag, duck_rows, spark_rows
 from transitlake.plans import alert_queries as A
 from transitlake.plans import history_queries as H
+from transitlake.plans import prediction_queries as P
+from transitlake.plans import schedule_checks as C
 from transitlake.plans import schedule_queries as S
 
 CASES = {
@@ -48,6 +50,9 @@ CASES = {
     "agency_current_alerts": (A.agency_current_alerts, A.AGENCY_CURRENT_ALERTS_SQL),
     "alerts_for_route": (A.alerts_for_route, A.ALERTS_FOR_ROUTE_SQL),
     "rebuild_current_alerts": (A.rebuild_current_alerts, A.CURRENT_ALERTS_SQL),
+    "alert_episodes": (A.alert_episodes, A.ALERT_EPISODES_SQL),
+    "prediction_accuracy": (P.prediction_accuracy, P.PREDICTION_ACCURACY_SQL),
+    "validate_schedule": (C.validate_schedule, C.VALIDATE_SCHEDULE_SQL),
     "filter_routes_by_agency": (S.filter_routes_by_agency, S.FILTER_ROUTES_BY_AGENCY_SQL),
     "trips_of_routes": (S.trips_of_routes, S.TRIPS_OF_ROUTES_SQL),
     "stop_times_of_trips": (S.stop_times_of_trips, S.STOP_TIMES_OF_TRIPS_SQL),

@@ -9,6 +9,7 @@ or time reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def within(df: DataFrame, since=None, until=None, column: str = "fetched_at") ->
     aware datetimes.
 
     On the stored history (read with its ``feed_date`` partition column) the same
-    bounds are also put on ``feed_date``, so whole days outside the range are
-    never listed or read.
+    bounds are also put on ``feed_date``, so files of days outside the range are
+    never read.
     """
     dated = column == "fetched_at" and "feed_date" in df.columns
     if since is not None:
@@ -49,8 +50,6 @@ def within(df: DataFrame, since=None, until=None, column: str = "fetched_at") ->
 
 
 def _instant(value):
-    from datetime import datetime
-
     if isinstance(value, datetime) and value.tzinfo is not None:
         return F.lit(value)
     return utc_timestamp(value)
@@ -121,6 +120,20 @@ def latest_cycle(df: DataFrame, by: Sequence[str] = ("source",), time_col: str =
     return df.join(latest, cond, "left_semi")
 
 
+def latest_polls(df: DataFrame) -> DataFrame:
+    """Each source's most recent poll, reading only the days that can hold one.
+
+    A first pass over two narrow columns finds the oldest of the sources' latest polls
+    (one value, fetched right away); nothing before it is read again.  A source that
+    stopped polling long ago widens that range but keeps its last rows.
+    """
+    latest = df.groupBy("source").agg(F.max("fetched_at").alias("latest"))
+    oldest = latest.agg(F.unix_micros(F.min("latest"))).first()[0]
+    if oldest is not None:
+        df = within(df, since=datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=oldest))
+    return latest_cycle(df, by=["source"])
+
+
 def smallest(df: DataFrame, column: str, name: str = "key") -> DataFrame:
     """A one-row DataFrame holding the smallest value of a column (binary order for
     strings), for use as a lookup key without collecting it to the driver."""

@@ -7,7 +7,7 @@ last row per (source, entity_id, route_id); route-less rows are kept apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import utc_date
@@ -110,3 +110,62 @@ def rebuild_current_alerts(spark: SparkSession, folder: str, store: str | None =
     for day in days:
         upsert_alerts(log.where(F.col("_day") == F.lit(day)).drop("_day"), store)
     return read_current_alerts(spark, store)
+
+
+def _numbered_polls(log: DataFrame) -> DataFrame:
+    """Each source's polls numbered in order of time: counted within days, plus the days before."""
+    polls = log.select("source", "fetched_at", utc_date("fetched_at").alias("day")).distinct()
+    earlier = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = polls.groupBy("source", "day").agg(F.count("*").alias("n"))
+    days = days.select("source", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy("source", "day").orderBy("fetched_at"))
+    return polls.join(days, ["source", "day"]).select("source", "fetched_at", (F.col("before") + in_day).alias("poll"))
+
+
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each alert was published and withdrawn, and how often its text changed.
+
+    An episode is a run of successive polls of one source that all list the alert; one that
+    vanishes for a poll and returns starts a new episode.  ``withdrawn_at`` is the first poll
+    without it, NULL while it stands.  Polls are those that listed any alert.
+    """
+    log = read_table(spark, folder, ALERT_LOG)
+    polls = _numbered_polls(log)
+    seen = log.join(polls, ["source", "fetched_at"])
+    listed = seen.select("source", "entity_id", "poll").distinct()
+    # Successive polls keep the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("source", "entity_id").orderBy("poll"))
+    runs = listed.withColumn("run", F.col("poll") - rank)
+    episodes = (
+        seen.join(runs, ["source", "entity_id", "poll"])
+        .groupBy("source", "entity_id", "run")
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.max("poll").alias("last_poll"),
+            (F.max("poll") - F.min("poll") + 1).alias("n_polls"),
+            F.count_distinct("route_id").alias("n_routes"),
+            F.count_distinct(F.struct("header_text", "description_text")).alias("n_texts"),
+        )
+    )
+    following = polls.select("source", (F.col("poll") - 1).alias("last_poll"), F.col("fetched_at").alias("withdrawn_at"))
+    return episodes.join(following, ["source", "last_poll"], "left").select(
+        "source", "entity_id", "first_seen", "last_seen", "withdrawn_at", "n_polls", "n_routes", "n_texts"
+    )
+
+
+ALERT_EPISODES_SQL = """
+WITH polls AS (
+  SELECT source, fetched_at, row_number() OVER (PARTITION BY source ORDER BY fetched_at) AS poll
+  FROM (SELECT DISTINCT source, fetched_at FROM alert_log)),
+seen AS (
+  SELECT a.*, poll, poll - dense_rank() OVER (PARTITION BY a.source, entity_id ORDER BY poll) AS run
+  FROM alert_log a JOIN polls p ON a.source = p.source AND a.fetched_at = p.fetched_at),
+episodes AS (
+  SELECT source, entity_id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, max(poll) AS last_poll,
+         count(DISTINCT poll) AS n_polls, count(DISTINCT route_id) AS n_routes,
+         count(DISTINCT {'h': header_text, 'd': description_text}) AS n_texts
+  FROM seen GROUP BY source, entity_id, run)
+SELECT e.source, entity_id, first_seen, last_seen, p.fetched_at AS withdrawn_at, n_polls, n_routes, n_texts
+FROM episodes e LEFT JOIN polls p ON p.source = e.source AND p.poll = e.last_poll + 1
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.columns import iso_utc, utc_date
 from transitlake.operators import lookups as L
 from transitlake.operators import profiles as P
-from transitlake.operators.schedule import filter_routes_by_agency, schedule_seconds, trips_of_routes
+from transitlake.operators.schedule import filter_routes_by_agency, trips_of_routes
 from transitlake.schemas import TRIP_UPDATE_COLUMNS, VEHICLE_POSITION_COLUMNS
 from transitlake.plans.sql_text import na
 from transitlake.sources.tables import read_schedule_table, read_table
@@ -36,7 +36,7 @@ def _positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each source's most recent poll in the trip-update history."""
-    return L.latest_cycle(_trip_updates(spark, folder), by=["source"])
+    return L.latest_polls(_trip_updates(spark, folder))
 
 
 LATEST_CYCLE_SQL = """
@@ -100,7 +100,7 @@ ARRIVAL_COLUMNS = [
 def latest_route_arrivals(spark: SparkSession, folder: str, route: str = "00003") -> DataFrame:
     """Predicted arrivals and delays on one route in each source's latest poll
     (arrival 0 with delay 0 means the arrival was absent)."""
-    latest = L.latest_cycle(_trip_updates(spark, folder), by=["source"])
+    latest = L.latest_polls(_trip_updates(spark, folder))
     return L.trip_updates_for_route(latest, route).select(ARRIVAL_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def stop_predictions_latest(spark: SparkSession, folder: str, route: str = "0000
 
     The stop is the smallest non-empty stop id the given route calls at in those
     polls; it is found and applied as a one-row join, not collected."""
-    latest = L.latest_cycle(_trip_updates(spark, folder), by=["source"])
+    latest = L.latest_polls(_trip_updates(spark, folder))
     on_route = latest.where((F.col("route_id") == route) & (F.col("stop_id") != ""))
     stop = L.smallest(on_route, "stop_id")
     return L.stop_times_for_stop(latest, stop).select(
@@ -269,72 +269,6 @@ GROUP BY source, trip_id
 """
 
 
-def scheduled_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
-    """Lateness of the latest prediction for every stop call against the timetable.
-
-    A stop call is (source, trip, service day, stop sequence); its latest
-    prediction is the one from the most recent poll that carried it (absent
-    arrivals left out), found with a partial max and a semi join, never a window
-    over a whole trip.  The timetable row is the trip's stop with the same
-    sequence number.  The scheduled instant is the service day (``start_date``)
-    at midnight UTC plus the timetable time, which may pass 24:00:00 for trips
-    running after midnight.  Repeated timetable lines are collapsed so they
-    cannot multiply predictions.  ``arrival_delay`` is the feed's own delay,
-    for comparison.
-    """
-    from transitlake.operators.lookups import stop_sequence_number
-
-    st = read_schedule_table(spark, folder, "gtfs_stop_times")
-    timetable = (
-        st.select(
-            F.col("trip_id").alias("_trip"),
-            stop_sequence_number("stop_sequence").alias("_seq"),
-            F.col("stop_id").alias("scheduled_stop_id"),
-            schedule_seconds("arrival_time").alias("_sched_s"),
-        )
-        .where(F.col("_seq").isNotNull() & F.col("_sched_s").isNotNull())
-        .dropDuplicates(["_trip", "_seq"])
-    )
-    rows = _trip_updates(spark, folder).where((F.col("arrival_time") != 0) & (F.col("trip_id") != ""))
-    latest = L.latest_cycle(rows, by=["source", "trip_id", "start_date", "stop_sequence"])
-    # Midnight UTC of the service day, in epoch seconds; parsing and the cast to a
-    # date both use the session zone, so the calendar day is exact in any zone.
-    day = F.unix_date(F.try_to_timestamp(F.col("start_date"), F.lit("yyyyMMdd")).cast("date")).cast("long") * 86400
-    joined = latest.join(
-        timetable,
-        (latest["trip_id"] == timetable["_trip"]) & (latest["stop_sequence"] == timetable["_seq"]),
-    )
-    scheduled = day + F.col("_sched_s")
-    return joined.where(day.isNotNull()).select(
-        "source",
-        "fetched_at",
-        "route_id",
-        "trip_id",
-        "start_date",
-        "stop_sequence",
-        "stop_id",
-        "scheduled_stop_id",
-        scheduled.alias("scheduled_arrival"),
-        F.col("arrival_time").alias("predicted_arrival"),
-        (F.col("arrival_time") - scheduled).alias("lateness_s"),
-        "arrival_delay",
-    )
-
-
-def scheduled_vs_predicted_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source and route: matched predictions and their mean and extreme lateness."""
-    return (
-        scheduled_vs_predicted(spark, folder)
-        .groupBy("source", "route_id")
-        .agg(
-            F.count("*").alias("n_predictions"),
-            F.avg("lateness_s").alias("mean_lateness_s"),
-            F.min("lateness_s").alias("min_lateness_s"),
-            F.max("lateness_s").alias("max_lateness_s"),
-        )
-    )
-
-
 # --- profiles and quick looks ----------------------------------------------------------
 
 
