@@ -19,6 +19,8 @@ from transitlake.session import scratch_dir
 from transitlake.sinks import history
 from transitlake.sinks.alert_store import read_current_alerts, seed_alerts, upsert_alerts
 from transitlake.sources.decode import decode_feed
+from transitlake.sources.fetch import fetch_and_land
+from transitlake.sources.snapshots import landed_payloads
 from transitlake.sources.tables import distinct_payloads, read_payloads, read_table, table_path
 
 QUARANTINE = "quarantine"
@@ -90,6 +92,33 @@ def ingest_cycle(spark: SparkSession, folder: str, root: str | None = None) -> D
     return ingest_payloads(read_payloads(spark, folder), root)
 
 
+def realtime_cycle(endpoints: DataFrame, landing: str, root: str, api_key_env: str | None = None) -> DataFrame:
+    """One polling cycle: fetch the endpoints, land the bodies, ingest what this cycle landed.
+
+    Each cycle lands in its own new folder below ``landing``, so cycles on one store never
+    ingest a body twice.  If an endpoint fails after its retries, the cycle raises before
+    it stores anything; the bodies that landed stay where they are.  Returns per table
+    (table, n_landed, n_quarantined, n_rows, n_stored).
+    """
+    spark = endpoints.sparkSession
+    cycle = history.new_batch_id()
+    landed_here = f"{landing.rstrip('/')}/{cycle}"
+    log = fetch_and_land(endpoints, landed_here, api_key_env)
+    failed = log.where(F.col("error").isNotNull()).select("source", "feed", "error").first()
+    if failed:
+        raise RuntimeError(f"fetching {failed['feed']} of {failed['source']} failed: {failed['error']}")
+    n_landed = {r["feed"]: r["count"] for r in log.groupBy("feed").count().collect()}
+    ingested = ingest_payloads(landed_payloads(spark, landed_here), root, cycle).collect()
+    stored = history.ensure_tables(spark, root)
+    report = [
+        (r["table"], n_landed.get(r["table"], 0), r["n_quarantined"], r["n_rows"], stored[r["table"]].count())
+        for r in ingested
+    ]
+    return spark.createDataFrame(
+        report, "table string, n_landed bigint, n_quarantined bigint, n_rows bigint, n_stored bigint"
+    )
+
+
 def append_trip_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the flattened trip updates of every landed snapshot to a history
     whose base is the trip-update log; returns the history as read back."""

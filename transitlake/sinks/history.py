@@ -10,6 +10,9 @@ partition columns; a lookup that
 bounds ``fetched_at`` should also bound ``feed_date`` to prune whole days.  Each
 write task sorts its rows (no shuffle) so files are ordered by source and route
 or vehicle, which lets key lookups skip row groups by their statistics.
+
+``compact_history`` writes the batches of a day again as one.  Nothing is deleted: the
+merge records which batches it replaces, and readers skip those from then on.
 """
 
 from __future__ import annotations
@@ -110,29 +113,100 @@ def _attached(spark: SparkSession, root: str, table: str) -> list[str]:
     return sorted({r["path"] for r in bases.where(F.col("table") == table).collect()})
 
 
-def read_history(
-    spark: SparkSession, root: str, table: str, keep_partitions: bool = False
-) -> DataFrame:
-    """Read a history table with its fixed schema; empty if nothing was written.
-    Attached base tables come first, then the partitioned batches."""
-    schema = HISTORY_SCHEMAS[table]
+MERGED = "merged-"
+_MERGES_SCHEMA = "table string, merged string, feed_date date, batch string"
+
+
+def _batch_key():
+    return F.concat_ws("/", F.col("feed_date").cast("string"), "batch")
+
+
+def _written_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows of the batches in use, with their partition columns.
+
+    Replaced batches and unfinished merges are left out by a filter on the partition
+    columns, so none of their files is opened.  The list of replaced batches is as long as
+    the folders that Spark lists for the table anyway.
+    """
     full = StructType(
-        list(schema.fields)
+        list(HISTORY_SCHEMAS[table].fields)
         + [StructField("feed_date", DateType(), True), StructField("batch", StringType(), True)]
     )
     path = table_root(root, table)
     try:
         df = spark.read.schema(full).option("basePath", path).parquet(path)
     except AnalysisException:
-        df = spark.createDataFrame([], full)
+        return spark.createDataFrame([], full)
+    try:
+        merges = spark.read.schema(_MERGES_SCHEMA).parquet(f"{root.rstrip('/')}/_merges")
+        done = merges.where(F.col("table") == table).select("merged", _batch_key().alias("replaced")).collect()
+    except AnalysisException:
+        done = []
+    df = df.where(~F.col("batch").startswith(MERGED) | F.col("batch").isin({r["merged"] for r in done}))
+    return df.where(~_batch_key().isin({r["replaced"] for r in done})) if done else df
+
+
+def read_history(
+    spark: SparkSession, root: str, table: str, keep_partitions: bool = False
+) -> DataFrame:
+    """Read a history table with its fixed schema; empty if nothing was written.
+    Attached base tables come first, then the partitioned batches."""
+    df = _written_batches(spark, root, table)
     for base_path in _attached(spark, root, table):
-        base = spark.read.parquet(base_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        base = spark.read.parquet(base_path).select(
+            *[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMAS[table].fields]
+        )
         df = base.withColumn("feed_date", utc_date("fetched_at")).withColumn(
             "batch", F.lit(BASE_BATCH)
         ).unionByName(df)
     return df if keep_partitions else df.drop(*PARTITION_COLUMNS)
 
 
+def _batches_per_day(spark: SparkSession, root: str, table: str) -> dict:
+    """``{day: {batch: rows}}`` of the batches in use: one entry per folder."""
+    counted = _written_batches(spark, root, table).groupBy(*PARTITION_COLUMNS).count().collect()
+    days: dict = {}
+    for r in counted:
+        days.setdefault(r["feed_date"], {})[r["batch"]] = r["count"]
+    return days
+
+
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write each day's batches as one, for days that have several; readers get the same rows.
+
+    The merge counts only once its record is written, so a failed run changes nothing.
+    Batches appended meanwhile or later are read beside the merged one.  Attached base
+    tables are left as they are.  Returns, per table and day, the rows read back and the
+    batches in use before and after.  Run one compaction of a store at a time.
+    """
+    report = []
+    for table in HISTORY_SCHEMAS:
+        before = _batches_per_day(spark, root, table)
+        replaced = [(day, batch) for day, batches in before.items() if len(batches) > 1 for batch in batches]
+        if replaced:
+            merged = MERGED + new_batch_id()
+            rows = _written_batches(spark, root, table).where(_batch_key().isin({f"{day}/{batch}" for day, batch in replaced}))
+            (
+                # Ranges over the write order split a busy day over many tasks.
+                rows.withColumn("batch", F.lit(merged))
+                .repartitionByRange("feed_date", *WRITE_ORDER[table])
+                .sortWithinPartitions("feed_date", *WRITE_ORDER[table])
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITION_COLUMNS)
+                .parquet(table_root(root, table))
+            )
+            record = [(table, merged, day, batch) for day, batch in replaced]
+            spark.createDataFrame(record, _MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{root.rstrip('/')}/_merges"
+            )
+        after = _batches_per_day(spark, root, table)
+        report += [(table, day, sum(b.values()), len(before.get(day, b)), len(b)) for day, b in sorted(after.items())]
+    return spark.createDataFrame(
+        report, "table string, feed_date date, n_rows bigint, batches_before bigint, batches_after bigint"
+    )
+
+
 def ensure_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The realtime tables as DataFrames (empty when new), registered as temp views
     ``trip_updates``, ``vehicle_positions`` and ``alerts`` for ``spark.sql``."""

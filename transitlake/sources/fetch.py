@@ -15,10 +15,11 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Retry policy: attempts in all, and the first pause; the pause doubles each time.
 ATTEMPTS = 3
@@ -28,6 +29,7 @@ AUTH_HEADER = "Authorization"
 AUTH_SCHEME = "apikey"
 DEFAULT_TIMEOUT_S = {"static": 180.0}
 REALTIME_TIMEOUT_S = 30.0
+_EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
 Transport = Callable[[str, dict, float], bytes]
 
@@ -69,14 +71,14 @@ def _fetcher(landing: str, api_key_env: str | None, transport: Transport | None,
         send = transport or urllib_transport
         for batch in batches:
             out = {k: [] for k in ("feed", "source", "fetched_at", "path", "n_bytes", "error")}
-            rows = zip(*[batch.column(c).to_pylist() for c in ("feed", "source", "url", "timeout_s")])
-            for feed, source, url, timeout_s in rows:
+            rows = zip(*[batch.column(c).to_pylist() for c in ("feed", "source", "url", "timeout_s", "fetched_at")])
+            for feed, source, url, timeout_s, recorded_at in rows:
                 timeout = timeout_s or DEFAULT_TIMEOUT_S.get(feed, REALTIME_TIMEOUT_S)
-                fetched_at = datetime.now(timezone.utc)
+                fetched_at = recorded_at or datetime.now(timezone.utc)
                 path, size, error = None, None, None
                 try:
                     body = fetch_one(url, headers, timeout, send, attempts, backoff_s)
-                    micros = int(fetched_at.timestamp() * 1_000_000)
+                    micros = (fetched_at - _EPOCH) // timedelta(microseconds=1)
                     ext = "zip" if feed == "static" else "pb"
                     folder = f"{base.rstrip('/')}/{source}/{feed}"
                     fs.create_dir(folder, recursive=True)
@@ -118,12 +120,16 @@ def fetch_feeds(
 ) -> DataFrame:
     """Fetch every endpoint and land its body; returns one row per endpoint with
     (feed, source, fetched_at, path, n_bytes, error).  A failed endpoint has a
-    NULL path and the error text; the others still land.
+    NULL path and the error text; the others still land.  Endpoints that replay
+    recorded polls may name each one's time in a ``fetched_at`` column.
 
     The result is computed once per action, and every action fetches again; write
     it or cache it if it is used more than once.
     """
-    df = endpoints.select("feed", "source", "url", endpoints["timeout_s"].cast("double").alias("timeout_s"))
+    recorded_at = F.col("fetched_at") if "fetched_at" in endpoints.columns else F.lit(None)
+    df = endpoints.select(
+        "feed", "source", "url", F.col("timeout_s").cast("double"), recorded_at.cast("timestamp").alias("fetched_at")
+    )
     if parallelism:
         df = df.repartition(parallelism)
     return df.mapInArrow(
@@ -142,8 +148,6 @@ def fetch_and_land(
 ) -> DataFrame:
     """Fetch once, land the bodies and record the run in ``<landing>/_fetch_log``;
     returns this run's log rows as read back."""
-    from pyspark.sql import functions as F
-
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     log = f"{landing.rstrip('/')}/_fetch_log"
     fetched = fetch_feeds(endpoints, landing, api_key_env, transport, attempts, backoff_s)
