@@ -7,12 +7,15 @@ last row per (source, entity_id, route_id); route-less rows are kept apart.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import utc_date
 from transitlake.operators import alerts as A
 from transitlake.operators.lookups import alerts_for_route as lookup_route
+from transitlake.operators.lookups import within
 from transitlake.operators.schedule import filter_routes_by_agency
 from transitlake.plans.sql_text import NA_LIST_SQL
 from transitlake.schemas import ALERT_COLUMNS
@@ -105,10 +108,11 @@ def rebuild_current_alerts(spark: SparkSession, folder: str, store: str | None =
     day.  Only the list of days reaches the driver.
     """
     store = store or scratch_dir(spark, "current-alerts")
-    log = _alert_log(spark, folder).withColumn("_day", utc_date("fetched_at"))
-    days = [r["_day"] for r in log.select("_day").distinct().orderBy("_day").collect()]
+    log = _alert_log(spark, folder)
+    days = [r["day"] for r in log.select(utc_date("fetched_at").alias("day")).distinct().orderBy("day").collect()]
     for day in days:
-        upsert_alerts(log.where(F.col("_day") == F.lit(day)).drop("_day"), store)
+        # A range of fetch times reaches the scan; a computed day would not.
+        upsert_alerts(within(log, since=f"{day} 00:00:00", until=f"{day + timedelta(days=1)} 00:00:00"), store)
     return read_current_alerts(spark, store)
 
 

@@ -253,12 +253,13 @@ def unscheduled_trip_updates(spark: SparkSession, folder: str) -> DataFrame:
     with how often and when they were seen."""
     trips = read_table(spark, folder, "gtfs_trips").select(F.col("trip_id").alias("_trip"))
     rows = _trip_updates(spark, folder).where(F.col("trip_id") != "")
-    unknown = rows.join(trips, rows["trip_id"] == trips["_trip"], "left_anti")
-    return unknown.groupBy("source", "trip_id").agg(
+    # Grouped first: the join then meets one row per trip, however often it was polled.
+    seen = rows.groupBy("source", "trip_id").agg(
         F.count("*").alias("n_rows"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
+    return seen.join(trips, seen["trip_id"] == trips["_trip"], "left_anti")
 
 
 UNSCHEDULED_TRIP_UPDATES_SQL = """
