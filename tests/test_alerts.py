@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from tests.conftest import data_dir
 from tests.rowcompare import assert_same_bag, spark_rows
 from transitlake.operators.alerts import current_alerts, merge_alerts
 from transitlake.schemas import ALERT_COLUMNS, ALERT_ROWS_SCHEMA
 from transitlake.sinks.alert_store import read_current_alerts, upsert_alerts
-from transitlake.sinks.versions import current_version
+from transitlake.sinks.versions import current_version, version_path
 from transitlake.sources.tables import read_table
 
 T0 = datetime(2026, 3, 2, 8, 0)
@@ -125,3 +127,21 @@ def test_store_merge_with_equal_null_keys_folds_routeless_alerts(spark, scratch)
         upsert_alerts(batch, store, null_keys="equal")
     got = sorted((r["route_id"] or "", r["header_text"]) for r in read_current_alerts(spark, store).collect())
     assert got == [("", "t2"), ("R1", "t2")]
+
+
+def test_a_merge_writes_no_older_routeless_alert_again(spark, scratch):
+    store = f"{scratch}/alerts"
+    for minute in range(3):
+        at = T0 + timedelta(minutes=minute)
+        batch = rows(
+            spark,
+            [("a", "WEATHER", "DETOUR", f"t{minute}", None, None, "s", at, 0, None), ("a", "WEATHER", "DETOUR", "k", None, "R1", "s", at, 0, 0)],
+        )
+        upsert_alerts(batch, store)
+    assert [r["route_id"] for r in spark.read.parquet(version_path(store, 3)).collect()] == ["R1"]
+    assert [r["header_text"] for r in spark.read.parquet(f"{store}/no_route/version=3").collect()] == ["t2"]
+    # What a failed merge left behind is not read.
+    batch.write.parquet(f"{store}/no_route/version=4")
+    assert sorted(r["header_text"] for r in read_current_alerts(spark, store).collect()) == ["k", "t0", "t1", "t2"]
+    with pytest.raises(ValueError, match="keeps every alert"):
+        upsert_alerts(batch, store, null_keys="equal")

@@ -165,3 +165,35 @@ def test_only_a_local_run_may_use_a_local_scratch_folder():
 
     assert all(map(may_use_local_folder, ["local", "local[*]", "local[8]"]))
     assert not any(map(may_use_local_folder, ["yarn", "spark://host:7077", "k8s://host", "local-cluster[2,1,1024]"]))
+
+
+def test_markers_lie_on_the_filesystem_of_the_data(spark, scratch):
+    """A mounted Hadoop filesystem stands for the cluster's storage: only Hadoop can open its paths."""
+    from transitlake.sinks.versions import already_applied, current_version, publish
+    from transitlake.sources.files import for_executors
+
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.shared.link./store", f"file:{scratch}")
+    root = "viewfs://shared/store/table"
+    assert current_version(spark, root) is None
+    publish(spark, root, 1, "stream/1")
+    assert current_version(spark, root) == 1 and already_applied(spark, root, "stream/1")
+    assert os.path.exists(f"{scratch}/table/_published/0/1")
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        assert current_version(spark, "/store/table") == 1
+        assert for_executors(spark, "/store/landing") == "viewfs://shared/store/landing"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert for_executors(spark, scratch) == scratch
+
+
+def test_object_store_paths_keep_their_scheme():
+    from transitlake.sources.files import pyarrow_uri, with_scheme
+
+    assert pyarrow_uri("s3a://bucket/landing") == "s3://bucket/landing"
+    assert pyarrow_uri("hdfs://host/landing") == "hdfs://host/landing"
+    assert with_scheme("s3a://bucket/landing/", "bucket/landing", "bucket/landing/a/1.pb") == "s3a://bucket/landing/a/1.pb"
+    assert with_scheme("hdfs://host:8020/landing", "/landing", "/landing/a/1.pb") == "hdfs://host:8020/landing/a/1.pb"
+    assert with_scheme("/landing", "/landing", "/landing/a/1.pb") == "/landing/a/1.pb"

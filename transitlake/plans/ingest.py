@@ -46,31 +46,30 @@ def ingest_payloads(
 ) -> DataFrame:
     """Decode, store and count one batch of landed payloads.
 
-    The payloads are de-duplicated and decoded once; the decoded batch is kept
-    (memory, then disk) while the three feeds are flattened and stored and the
-    bad snapshots quarantined.  A lost executor recomputes its share from the
-    payloads.  The kept batch spills to executor disks, so a very large backlog
-    is best ingested a day of ``fetched_at`` at a time (a filter on the payload
-    table that reaches its scan).  Returns (table, n_rows, n_quarantined).
+    Every payload belongs to one feed, so each feed is decoded from its own filtered
+    scan, straight into its table, and the decoded backlog is never held.  Bad
+    snapshots come from a pass that parses every payload but builds no entities.  Only the
+    alert rows are kept (memory, then disk) while they are merged.
+    Returns (table, n_rows, n_quarantined).
     """
     spark = payloads.sparkSession
     batch_id = batch_id or history.new_batch_id()
-    messages = decode_feed(distinct_payloads(payloads), on_error="record").persist(StorageLevel.MEMORY_AND_DISK)
+    payloads = distinct_payloads(payloads)
+
+    def flattened(feed: str) -> DataFrame:
+        own = payloads.where(F.col("feed") == feed)
+        return FLATTENERS[feed](decode_feed(own, on_error="record", kinds=(FEED_KINDS[feed],)))
+
+    n_rows = {}
+    for feed in ("trip_updates", "vehicle_positions"):
+        n_rows[feed] = history.append_history(flattened(feed), root, feed, batch_id)
+    alert_rows = flattened("alerts").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_rows = {}
-        for feed in ("trip_updates", "vehicle_positions"):
-            rows = FLATTENERS[feed](messages.where(F.col("feed") == feed))
-            n_rows[feed] = history.append_history(rows, root, feed, batch_id)
-        alert_rows = R.flatten_alerts(messages.where(F.col("feed") == "alerts"))
-        alert_rows = alert_rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n_rows["alerts"] = int(alert_rows.count())
-            upsert_alerts(alert_rows, f"{root.rstrip('/')}/alerts", null_keys)
-        finally:
-            alert_rows.unpersist()
-        n_bad = write_quarantine(messages, root, batch_id)
+        n_rows["alerts"] = int(alert_rows.count())
+        upsert_alerts(alert_rows, f"{root.rstrip('/')}/alerts", null_keys)
     finally:
-        messages.unpersist()
+        alert_rows.unpersist()
+    n_bad = write_quarantine(decode_feed(payloads, on_error="record", kinds=()), root, batch_id)
     report = [(feed, n_rows[feed], n_bad.get(feed, 0)) for feed in FEED_KINDS]
     return spark.createDataFrame(report, "table string, n_rows bigint, n_quarantined bigint")
 

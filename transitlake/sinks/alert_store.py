@@ -3,7 +3,9 @@
 Each merge reads the published version N-1, merges a batch of alert rows into
 it (last write per key wins; see ``operators.alerts``) and writes version N to a
 new folder before publishing it, so the previous version stays readable until
-the new one is complete.  The stored form keeps ``entity_pos`` and
+the new one is complete.  Alerts without a route match nothing, so they only pile up: each
+merge adds its own in a folder of its own (``no_route/version=N``) and never writes
+older ones again.  The stored form keeps ``entity_pos`` and
 ``route_pos`` so that later merges order rows of one snapshot exactly; readers
 get the eight public columns.
 """
@@ -11,19 +13,43 @@ get the eight public columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from transitlake.operators.alerts import current_alert_rows, merge_alerts
+from transitlake.operators.alerts import last_write_per_key, merge_alerts
 from transitlake.schemas import ALERT_COLUMNS, ALERT_ROWS_SCHEMA
 from transitlake.sinks.versions import already_applied, current_version, publish, version_path
+from transitlake.sources.files import hadoop_path
+
+_ROUTELESS_SCHEMA = StructType([*ALERT_ROWS_SCHEMA.fields, StructField("version", LongType())])
+
+
+def _routeless_path(root: str) -> str:
+    return f"{root.rstrip('/')}/no_route"
+
+
+def _keeps_routeless_apart(spark: SparkSession, root: str) -> bool:
+    fs, folder = hadoop_path(spark, _routeless_path(root))
+    return fs.exists(folder)
+
+
+def _read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame:
+    """The rows that a merge decides anew."""
+    if version is None:
+        return spark.createDataFrame([], ALERT_ROWS_SCHEMA)
+    return spark.read.schema(ALERT_ROWS_SCHEMA).parquet(version_path(root, version))
 
 
 def read_alert_rows(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """The stored alert rows (with positions) of a version, the published one by default."""
     if version is None:
         version = current_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], ALERT_ROWS_SCHEMA)
-    return spark.read.schema(ALERT_ROWS_SCHEMA).parquet(version_path(root, version))
+    rows = _read_version(spark, root, version)
+    if version is None or not _keeps_routeless_apart(spark, root):
+        return rows
+    # A merge that failed or still runs may have left a folder of a later version.
+    routeless = spark.read.schema(_ROUTELESS_SCHEMA).parquet(_routeless_path(root)).where(F.col("version") <= version)
+    return rows.unionByName(routeless.drop("version"))
 
 
 def read_current_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -31,22 +57,33 @@ def read_current_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_alert_rows(spark, root).select(ALERT_COLUMNS)
 
 
-def write_version(rows: DataFrame, root: str, version: int) -> None:
-    rows.select(ALERT_ROWS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-        version_path(root, version)
-    )
+def _write(rows: DataFrame, path: str) -> None:
+    rows.select(ALERT_ROWS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+
+
+def _merge(base: int | None, batch: DataFrame, root: str, null_keys: str, writer: str = "") -> int:
+    """Merge ``batch`` into version ``base`` and publish the next one."""
+    spark = batch.sparkSession
+    version = (base or 0) + 1
+    if null_keys == "distinct":
+        _write(batch.where(F.col("route_id").isNull()), f"{_routeless_path(root)}/version={version}")
+        batch = batch.where(F.col("route_id").isNotNull())
+    elif _keeps_routeless_apart(spark, root):
+        raise ValueError("this store keeps every alert without a route; start a new one to fold them")
+    if base is None:
+        merged = last_write_per_key(batch)
+    else:
+        merged = merge_alerts(_read_version(spark, root, base), batch, null_keys)
+    _write(merged, version_path(root, version))
+    publish(spark, root, version, writer)
+    return version
 
 
 def seed_alerts(alert_rows: DataFrame, root: str, null_keys: str = "distinct") -> int:
     """Start an empty store with the current state of ``alert_rows``; a store that
     already has a version is left as it is.  Returns the published version."""
-    spark = alert_rows.sparkSession
-    version = current_version(spark, root)
-    if version is None:
-        version = 1
-        write_version(current_alert_rows(alert_rows, null_keys), root, version)
-        publish(spark, root, version)
-    return version
+    version = current_version(alert_rows.sparkSession, root)
+    return _merge(None, alert_rows, root, null_keys) if version is None else version
 
 
 def upsert_alerts(batch: DataFrame, root: str, null_keys: str = "distinct", writer: str = "") -> int:
@@ -54,13 +91,12 @@ def upsert_alerts(batch: DataFrame, root: str, null_keys: str = "distinct", writ
     publish the result as the next one; returns the published version.
 
     ``writer`` (``<stream id>/<batch>``) names the batch of a stream, so that a
-    replay of a batch that was merged before changes nothing.
+    replay of a batch that was merged before changes nothing.  A store either keeps every
+    alert without a route (``null_keys="distinct"``) or folds them by entity (``"equal"``); one that
+    keeps them can't change over.
     """
     spark = batch.sparkSession
     base = current_version(spark, root)
-    if writer and already_applied(root, writer):
+    if writer and already_applied(spark, root, writer):
         return base
-    version = (base or 0) + 1
-    write_version(merge_alerts(read_alert_rows(spark, root, base), batch, null_keys), root, version)
-    publish(spark, root, version, writer)
-    return version
+    return _merge(base, batch, root, null_keys, writer)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.operators.schedule import concat_parts
-from transitlake.sources.files import filesystem, with_scheme
+from transitlake.sources.files import filesystem, for_executors, with_scheme
 from transitlake.sources.tables import with_na_as_null
 
 _BOM = b"\xef\xbb\xbf"
@@ -96,7 +96,7 @@ def _extractor(members: list[str], out_dir: str):
                         rows["archive"].append(index)
                         rows["source"].append(source)
                         rows["member"].append(member)
-                        rows["path"].append(with_scheme(out_dir, target))
+                        rows["path"].append(with_scheme(out_dir, base, target))
                         rows["n_bytes"].append(len(data))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -117,7 +117,7 @@ def extract_members(archives: DataFrame, members: list[str], out_dir: str) -> Da
     files, where ``archive`` follows the order of the archive rows."""
     indexed = archives.select(F.monotonically_increasing_id().alias("archive"), *_archive_columns(archives))
     return indexed.mapInArrow(
-        _extractor(list(members), out_dir),
+        _extractor(list(members), for_executors(archives.sparkSession, out_dir)),
         "archive long, source string, member string, path string, n_bytes long",
     )
 

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.sources.files import filesystem, for_executors, with_scheme
+
 # Retry policy: attempts in all, and the first pause; the pause doubles each time.
 ATTEMPTS = 3
 BACKOFF_S = 2.0
@@ -63,8 +65,6 @@ def fetch_one(url: str, headers: dict, timeout: float, transport: Transport, att
 
 def _fetcher(landing: str, api_key_env: str | None, transport: Transport | None, attempts: int, backoff_s: float):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from transitlake.sources.files import filesystem, with_scheme
-
         fs, base = filesystem(landing)
         key = os.environ.get(api_key_env) if api_key_env else None
         headers = {AUTH_HEADER: f"{AUTH_SCHEME} {key}"} if key else {}
@@ -85,7 +85,7 @@ def _fetcher(landing: str, api_key_env: str | None, transport: Transport | None,
                     inner = f"{folder}/{micros}.{ext}"
                     with fs.open_output_stream(inner) as stream:
                         stream.write(body)
-                    path = with_scheme(landing, inner)
+                    path = with_scheme(landing, base, inner)
                     size = len(body)
                 except Exception as exc:  # one failed endpoint must not stop the others
                     error = f"{type(exc).__name__}: {exc}"
@@ -133,7 +133,7 @@ def fetch_feeds(
     if parallelism:
         df = df.repartition(parallelism)
     return df.mapInArrow(
-        _fetcher(landing, api_key_env, transport, attempts, backoff_s),
+        _fetcher(for_executors(endpoints.sparkSession, landing), api_key_env, transport, attempts, backoff_s),
         "feed string, source string, fetched_at timestamp, path string, n_bytes long, error string",
     )
 
