@@ -33,10 +33,32 @@ def test_odd_rows(spark):
     assert lines.remove_repeats(documents(spark, [])).count() == 0
 
 
-def test_every_removed_line_remains_elsewhere(spark, tables_dir):
+def test_passages_inside_longer_lines_go(spark):
+    shared = " ".join(passage("s", 6))
+    rows = [
+        (1, f"first {shared} one"),
+        (2, f"own start {shared} own end"),
+        (3, f"top\nbefore {shared}\nafter"),
+        (4, f"{shared} tail"),
+        (5, "again " + "ha " * 70 + "end"),  # one stretch, no copy of itself
+        (6, "more " + "ha " * 90 + "é"),
+    ]
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeats(documents(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("own start own end", 1), 3: ("top\nbefore\nafter", 1), 4: ("tail", 1), 5: (rows[4][1], 0), 6: ("more é", 1)}
+
+
+def test_only_words_that_an_earlier_passage_has_are_removed(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    before = {r.doc_id: r.text.split("\n") for r in docs.collect()}
-    after = {r.doc_id: r.text.split("\n") if r.text or r.n_removed == 0 else [] for r in lines.remove_repeats(docs).collect()}
-    kept = {line for text in after.values() for line in text}
-    assert all(line in kept for text in before.values() for line in text)
-    assert sum(map(len, after.values())) < sum(map(len, before.values()))
+    before = {r.doc_id: r.text.encode().split() for r in docs.collect() if r.text is not None}
+    after = {r.doc_id: r.text.encode().split() for r in lines.remove_repeats(docs).collect() if r.text is not None}
+    repeated = {r.doc_id: r.repeated for r in lines.repeated_words(docs)[1].collect()}
+    assert any(repeated.values())
+    earlier = b""
+    for doc_id, words in sorted(before.items()):
+        gone = set()
+        for start, end in repeated.get(doc_id, []):
+            gone.update(range(start, end))
+            sought = b" " + b" ".join(words[start:end]) + b" "
+            assert sought in earlier or sought in b" " + b" ".join(words[: end - 1]) + b" "
+        assert after[doc_id] == [word for at, word in enumerate(words) if at not in gone]
+        earlier += b"\n " + b" ".join(words) + b" "

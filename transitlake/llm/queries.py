@@ -60,7 +60,7 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of whole lines that an earlier one already has."""
+    """Every document without the passages that an earlier one already has."""
     return lines.remove_repeats(_table(spark, folder, "documents"))
 
 

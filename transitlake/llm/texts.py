@@ -54,15 +54,9 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, in order, and where each text's words begin and end.
-
-    Words are runs of non-space bytes with A-Z lower-cased. The words of text ``i``
-    are ``hashes[bounds[i]:bounds[i + 1]]``.
-    """
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end: runs of non-space bytes inside one text."""
     size = len(data)
-    padded = np.zeros(size + 8, dtype=np.uint8)
-    padded[:size] = LOWER[data]
     inside = ~IS_SPACE[data]
     first = np.zeros(size + 1, dtype=bool)
     first[offsets] = True
@@ -70,7 +64,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts_here[1:] &= ~inside[:-1] | first[1:size]
     ends_here = inside
     ends_here[:-1] &= ~inside[1:] | first[1:size]
-    starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
+    return np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, in order, and where each text's words begin and end.
+
+    Words are runs of non-space bytes, with A-Z lower-cased if ``fold``. The words of text ``i``
+    are ``hashes[bounds[i]:bounds[i + 1]]``.
+    """
+    size = len(data)
+    padded = np.zeros(size + 8, dtype=np.uint8)
+    padded[:size] = LOWER[data] if fold else data
+    starts, ends = word_places(data, offsets)
     eight = np.ndarray((size + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
     left = ends - starts
     hashes = left.astype(np.uint64) * _M2
