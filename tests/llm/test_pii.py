@@ -75,6 +75,13 @@ def test_bootstrap_finds_identifiers_by_their_cue(spark):
     assert all(len(found[i]) == 1 and found[i][0][0] == "email" for i in range(8))
 
 
+def test_words_common_in_other_texts_are_no_cue(spark):
+    seeds = [(i, f"write to mail{i}@example.org") for i in range(8)]
+    rows = [*seeds, (20, "back to XK-7781-92"), *[(i, "we write to friends and go to town") for i in range(30, 60)]]
+    found = {r.doc_id: r.spans for r in pii.personal_data(documents(spark, rows)).collect()}
+    assert found[20] == [] and len(found[0]) == 1
+
+
 def test_odd_rows(spark):
     assert pii.personal_data(documents(spark, ODD_TEXTS)).filter(F.size("spans") == 0).count() == len(ODD_TEXTS)
     assert pii.personal_data(documents(spark, [])).count() == 0

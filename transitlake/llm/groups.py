@@ -28,6 +28,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
+def bit_table(chosen: DataFrame, bit: Column) -> np.ndarray:
+    """An array of ``FILTER_BITS`` bits, 64 to a number, in which the places ``bit`` of all chosen rows are set."""
+    words = chosen.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    table = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return bits
+
+
 def maybe_among(chosen: DataFrame, *keys: str) -> Column:
     """A condition on ``keys`` that holds for every row found in ``chosen`` and for few others.
 
@@ -35,10 +44,7 @@ def maybe_among(chosen: DataFrame, *keys: str) -> Column:
     array of fixed size; with very many chosen keys it lets more of the others through, and stays right.
     """
     bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
-    words = chosen.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-    table = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy()
+    bits = bit_table(chosen, bit)
 
     @F.pandas_udf("boolean")
     def chosen_bit(places: pd.Series) -> pd.Series:

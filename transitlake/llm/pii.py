@@ -10,6 +10,7 @@ graph of patterns and strings; strings that end up trusted are marked wherever t
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.groups import stored
+from transitlake.llm.groups import FILTER_BITS, bit_table, stored
 from transitlake.llm.texts import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -141,16 +142,44 @@ def _scan(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(scan, f"doc_id long, text_key long, found {_FOUND_SCHEMA}")
 
 
-def trusted_values(occurrences: DataFrame, rounds: int = 2, min_values: int = 3, min_trust: float = 0.8) -> DataFrame:
+def _uses(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """How often all texts together use each of ``cues``, whatever follows: ``cue`` and ``uses``."""
+    # Tasks look cues up in a bit array of fixed size; the join drops the few others that pass.
+    bits = bit_table(cues, F.crc32(F.col("cue").cast("binary")) % FILTER_BITS).view(np.uint8)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                total = Counter()
+                for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                    words = [w.lower() for w in _WORD.findall(data[start:end].tobytes().decode())]
+                    total.update(words)
+                    total.update(map(" ".join, zip(words, words[1:], strict=False)))
+                names = list(total)
+                bit = np.fromiter((zlib.crc32(name.encode()) for name in names), np.int64, len(names)) % FILTER_BITS
+                chosen = np.flatnonzero((bits[bit >> 3] >> (bit & 7)) & 1).tolist()
+                columns = [pa.array([names[n] for n in chosen], pa.string()), pa.array([total[names[n]] for n in chosen], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["cue", "uses"])
+
+    counts = docs.select("text").mapInArrow(count, "cue string, uses long").groupBy("cue").agg(F.sum("uses").alias("uses"))
+    return counts.join(cues, "cue", "left_semi")
+
+
+def trusted_values(docs: DataFrame, occurrences: DataFrame, rounds: int = 2, min_values: int = 3, min_trust: float = 0.8) -> DataFrame:
     """Unknown strings that trusted patterns introduce: ``value``.
 
     ``occurrences`` holds ``value``, ``kind`` ('' for unknown ones) and ``cues``. In each round a pattern's trust is
-    the share of its uses that introduce a known value, if at least ``min_values`` different ones follow it; a
+    the share of its uses in all of ``docs`` that introduce a known value, if at least ``min_values`` different ones follow it; a
     string's trust is the chance that not all its patterns mislead. Strings of at least ``min_trust`` become known.
     """
     edges = occurrences.select("value", "kind", F.explode("cues").alias("c")).select("value", "kind", "c.cue", "c.uses")
     edges = edges.groupBy("cue", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("times"), F.sum("uses").alias("uses"))
     edges = stored(edges, "patterns")
+    # A pattern has at least the uses counted beside its values, so the others can never be trusted.
+    hopeful = edges.groupBy("cue").agg(F.count("*").alias("values"), (F.sum("times") / F.sum("uses")).alias("most"))
+    hopeful = stored(hopeful.filter((F.col("values") >= min_values) & (F.col("most") >= 0.499)).select("cue"), "likely-patterns")
+    uses = stored(_uses(docs, hopeful), "pattern-uses")
+    edges = stored(edges.drop("uses").join(uses, "cue"), "likely-pattern-values")
     found = None
     for _ in range(rounds):
         marked = edges.withColumn("known", F.col("kind") != "")
@@ -161,7 +190,7 @@ def trusted_values(occurrences: DataFrame, rounds: int = 2, min_values: int = 3,
         patterns = (
             marked.groupBy("cue")
             .agg(
-                (F.sum(F.when(F.col("known"), F.col("times")).otherwise(0)) / F.sum("uses")).alias("trust"),
+                (F.sum(F.when(F.col("known"), F.col("times")).otherwise(0)) / F.first("uses")).alias("trust"),
                 F.sum(F.col("known").cast("int")).alias("values"),
             )
             .filter((F.col("values") >= min_values) & (F.col("trust") >= 0.5))
@@ -185,7 +214,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     scanned = stored(_scan(docs), "identifiers-found")
     places = scanned.select("doc_id", "text_key", F.explode("found").alias("f")).select("doc_id", "text_key", "f.*")
-    unseen = trusted_values(places.select("value", "kind", "cues"))
+    unseen = trusted_values(docs, places.select("value", "kind", "cues"))
     more = (
         places.filter("kind = ''")
         .join(unseen, "value", "left_semi")
