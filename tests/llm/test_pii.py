@@ -82,6 +82,15 @@ def test_words_common_in_other_texts_are_no_cue(spark):
     assert found[20] == [] and len(found[0]) == 1
 
 
+def test_identifiers_are_followed_over_many_cues(spark):
+    texts = [f"alpha mail{i}@example.org" for i in range(20)]
+    texts += [f"alpha XK-100{i}" for i in range(4)] + [f"beta XK-100{i}" for i in range(4)] * 5
+    texts += [f"beta YK-200{i}" for i in range(3)] + [f"gamma YK-200{i}" for i in range(3)] * 5
+    texts += ["gamma ZK-3000"]
+    found = {r.doc_id: r.spans for r in pii.personal_data(documents(spark, list(enumerate(texts)))).collect()}
+    assert all(len(spans) == 1 for spans in found.values())
+
+
 def test_odd_rows(spark):
     assert pii.personal_data(documents(spark, ODD_TEXTS)).filter(F.size("spans") == 0).count() == len(ODD_TEXTS)
     assert pii.personal_data(documents(spark, [])).count() == 0

@@ -165,12 +165,13 @@ def _uses(docs: DataFrame, cues: DataFrame) -> DataFrame:
     return counts.join(cues, "cue", "left_semi")
 
 
-def trusted_values(docs: DataFrame, occurrences: DataFrame, rounds: int = 2, min_values: int = 3, min_trust: float = 0.8) -> DataFrame:
+def trusted_values(docs: DataFrame, occurrences: DataFrame, min_values: int = 3, min_trust: float = 0.8) -> DataFrame:
     """Unknown strings that trusted patterns introduce: ``value``.
 
     ``occurrences`` holds ``value``, ``kind`` ('' for unknown ones) and ``cues``. In each round a pattern's trust is
     the share of its uses in all of ``docs`` that introduce a known value, if at least ``min_values`` different ones follow it; a
     string's trust is the chance that not all its patterns mislead. Strings of at least ``min_trust`` become known.
+    Rounds end when one finds no new string.
     """
     edges = occurrences.select("value", "kind", F.explode("cues").alias("c")).select("value", "kind", "c.cue", "c.uses")
     edges = edges.groupBy("cue", "value").agg(F.max("kind").alias("kind"), F.count("*").alias("times"), F.sum("uses").alias("uses"))
@@ -180,8 +181,8 @@ def trusted_values(docs: DataFrame, occurrences: DataFrame, rounds: int = 2, min
     hopeful = stored(hopeful.filter((F.col("values") >= min_values) & (F.col("most") >= 0.499)).select("cue"), "likely-patterns")
     uses = stored(_uses(docs, hopeful), "pattern-uses")
     edges = stored(edges.drop("uses").join(uses, "cue"), "likely-pattern-values")
-    found = None
-    for _ in range(rounds):
+    found, size = None, 0
+    while True:
         marked = edges.withColumn("known", F.col("kind") != "")
         if found is not None:
             marked = edges.join(found.withColumn("again", F.lit(True)), "value", "left").withColumn(
@@ -198,7 +199,10 @@ def trusted_values(docs: DataFrame, occurrences: DataFrame, rounds: int = 2, min
         doubt = F.exp(F.sum(F.log(F.greatest(F.lit(1e-6), 1 - F.col("trust")))))
         scored = edges.filter("kind = ''").join(patterns, "cue").groupBy("value").agg((1 - doubt).alias("trust"))
         found = stored(scored.filter(F.col("trust") >= min_trust).select("value"), "identifiers")
-    return found
+        # Trust only grows with what is known, so each round finds all that the one before found.
+        before, size = size, found.count()
+        if size == before:
+            return found
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
