@@ -11,10 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import embedding_join, exact_dedup, language, lines, ngram_join, packing, pii, quality, sharding, tokens
+from transitlake.llm import embedding_join, exact_dedup, language, lines, ngram_join, packing, periodic, phrases, pii, quality, sharding, tokens, urls
 
 RANKS = "byte_bpe_50k.tiktoken"
 
+# Which web addresses to read: the longest rule that fits decides.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -100,3 +109,36 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group whose texts are equal once A-Z are lower-cased."""
     found = exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one with most repeats, and digests of all runs and
+    of the text with one period of each run left."""
+    found = periodic.collapse_runs(docs)
+    # Products, not quotients: the longest in periods, and the first of several.
+    more = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", more).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts occur together most beyond chance."""
+    return phrases.collocations(_table(spark, folder, "documents"), top=2000)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to read each page, by rules on its address or by the spelling of accepted and rejected ones."""
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES)

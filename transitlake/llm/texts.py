@@ -35,8 +35,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _S32)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into ``(rows, bytes, offsets)`` slices; a null text counts as empty.
+def slices(
+    batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES, count: int = SLICE_ROWS
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into ``(rows, bytes, offsets)`` slices of up to ``size`` bytes and ``count`` rows; a null text counts as empty.
 
     Text ``i`` of a slice is ``bytes[offsets[i]:offsets[i + 1]]``, in UTF-8.
     """
@@ -48,16 +50,16 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
+        last = int(np.searchsorted(ends, ends[first] + size, side="right")) - 1
+        last = min(max(last, first + 1), first + count, len(texts))
         yield batch.slice(first, last - first), data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
 
 
-def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start and end: runs of non-space bytes inside one text."""
+def word_places(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end: runs of bytes inside one text that are not marked in ``between``."""
     size = len(data)
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     first = np.zeros(size + 1, dtype=bool)
     first[offsets] = True
     starts_here = inside.copy()
@@ -67,16 +69,18 @@ def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, fold: bool = True, between: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, in order, and where each text's words begin and end.
 
-    Words are runs of non-space bytes, with A-Z lower-cased if ``fold``. The words of text ``i``
+    Words are as in ``word_places``, with A-Z lower-cased if ``fold``. The words of text ``i``
     are ``hashes[bounds[i]:bounds[i + 1]]``.
     """
     size = len(data)
     padded = np.zeros(size + 8, dtype=np.uint8)
     padded[:size] = LOWER[data] if fold else data
-    starts, ends = word_places(data, offsets)
+    starts, ends = word_places(data, offsets, between)
     eight = np.ndarray((size + 1,), dtype="<u8", buffer=padded.data, strides=(1,))
     left = ends - starts
     hashes = left.astype(np.uint64) * _M2
