@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents
 from transitlake.llm import phrases
@@ -50,7 +51,10 @@ def made_up_texts() -> list[tuple[str | None, str]]:
     return [(langs[n % 3], "".join(np.char.add(draw.choice(words, 60), draw.choice(ends, 60)))) for n in range(60)]
 
 
-def test_matches_the_definition(spark):
+@pytest.mark.parametrize("held", [phrases.HELD_PHRASES, 10])
+def test_matches_the_definition(spark, monkeypatch, held):
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 100 * held)
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     for top, max_words, min_count, percent in ((2000, 5, 3, 100), (7, 4, 10, 60), (50, 2, 1, 100)):
@@ -67,8 +71,12 @@ def test_given_table(spark, small_dir):
 
 def test_index_grows_phrases_to_both_sides():
     text = np.array([1, 2, 1, 2, 3, 0, 1, 2, 3, 0])
-    found = {tuple(text[p : p + size]): n for size, places, counts in phrases.repeated_phrases(text, 4) for p, n in zip(places, counts, strict=True)}
-    assert found == {(1, 2): 3, (2, 1): 1, (2, 3): 2, (1, 2, 1): 1, (2, 1, 2): 1, (1, 2, 3): 2, (1, 2, 1, 2): 1, (2, 1, 2, 3): 1}
+
+    def grown(wanted):
+        return {tuple(text[p : p + size]): n for size, places, counts in phrases.repeated_phrases(text, 4, wanted) for p, n in zip(places, counts, strict=True)}
+
+    assert grown(lambda size, places: text[places] == 2) == {(2, 1): 1, (2, 3): 2}
+    assert grown(lambda size, places: places >= 0) == {(1, 2): 3, (2, 1): 1, (2, 3): 2, (1, 2, 1): 1, (2, 1, 2): 1, (1, 2, 3): 2, (1, 2, 1, 2): 1, (2, 1, 2, 3): 1}
 
 
 def test_odd_rows(spark):

@@ -5,13 +5,13 @@ Burrows-Wheeler transforms, of the word sequence and of its reverse. A phrase is
 its rows are all its extensions to the left (or right) with their counts, and give the ranges of the longer phrases. So the
 phrases of each length follow from those one word shorter, without looking at the texts again. Counts of all shards are summed by Spark.
 
-A phrase is only as frequent as its rarest part. Two passes over hashed words and word pairs therefore tell which pairs
-can belong to a frequent phrase, and shards are indexed without all others.
+A phrase is only as frequent as its rarest part. Passes over hashed words, pairs and triples, each counting only what the one
+before left possible, therefore tell which of them can belong to a frequent phrase. Shards are indexed without all other pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ from transitlake.llm.texts import LOWER, mix, shingle_hashes, slices, word_hashe
 SHARD_BYTES = 8 << 20
 MAX_WORDS = 5
 MIN_COUNT = 100
+# Phrases of up to so many words are counted by hash first.
+SIFTED_WORDS = 3
+# A task sums the counts of its shards until it holds so many.
+HELD_PHRASES = 1_000_000
 
 # Phrases never cross these: .,;:!? and the line breaks \x0A to \x0D.
 ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -45,8 +49,13 @@ class Shard:
         self.lang = names.indices.to_numpy()[self.text]
         self.words = mix(self.words + salts[self.lang]) if len(self.words) else self.words
         piece = np.cumsum(ENDS_PIECE[data])[self.starts]
-        # Whether each word goes on in the piece of the word before it.
-        self.joined = np.append(False, (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1]))[: len(self.words)]
+        self.piece = np.cumsum(np.append(True, (piece[1:] != piece[:-1]) | (self.text[1:] != self.text[:-1]))[: len(self.words)])
+
+    def frequent(self, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of ``size`` words, and which of them lie in one piece and are marked in a bit table."""
+        hashes = shingle_hashes(self.words, size)
+        at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        return hashes, ((bits[at >> 6] >> (at & 63)) & 1 == 1) & (self.piece[: len(at)] == self.piece[size - 1 :])
 
     def phrases(self, at: np.ndarray, size: int, counts: np.ndarray) -> pa.RecordBatch:
         """Rows of ``lang``, ``phrase`` and ``n`` for the ``size`` words from each of these on, with one blank between words."""
@@ -69,23 +78,20 @@ def hash_of(name: str) -> int:
     return int(word_hashes(data, np.array([0, len(data)]), fold=False, between=np.zeros(256, dtype=bool))[0][0])
 
 
-def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the place of each hash is set in a table made by ``bit_table``."""
-    at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return (bits[at >> 6] >> (at & 63)) & 1 == 1
-
+def _sifted(docs: DataFrame, size: int, min_count: int, shorter: np.ndarray | None) -> np.ndarray:
+    """A bit table that has all runs of ``size`` words with ``min_count`` occurrences, and few others.
 
-def _frequent(docs: DataFrame, size: int, min_count: int, frequent_words: np.ndarray | None = None) -> np.ndarray:
-    """A bit table that has all runs of ``size`` words with ``min_count`` occurrences, and few others."""
+    ``shorter`` is the table for one word less.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=SHARD_BYTES, count=len(batch)):
                 shard = Shard(*part)
                 hashes = shingle_hashes(shard.words, size)
-                if size > 1 and len(hashes):
-                    known = _marked(frequent_words, shard.words)
-                    hashes = hashes[shard.joined[1:] & known[1:] & known[:-1]]
+                if shorter is not None and len(hashes):
+                    known = shard.frequent(size - 1, shorter)[1]
+                    hashes = hashes[known[1:] & known[:-1] & (shard.piece[: len(hashes)] == shard.piece[size - 1 :])]
                 found, counts = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
@@ -121,8 +127,9 @@ class Transform:
         rows = np.arange(counts.sum()) + np.repeat(own - begins, counts)
         phrase = np.repeat(np.arange(len(own)), counts)
         words = self.before[rows]
-        order = np.lexsort((words, phrase))
-        new = np.flatnonzero(np.append(True, (np.diff(phrase[order]) != 0) | (np.diff(words[order]) != 0))[: len(order)])
+        both = phrase * len(self.places) + words
+        order = np.argsort(both, kind="stable")
+        new = np.flatnonzero(np.append(True, np.diff(both[order]) != 0)[: len(order)])
         sizes = np.diff(np.append(new, len(order)))
         parent = phrase[order[new]]
         # In the other transform, the longer phrases share the range of the shorter one in the order of the new word.
@@ -130,8 +137,13 @@ class Transform:
         return self.row_before[rows[order[new]]][found], (other[parent] + new - begins[parent])[found], sizes[found]
 
 
-def repeated_phrases(words: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(size, one place of each, counts)`` of all phrases of 2 to ``max_words`` words; 0 stands between pieces and at the end."""
+def repeated_phrases(
+    words: np.ndarray, max_words: int, wanted: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(size, one place of each, counts)`` of phrases of 2 to ``max_words`` words; 0 stands between pieces and at the end.
+
+    ``wanted`` tells from a size and places which phrases to keep and to extend.
+    """
     forward, backward = Transform(words, max_words), Transform(words[::-1].copy(), max_words)
     counts = np.bincount(words)
     first = (np.cumsum(counts) - counts)[1:]
@@ -142,9 +154,19 @@ def repeated_phrases(words: np.ndarray, max_words: int) -> Iterator[tuple[int, n
             back, ahead, counts = backward.extend(back, ahead, counts)
         else:
             ahead, back, counts = forward.extend(ahead, back, counts)
+        kept = wanted(size, forward.places[ahead])
+        ahead, back, counts = ahead[kept], back[kept], counts[kept]
         yield size, forward.places[ahead], counts
 
 
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The counts of several shards, one row for each phrase."""
+    if not counts:
+        return []
+    table = pa.Table.from_batches(counts).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+    return table.rename_columns(["lang", "phrase", "n"]).combine_chunks().to_batches()
+
+
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases of up to ``max_words`` words that occur ``min_count`` times in a language.
 
@@ -152,30 +174,49 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     blank between them. Rows without ``lang`` are of the language ``und``; null texts have no words.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = _frequent(docs, 1, min_count)
-    pairs = _frequent(docs, 2, min_count, words)
+    tables = [None]
+    for size in range(1, min(max_words, SIFTED_WORDS) + 1):
+        tables.append(_sifted(docs, size, min_count, tables[-1]))
+
+    longest = len(tables) - 1
+
+    def count_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
+        _, first, total = np.unique(shard.lang, return_index=True, return_counts=True)
+        yield shard.phrases(first, 1, total).set_column(1, "phrase", pa.array([""] * len(first), pa.string()))
+        hashes, known = shard.frequent(1, tables[1])
+        known = np.flatnonzero(known)
+        _, first, total = np.unique(hashes[known], return_index=True, return_counts=True)
+        yield shard.phrases(known[first], 1, total)
+        if max_words == 1:
+            return
+        # What is left: words beside another with which they may form a frequent pair.
+        linked = np.append(shard.frequent(2, tables[2])[1], False)[: len(shard.words)]
+        kept = np.flatnonzero(linked | np.append(False, linked[:-1])[: len(linked)])
+        if not len(kept):
+            return
+        numbers = np.unique(shard.words[kept], return_inverse=True)[1] + 1
+        gaps = np.flatnonzero(~linked[kept]) + 1
+        text, source = np.insert(numbers, gaps, 0), np.insert(kept, gaps, -1)
+        possible = shard.frequent(longest, tables[longest])[1]
+
+        def wanted(size: int, places: np.ndarray) -> np.ndarray:
+            places = source[places]
+            return np.logical_and.reduce([possible[places + n] for n in range(size - longest + 1)] or [places >= 0])
+
+        for size, places, total in repeated_phrases(text, max_words, wanted):
+            yield shard.phrases(source[places], size, total)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for part in slices(batch, size=SHARD_BYTES, count=len(batch)):
-                shard = Shard(*part)
-                if not len(shard.words):
-                    continue
-                _, first, total = np.unique(shard.lang, return_index=True, return_counts=True)
-                yield shard.phrases(first, 1, total).set_column(1, "phrase", pa.array([""] * len(first)))
-                known = np.flatnonzero(_marked(words, shard.words))
-                _, first, total = np.unique(shard.words[known], return_index=True, return_counts=True)
-                yield shard.phrases(known[first], 1, total)
-                # What is left: words beside another with which they may form a frequent pair.
-                linked = np.append(shard.joined[1:] & _marked(pairs, shingle_hashes(shard.words, 2)), False)
-                kept = np.flatnonzero(linked | np.append(False, linked[:-1]))
-                if not len(kept):
-                    continue
-                numbers = np.unique(shard.words[kept], return_inverse=True)[1] + 1
-                gaps = np.flatnonzero(~linked[kept]) + 1
-                text, source = np.insert(numbers, gaps, 0), np.insert(kept, gaps, -1)
-                for size, place, total in repeated_phrases(text, max_words):
-                    yield shard.phrases(source[place], size, total)
+                held += count_shard(Shard(*part))
+                if sum(map(len, held)) > HELD_PHRASES:
+                    held = _summed(held)
+                    if sum(map(len, held)) > HELD_PHRASES // 2:
+                        yield from held
+                        held = []
+        yield from _summed(held)
 
     counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.filter((F.col("n") >= min_count) | (F.col("phrase") == ""))
