@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,8 +12,9 @@ from tests.conftest import data_dir
 from tests.rowcompare import assert_same_bag, spark_rows
 from transitlake.operators.alerts import current_alerts, merge_alerts
 from transitlake.schemas import ALERT_COLUMNS, ALERT_ROWS_SCHEMA
+from transitlake.sinks import alert_store
 from transitlake.sinks.alert_store import read_current_alerts, upsert_alerts
-from transitlake.sinks.versions import current_version, version_path
+from transitlake.sinks.versions import folder_path, new_folder, newest_version
 from transitlake.sources.tables import read_table
 
 T0 = datetime(2026, 3, 2, 8, 0)
@@ -91,11 +93,11 @@ def test_versioned_store_replay_is_harmless(spark, scratch):
     upsert_alerts(batch1, store, writer="one/1")
     upsert_alerts(batch2, store, writer="one/2")
     upsert_alerts(batch2, store, writer="one/2")  # a replayed micro-batch
-    assert current_version(spark, store) == 2
+    assert newest_version(spark, store).number == 2
     assert read_current_alerts(spark, store).count() == 2
     # A later merge builds on the newest version.
     upsert_alerts(batch1, store)
-    assert current_version(spark, store) == 3
+    assert newest_version(spark, store).number == 3
     assert read_current_alerts(spark, store).count() == 3
 
 
@@ -103,14 +105,15 @@ def test_version_log_finds_the_newest_version_across_buckets(spark, scratch):
     from transitlake.sinks.versions import BUCKET, publish, published_versions
 
     root = f"{scratch}/versions"
-    assert current_version(spark, root) is None
+    assert newest_version(spark, root) is None
     for v in (1, 2, BUCKET - 1, BUCKET, BUCKET + 5, 3 * BUCKET + 1):
-        publish(spark, root, v)
-    publish(spark, root, 2)  # a replayed publish changes nothing
-    assert current_version(spark, root) == 3 * BUCKET + 1
-    assert current_version(spark, root, at_most=3 * BUCKET) == BUCKET + 5
-    assert current_version(spark, root, at_most=BUCKET - 1) == BUCKET - 1
-    assert current_version(spark, root, at_most=0) is None
+        assert publish(spark, root, v, {"own": v}, f"a/{v}")
+    assert not publish(spark, root, 2, {}, "b/2")  # a number is taken once
+    assert newest_version(spark, root, at_most=2) == (2, {"own": 2}, "a/2")
+    assert newest_version(spark, root).number == 3 * BUCKET + 1
+    assert newest_version(spark, root, at_most=3 * BUCKET).number == BUCKET + 5
+    assert newest_version(spark, root, at_most=BUCKET - 1).number == BUCKET - 1
+    assert newest_version(spark, root, at_most=0) is None
     assert published_versions(spark, root).count() == 6
 
 
@@ -129,19 +132,61 @@ def test_store_merge_with_equal_null_keys_folds_routeless_alerts(spark, scratch)
     assert got == [("", "t2"), ("R1", "t2")]
 
 
-def test_a_merge_writes_no_older_routeless_alert_again(spark, scratch):
+def alert(spark, entity: str, minute: int, route: str | None = "R1", text: str = "t"):
+    return rows(spark, [(entity, "WEATHER", "DETOUR", text, None, route, "s", T0 + timedelta(minutes=minute), 0, None if route is None else 0)])
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     store = f"{scratch}/alerts"
-    for minute in range(3):
-        at = T0 + timedelta(minutes=minute)
-        batch = rows(
-            spark,
-            [("a", "WEATHER", "DETOUR", f"t{minute}", None, None, "s", at, 0, None), ("a", "WEATHER", "DETOUR", "k", None, "R1", "s", at, 0, 0)],
-        )
-        upsert_alerts(batch, store)
-    assert [r["route_id"] for r in spark.read.parquet(version_path(store, 3)).collect()] == ["R1"]
-    assert [r["header_text"] for r in spark.read.parquet(f"{store}/no_route/version=3").collect()] == ["t2"]
+    many = [(f"e{n}", "WEATHER", "DETOUR", "old", None, "R1", "s", T0, n, 0) for n in range(60)]
+    upsert_alerts(rows(spark, many), store, buckets=8)
+    before = newest_version(spark, store).parts["keyed"]
+    upsert_alerts(alert(spark, "e7", 1, text="new"), store)
+    after = newest_version(spark, store).parts["keyed"]
+    assert len(before) == len(after) == 8 and sum(before[b] != after[b] for b in after) == 1
+    texts = {r["entity_id"]: r["header_text"] for r in read_current_alerts(spark, store).collect()}
+    assert texts == {f"e{n}": "new" if n == 7 else "old" for n in range(60)}
+
+
+@pytest.mark.parametrize("route", ["R1", None])
+def test_merges_that_start_from_one_version_both_survive(spark, scratch, monkeypatch, route):
+    store = f"{scratch}/alerts"
+    upsert_alerts(alert(spark, "first", 0, route), store, buckets=1)
+    merge, bases = alert_store._merge, []
+
+    def overtaken(base, *rest):
+        """While this merge is computed, another writer reads the same version and publishes first."""
+        parts = merge(base, *rest)
+        bases.append(base.number)
+        if len(bases) == 1:
+            monkeypatch.setattr(alert_store, "_merge", merge)
+            upsert_alerts(alert(spark, "faster", 1, route), store, writer="fast/1")
+            monkeypatch.setattr(alert_store, "_merge", overtaken)
+        return parts
+
+    monkeypatch.setattr(alert_store, "_merge", overtaken)
+    assert upsert_alerts(alert(spark, "slower", 1, route), store, writer="slow/1") == 3
+    assert bases == [1, 2]
+    assert sorted(r["entity_id"] for r in read_current_alerts(spark, store).collect()) == ["faster", "first", "slower"]
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, scratch):
+    store = f"{scratch}/alerts"
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda n: upsert_alerts(alert(spark, f"e{n}", n), store, writer=f"w{n}/0"), range(4)))
+    assert sorted(versions) == [1, 2, 3, 4]
+    assert read_current_alerts(spark, store).count() == 4
+
+
+def test_routeless_alerts_lie_in_few_pieces(spark, scratch):
+    store = f"{scratch}/alerts"
+    for minute in range(9):
+        batch = alert(spark, "a", minute, None, f"t{minute}").unionByName(alert(spark, "a", minute, text="k"))
+        upsert_alerts(batch, store, buckets=2)
+    pieces = newest_version(spark, store).parts["no_route"]
+    assert sum(count for _, count in pieces) == 9 and len(pieces) <= 3
     # What a failed merge left behind is not read.
-    batch.write.parquet(f"{store}/no_route/version=4")
-    assert sorted(r["header_text"] for r in read_current_alerts(spark, store).collect()) == ["k", "t0", "t1", "t2"]
+    batch.write.parquet(folder_path(store, new_folder()))
+    assert sorted(r["header_text"] for r in read_current_alerts(spark, store).collect()) == ["k", *[f"t{n}" for n in range(9)]]
     with pytest.raises(ValueError, match="keeps every alert"):
         upsert_alerts(batch, store, null_keys="equal")

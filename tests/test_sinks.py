@@ -169,20 +169,20 @@ def test_only_a_local_run_may_use_a_local_scratch_folder():
 
 def test_markers_lie_on_the_filesystem_of_the_data(spark, scratch):
     """A mounted Hadoop filesystem stands for the cluster's storage: only Hadoop can open its paths."""
-    from transitlake.sinks.versions import already_applied, current_version, publish
+    from transitlake.sinks.versions import already_applied, newest_version, publish
     from transitlake.sources.files import for_executors
 
     conf = spark._jsc.hadoopConfiguration()
     conf.set("fs.viewfs.mounttable.shared.link./store", f"file:{scratch}")
     root = "viewfs://shared/store/table"
-    assert current_version(spark, root) is None
-    publish(spark, root, 1, "stream/1")
-    assert current_version(spark, root) == 1 and already_applied(spark, root, "stream/1")
+    assert newest_version(spark, root) is None
+    assert publish(spark, root, 1, {}, "stream/1") and not publish(spark, root, 1, {}, "stream/2")
+    assert newest_version(spark, root).number == 1 and already_applied(spark, root, "stream/1")
     assert os.path.exists(f"{scratch}/table/_published/0/1")
     before = conf.get("fs.defaultFS")
     conf.set("fs.defaultFS", "viewfs://shared/")
     try:
-        assert current_version(spark, "/store/table") == 1
+        assert newest_version(spark, "/store/table").number == 1
         assert for_executors(spark, "/store/landing") == "viewfs://shared/store/landing"
     finally:
         conf.set("fs.defaultFS", before)
