@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import random
 import zipfile
 
 import pytest
@@ -17,7 +20,7 @@ from transitlake.operators.schedule import (
     trips_of_routes,
 )
 from transitlake.sinks.static_store import EmptyScheduleError, read_static_tables, replace_static_tables
-from transitlake.sources.archives import list_archive_members, read_csv_text, read_gtfs_member
+from transitlake.sources.archives import list_archive_members, read_csv_text, read_gtfs_member, split_records
 
 
 def _zip(path, members):
@@ -54,6 +57,38 @@ def test_archives_with_different_column_order_align_by_name(spark, scratch):
     assert sorted(tuple(r) for r in df.collect()) == [("T1", "R1", None), ("T2", "R2", "x")]
 
 
+def test_members_are_cut_at_record_ends_only():
+    """Texts made up of everything that a quoted or plain value can hold, cut into parts of every small size."""
+    draw = random.Random(4)
+    values = ["", "7:05:00", '"a,b"', '"two\nlines"', '"say ""no""\r\n"', '""', '""""', 'plain"quote', "é", '"\n\n\n"']
+    for case in range(400):
+        end = draw.choice(["\n", "\r\n"])
+        lines = [",".join(draw.choice(values) for _ in range(3)) for _ in range(draw.randrange(12))]
+        text = end.join(['trip,"stop\nname",time', *lines]) + draw.choice(["", end])
+        data = draw.choice([b"", b"\xef\xbb\xbf"]) + text.encode()
+        parts = {}
+        for part, piece in split_records(io.BytesIO(data), part_bytes=draw.randrange(30, 90), chunk_bytes=draw.randrange(1, 40)):
+            parts[part] = parts.get(part, b"") + piece
+        read = [list(csv.reader(io.StringIO(p.decode(), newline=""))) for p in parts.values()]
+        whole = list(csv.reader(io.StringIO(text, newline="")))
+        assert {tuple(own[0]) for own in read} == {tuple(whole[0])}
+        assert [row for own in read for row in own[1:]] == whole[1:]
+        assert sorted(parts) == list(range(len(parts)))
+        assert case or list(split_records(io.BytesIO(b""))) == [(0, b"")]
+
+
+def test_many_tasks_parse_one_member(spark, scratch):
+    rows = [(f"T{n:05d}", f'"platform {n}\nupper ""deck"""' if n % 3 else "NA", f"{n % 30}:05:00") for n in range(5000)]
+    text = "\n".join(["trip_id,stop_headsign,arrival_time", *map(",".join, rows)])
+    path = _zip(f"{scratch}/a.zip", {"stop_times.txt": text})
+    archives = spark.createDataFrame([("src", path)], "source string, path string")
+    df = read_gtfs_member(spark, archives, "stop_times.txt", f"{scratch}/x", part_bytes=20_000)
+    files = df.select(F.input_file_name().alias("file"), "*").groupBy("file").count().collect()
+    assert len(files) > 5 and max(r["count"] for r in files) < 1000
+    expected = [(trip, None if sign == "NA" else sign[1:-1].replace('""', '"'), time) for trip, sign, time in rows]
+    assert sorted(map(tuple, df.collect())) == expected
+
+
 def _tables(spark):
     routes = spark.createDataFrame(
         [("R1", "NLM"), ("R2", "nlm"), ("R3", "NLM "), ("R4", None), ("R1", "NLM")],

@@ -2,9 +2,9 @@
 
 An archive table has one row per zip, with ``source`` and ``path`` (any
 filesystem pyarrow can open: local, HDFS, S3...).  Listing and extraction run
-on executors, one task per archive; Spark's CSV reader then parses each
-extracted member in parallel.  A member inflates inside one task, so very large
-members are best extracted once and kept.
+on executors, one task per archive.  A member can only be inflated from its start, so one task
+streams it, a few megabytes at a time, into files of bounded size that are cut at the ends of records
+and all begin with the header.  Spark's CSV reader then parses those files in parallel.
 
 Every value stays text exactly as written (leading zeros, spaces, inner quotes,
 times past 24:00:00), except that pandas' NA tokens read as NULL.  Archives
@@ -17,7 +17,12 @@ import io
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +32,81 @@ from transitlake.sources.files import filesystem, for_executors, with_scheme
 from transitlake.sources.tables import with_na_as_null
 
 _BOM = b"\xef\xbb\xbf"
+_QUOTE, _LINE_END = b'"\n'
+# Bytes read at once, and bytes from which on an extracted file ends with its next record.
+CHUNK_BYTES = 4 << 20
+PART_BYTES = 64 << 20
 
 
-def _open_zip(path: str, content: bytes | None = None):
+@contextmanager
+def _open_zip(path: str, content: bytes | None = None) -> Iterator[zipfile.ZipFile]:
     if content is not None:
-        return zipfile.ZipFile(io.BytesIO(content))
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            yield archive
+        return
     fs, inner = filesystem(path)
-    with fs.open_input_file(inner) as fh:
-        return zipfile.ZipFile(io.BytesIO(fh.readall()))
+    with fs.open_input_file(inner) as stored, zipfile.ZipFile(stored) as archive:
+        yield archive
+
+
+class _RecordEnds:
+    """Finds the line ends outside quotes in CSV text that comes in chunks.
+
+    A quote opens a value only at its beginning; inside, two quotes in a row stand for one.
+    """
+
+    def __init__(self) -> None:
+        self.inside, self.before, self.closed_last = False, b"\n", False
+
+    def find(self, chunk: bytes) -> np.ndarray:
+        """The places after each record end of the next chunk."""
+        data = np.frombuffer(chunk, dtype=np.uint8)
+        turns, inside = [], self.inside
+        closed = -1 if self.closed_last else None  # where the last value closed
+        for at in np.flatnonzero(data == _QUOTE).tolist():
+            if inside:
+                inside, closed = False, at
+            elif closed == at - 1 or (chunk[at - 1 : at] if at else self.before) in (b",", b"\n", b"\r"):
+                inside = True
+            else:
+                continue
+            turns.append(at)
+        ends = np.flatnonzero(data == _LINE_END)
+        ends = ends[(np.searchsorted(turns, ends) + self.inside) % 2 == 0] + 1
+        self.inside, self.before, self.closed_last = inside, chunk[-1:], not inside and closed == len(chunk) - 1
+        return ends
+
+
+def split_records(stream: BinaryIO, part_bytes: int = PART_BYTES, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, bytes]]:
+    """``(part, bytes)`` of CSV text, in order; every part begins with the header and ends with a record.
+
+    Holds one chunk at a time (and the header), however large the text or one of its values is.
+    """
+    ends, header = _RecordEnds(), b""
+    chunk = stream.read(len(_BOM)).removeprefix(_BOM) + stream.read(chunk_bytes)
+    while chunk:
+        found = ends.find(chunk)
+        cut = int(found[0]) if len(found) else len(chunk)
+        header += chunk[:cut]
+        if len(found):
+            break
+        chunk = stream.read(chunk_bytes)
+    yield 0, header
+    if not chunk:
+        return
+    part, size, chunk = 0, len(header), chunk[cut:]
+    found = found[1:] - cut if chunk else None
+    while chunk or (chunk := stream.read(chunk_bytes)):
+        if found is None:
+            found = ends.find(chunk)
+        while size + len(chunk) > part_bytes and len(late := found[found >= part_bytes - size]) and late[0] < len(chunk):
+            cut = int(late[0])
+            yield part, chunk[:cut]
+            part, size, chunk, found = part + 1, len(header), chunk[cut:], found[found > cut] - cut
+            yield part, header
+        yield part, chunk
+        size += len(chunk)
+        chunk, found = b"", None
 
 
 def _archive_columns(archives: DataFrame) -> list:
@@ -74,7 +146,18 @@ def _safe(part: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in part)
 
 
-def _extractor(members: list[str], out_dir: str):
+def _write_parts(fs, folder: str, pieces: Iterator[tuple[int, bytes]]) -> int:
+    """Write every part to a file of its own; returns the bytes written."""
+    n_bytes = 0
+    for part, own in groupby(pieces, key=itemgetter(0)):
+        with fs.open_output_stream(f"{folder}/part-{part:05d}.csv") as out:
+            for _, data in own:
+                out.write(data)
+                n_bytes += len(data)
+    return n_bytes
+
+
+def _extractor(members: list[str], out_dir: str, part_bytes: int):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(out_dir)
         for batch in batches:
@@ -85,19 +168,15 @@ def _extractor(members: list[str], out_dir: str):
                     for member in members:
                         if member not in names:
                             continue
-                        data = archive.read(member)
-                        if data.startswith(_BOM):
-                            data = data[len(_BOM) :]
-                        folder = f"{base.rstrip('/')}/{_safe(source)}-{zlib.crc32(path.encode()):08x}"
+                        folder = f"{base.rstrip('/')}/{_safe(source)}-{zlib.crc32(path.encode()):08x}/{member}"
                         fs.create_dir(folder, recursive=True)
-                        target = f"{folder}/{member}"
-                        with fs.open_output_stream(target) as out:
-                            out.write(data)
+                        with archive.open(member) as stream:
+                            n_bytes = _write_parts(fs, folder, split_records(stream, part_bytes))
                         rows["archive"].append(index)
                         rows["source"].append(source)
                         rows["member"].append(member)
-                        rows["path"].append(with_scheme(out_dir, base, target))
-                        rows["n_bytes"].append(len(data))
+                        rows["path"].append(with_scheme(out_dir, base, folder))
+                        rows["n_bytes"].append(n_bytes)
             yield pa.RecordBatch.from_pydict(
                 {
                     "archive": pa.array(rows["archive"], pa.int64()),
@@ -111,19 +190,19 @@ def _extractor(members: list[str], out_dir: str):
     return extract
 
 
-def extract_members(archives: DataFrame, members: list[str], out_dir: str) -> DataFrame:
-    """Extract the named members of every archive into ``out_dir`` (one task per
-    archive); returns (archive, source, member, path, n_bytes) of the extracted
-    files, where ``archive`` follows the order of the archive rows."""
+def extract_members(archives: DataFrame, members: list[str], out_dir: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Extract the named CSV members of every archive into ``out_dir`` (one task per
+    archive); returns (archive, source, member, path, n_bytes), where ``path`` is a folder of files
+    of about ``part_bytes``, each with the header, and ``archive`` follows the order of the archive rows."""
     indexed = archives.select(F.monotonically_increasing_id().alias("archive"), *_archive_columns(archives))
     return indexed.mapInArrow(
-        _extractor(list(members), for_executors(archives.sparkSession, out_dir)),
+        _extractor(list(members), for_executors(archives.sparkSession, out_dir), part_bytes),
         "archive long, source string, member string, path string, n_bytes long",
     )
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A GTFS CSV file as text columns named by its header; NA tokens as NULL."""
+    """A GTFS CSV file, or a folder of files with one header, as text columns named by it; NA tokens as NULL."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -142,6 +221,7 @@ def read_gtfs_member(
     member: str,
     work_dir: str,
     with_source: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Read one CSV member of every archive into a table of text columns.
 
@@ -149,7 +229,7 @@ def read_gtfs_member(
     united by column name, named as in the first archive.  Only the list of
     extracted files (one row per archive) reaches the driver.
     """
-    listing = extract_members(archives, [member], work_dir).orderBy("archive").collect()
+    listing = extract_members(archives, [member], work_dir, part_bytes).orderBy("archive").collect()
     parts = []
     for row in listing:
         part = read_csv_text(spark, row["path"])
