@@ -19,7 +19,7 @@ def test_hot_value_in_a_group(spark):
     rng = random.Random(9)
     rows = [("hot", 0)] * 2000 + [("hot", rng.randint(0, 10**9)) for _ in range(3000)] + [("one", 5)]
     df = spark.createDataFrame(rows, "g string, v long").repartition(5)
-    got = {r["g"]: r for r in exact_quantiles(df, "v", by=["g"]).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", by=["g"], range_values=100).collect()}
     for group in ("hot", "one"):
         values = [v for g, v in rows if g == group]
         r = got[group]
@@ -60,7 +60,7 @@ def test_exact_quantiles_match_numpy_on_skewed_groups(spark, seed):
     rows += [("flat", 42)] * 50
     rows += [("spread", rng.randint(0, 10**12)) for _ in range(500)]
     df = spark.createDataFrame(rows, "g string, v long").repartition(7)
-    got = {r["g"]: r for r in exact_quantiles(df, "v", by=["g"], ranges=16).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", by=["g"], range_values=400).collect()}
     for group in {"hot", "tiny", "flat", "spread"}:
         values = [v for g, v in rows if g == group]
         expected = _numpy_quartiles(values)
@@ -74,7 +74,7 @@ def test_exact_quantiles_over_whole_column(spark):
     rng = random.Random(5)
     values = [rng.randint(0, 100) for _ in range(2000)] + [None, None]
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    r = exact_quantiles(df, "v", ranges=8).collect()[0]
+    r = exact_quantiles(df, "v", range_values=13).collect()[0]
     present = [v for v in values if v is not None]
     assert r["n"] == len(present)
     assert [r["p25"], r["p50"], r["p75"]] == pytest.approx(_numpy_quartiles(present))

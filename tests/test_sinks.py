@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from transitlake.functions.columns import epoch_to_timestamp, iso_utc, null_if_na, widen_float
 from transitlake.plans.ingest import ingest_payloads
 from transitlake.plans.realtime_jobs import flatten_feed
-from transitlake.sinks.history import append_trip_updates, read_history
+from transitlake.sinks.history import HISTORY_SCHEMAS, append_history, append_trip_updates, read_history
 from transitlake.sources.fetch import fetch_feeds, fetch_one
 from transitlake.sources.snapshots import landed_payloads
 from transitlake.sources.tables import read_payloads, read_table
@@ -197,3 +197,25 @@ def test_object_store_paths_keep_their_scheme():
     assert with_scheme("s3a://bucket/landing/", "bucket/landing", "bucket/landing/a/1.pb") == "s3a://bucket/landing/a/1.pb"
     assert with_scheme("hdfs://host:8020/landing", "/landing", "/landing/a/1.pb") == "hdfs://host:8020/landing/a/1.pb"
     assert with_scheme("/landing", "/landing", "/landing/a/1.pb") == "/landing/a/1.pb"
+
+
+def _rows_scanned(df) -> int:
+    """Run a query; how many rows its file scans handed on, after whole row groups were skipped."""
+    execution = df._jdf.queryExecution()
+    df.collect()
+    leaves = execution.executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+@pytest.mark.parametrize(("table", "key"), [("trip_updates", "trip_id"), ("vehicle_positions", "vehicle_id")])
+def test_lookups_skip_files_that_lack_the_key(spark, scratch, table, key):
+    """Ids too many for a dictionary, and in every file from the first letter to the last."""
+    ids = F.sha2(F.col("id").cast("string"), 256)
+    rows = spark.range(0, 150_000, 1, 2).select(ids.alias(key), F.timestamp_seconds(F.lit(1_772_000_000)).alias("fetched_at"))
+    missing = [F.lit(None).alias(f.name) for f in HISTORY_SCHEMAS[table].fields if f.name not in rows.columns]
+    append_history(rows.select("*", *missing), scratch, table, "b1")
+    history = read_history(spark, scratch, table)
+    stored, absent = (F.sha2(F.lit(str(n)), 256) for n in (7, -7))
+    found = history.where(F.col(key) == spark.range(1).select(stored).first()[0]).select("fetched_at", key)
+    assert 0 < _rows_scanned(found) < 150_000 and found.count() == 1
+    assert _rows_scanned(history.where(F.col(key) == spark.range(1).select(absent).first()[0]).select("fetched_at", key)) == 0

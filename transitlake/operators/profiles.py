@@ -6,9 +6,10 @@ linearly at position ``q * (n - 1)`` of the ascending values.
 
 Exact quartiles are computed without gathering a column, or a group, into one
 task: values are first counted per distinct value (a partial aggregate, so a
-value repeated a billion times is one row per task), the distinct values are
-cut into ranges by a sampled sketch, running counts are taken within each range
-in parallel, and only the few rows that hold the wanted ranks are kept.
+value repeated a billion times is one row per task) and these counts written once.  All else reads only them: the distinct values are
+cut into ranges by a sketch, running counts are taken within each range
+in parallel, and only the few rows that hold the wanted ranks are kept.  Counts that were stored before
+(``sinks.history.read_value_counts``) give the same profile without the rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.columns import epoch_to_timestamp
+from transitlake.session import write_once
 
 QUARTILES = (0.25, 0.5, 0.75)
 _NAMES = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
@@ -28,43 +30,50 @@ def _qname(q: float) -> str:
     return _NAMES.get(q, f"p{round(q * 100)}")
 
 
+def count_values(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """``by``, ``value`` and ``n``: how often each group has each value (NULL values are left out).
+
+    ``weight`` names the count of rows that were counted before.
+    """
+    counted = F.count("*") if weight is None else F.sum(weight)
+    return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(counted.alias("n"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
     qs: Sequence[float] = QUARTILES,
-    ranges: int = 64,
+    range_values: int = 250_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: n, exact ``_sum``, min, max and the interpolated quantiles
     (doubles) of an integer column; NULL values are ignored.
 
-    One eager job sketches range cuts from the plain column; the distinct values
-    are then counted per range, and no task ever holds more than one range of them.
+    Rows count once, or ``weight`` times.  The distinct values are counted and written in one eager job, and a
+    sketch of them gives the cuts of ranges of about ``range_values`` (but at most 256 ranges); no task ever holds more than one.
     Without ``by`` there is always one row, with ``n`` 0 for an empty column.
     """
     by = list(by)
     group = by or ["_g"]
+    counts = write_once(count_values(df, value, by, weight), "value-counts")
+    counts = counts.select(*by, F.col(value).alias("_v"), F.col("n").alias("_c"))
     if not by:
         # One constant group keeps every step an equi-join or a keyed aggregate.
-        df = df.withColumn("_g", F.lit(0))
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*group, F.col(value).alias("_v"))
-        .agg(F.count("*").alias("_c"))
-    )
+        counts = counts.withColumn("_g", F.lit(0))
 
-    # Range cuts from a mergeable quantile sketch; at most ``ranges - 1`` numbers
-    # reach the driver.
-    fractions = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(value, fractions, 10 * ranges).alias("c")).first()
-    cuts = sorted(set(row["c"] or []))
+    ranges = min(256, -(-counts.count() // range_values))
+    cuts = []
+    if ranges > 1:
+        fractions = [i / ranges for i in range(1, ranges)]
+        cuts = sorted(set(counts.agg(F.percentile_approx("_v", fractions, 10 * ranges)).first()[0]))
     ranged = counts.withColumn(
         "_r",
         F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("_v"))) if cuts else F.lit(0),
     )
 
     # Per (group, range): count, exact sum, extremes; then each range's offset.
-    # These tables have at most ``ranges`` rows per group.
+    # These tables have at most a row per range and group.
     totals = ranged.groupBy(*group, "_r").agg(
         F.sum("_c").alias("_t"),
         F.sum(F.col("_v").cast("decimal(20,0)") * F.col("_c")).alias("_s"),
@@ -169,14 +178,16 @@ def time_profile(
     by: Sequence[str] = (),
     skip_zero: bool = False,
     method: str = "exact",
+    weight: str | None = None,
 ) -> DataFrame:
     """Count, mean, min, quartiles and max of an epoch-seconds column as UTC
     timestamps; mean and quartiles are floored to whole seconds.  A zero (an
-    absent time) counts as 1970-01-01 unless ``skip_zero``."""
+    absent time) counts as 1970-01-01 unless ``skip_zero``.  ``weight`` names the number of rows that
+    each row stands for (``exact`` only)."""
     if skip_zero:
         df = df.where(F.col(value) != 0)
     if method == "exact":
-        stats = exact_quantiles(df, value, by)
+        stats = exact_quantiles(df, value, by, weight=weight)
     elif method == "approx":
         stats = approx_quantiles(df, value, by)
     else:

@@ -73,7 +73,7 @@ def schedule_seconds(c) -> F.Column:
     the start of the service day; NULL when empty or malformed."""
     col = F.col(c) if isinstance(c, str) else c
     parts = F.split(col, ":")
-    ok = col.rlike(r"^\d{1,3}:\d{2}:\d{2}$")
+    ok = col.rlike(r"^\d{1,2}:\d{2}:\d{2}$")
     return F.when(
         ok,
         parts[0].try_cast("long") * 3600 + parts[1].try_cast("long") * 60 + parts[2].try_cast("long"),

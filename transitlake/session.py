@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library relies on.
 REQUIRED_CONF = {
@@ -76,6 +76,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the checkpoint root and read back, for results that several steps use.
+
+    A lost executor then never makes Spark compute it again.
+    """
+    folder = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_path(path: str) -> str | None:
     """The local filesystem path behind a ``file:`` URI or plain path, else None."""
     if path.startswith("file:"):

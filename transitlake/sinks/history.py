@@ -9,7 +9,8 @@ copied (``attach_history``).  Readers see the fixed table schema without the
 partition columns; a lookup that
 bounds ``fetched_at`` should also bound ``feed_date`` to prune whole days.  Each
 write task sorts its rows (no shuffle) so files are ordered by source and route
-or vehicle, which lets key lookups skip row groups by their statistics.
+or vehicle, which lets key lookups skip row groups by their statistics; Bloom filters on
+trip and vehicle ids let them skip row groups that lack the key.
 
 ``compact_history`` writes the batches of a day again as one.  Nothing is deleted: the
 merge records which batches it replaces, and readers skip those from then on.
@@ -39,6 +40,16 @@ WRITE_ORDER = {
     "trip_updates": ["source", "route_id", "trip_id", "fetched_at"],
     "vehicle_positions": ["source", "vehicle_id", "fetched_at"],
 }
+# Columns that single keys are looked up by. Within a route or a source they are spread over files whose
+# min/max ranges overlap, so each file also says which values it lacks.
+LOOKUP_KEYS = {"trip_updates": ["trip_id"], "vehicle_positions": ["vehicle_id", "trip_id"]}
+
+
+def _bloom_filters(table: str) -> dict[str, str]:
+    """Write options for Bloom filters on the lookup keys, each as large as its file needs. Parquet writes one only
+    where a dictionary does not list a column's values already."""
+    keys = {f"parquet.bloom.filter.enabled#{key}": "true" for key in LOOKUP_KEYS[table]}
+    return {"parquet.bloom.filter.adaptive.enabled": "true", **keys}
 
 
 def new_batch_id() -> str:
@@ -71,7 +82,7 @@ def append_history(df: DataFrame, root: str, table: str, batch_id: str | None =
     )
     (
         out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **_bloom_filters(table))
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(table_root(root, table))
     )
@@ -192,7 +203,7 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
                 .repartitionByRange("feed_date", *WRITE_ORDER[table])
                 .sortWithinPartitions("feed_date", *WRITE_ORDER[table])
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
+                .options(partitionOverwriteMode="dynamic", **_bloom_filters(table))
                 .partitionBy(*PARTITION_COLUMNS)
                 .parquet(table_root(root, table))
             )
