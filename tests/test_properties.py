@@ -22,7 +22,7 @@ values = st.lists(
 )
 def test_exact_quantiles_any_partitioning(spark, data, partitions, ranges):
     df = spark.createDataFrame([(v,) for v in data], "v long").repartition(partitions)
-    row = exact_quantiles(df, "v", ranges=ranges).collect()[0]
+    row = exact_quantiles(df, "v", range_values=ranges).collect()[0]
     arr = np.array(data, dtype=np.float64)
     assert row["n"] == len(data)
     assert row["min"] == min(data) and row["max"] == max(data)
