@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlake.operators.schedule import (
     concat_parts,
     filter_routes_by_agency,
+    schedule_changes,
     stop_times_of_trips,
     stops_of_stop_times,
     subset_static_gtfs,
@@ -202,3 +203,27 @@ def test_a_schedule_without_stop_times_is_refused(spark, scratch):
     with pytest.raises(EmptyScheduleError):
         replace_static_tables(tables, f"{scratch}/schedule")
     assert replace_static_tables(tables, f"{scratch}/schedule", allow_empty=True) == 1
+
+
+def test_schedule_changes(spark):
+    def version(trips, calls):
+        return {
+            "trips": spark.createDataFrame(trips, "trip_id string, headsign string"),
+            "stop_times": spark.createDataFrame(calls, "trip_id string, stop_id string"),
+        }
+
+    stored = version(
+        [("same", None), ("same", None), ("sign", "A"), ("calls", "x"), ("gone", "x"), ("still", "x")],
+        [("same", None), ("sign", "S1"), ("calls", "S1"), ("calls", "S2"), ("gone", "S1"), ("gone", "S1"), ("unlisted", "S9")],
+    )
+    new = version(
+        [("same", None), ("sign", "B"), ("calls", "x"), ("new", "x"), ("still", "x")],
+        [("same", None), ("same", None), ("sign", "S1"), ("calls", "S2"), ("calls", "S3"), ("calls", None), ("new", "S1")],
+    )
+    assert sorted(map(tuple, schedule_changes(stored, new).collect())) == [
+        ("calls", "changed", 2, 1),
+        ("gone", "removed", 0, 1),
+        ("new", "added", 1, 0),
+        ("sign", "changed", 0, 0),
+    ]
+    assert schedule_changes(new, new).count() == 0

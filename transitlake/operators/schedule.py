@@ -78,3 +78,36 @@ def schedule_seconds(c) -> F.Column:
         ok,
         parts[0].try_cast("long") * 3600 + parts[1].try_cast("long") * 60 + parts[2].try_cast("long"),
     )
+
+
+def _line_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct lines of both versions, with ``_stored`` and ``_new``: which of them has the line."""
+    both = stored.select("*", F.lit(True).alias("_stored"), F.lit(False).alias("_new")).unionByName(
+        new.select("*", F.lit(False).alias("_stored"), F.lit(True).alias("_new")), allowMissingColumns=True
+    )
+    columns = [c for c in both.columns if c not in ("_stored", "_new")]
+    return both.groupBy(*columns).agg(F.bool_or("_stored").alias("_stored"), F.bool_or("_new").alias("_new"))
+
+
+def schedule_changes(stored: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Which trips a new schedule adds, removes or changes, compared line by line.
+
+    Both schedules have ``trips`` and ``stop_times``.  Returns ``trip_id``, ``change`` (``added``, ``removed`` or ``changed``), and
+    ``n_added`` and ``n_removed``: how many distinct stop times of the trip only the new or only the stored schedule has.
+    Lines are equal if all their columns are, NULL equalling NULL; repeated lines and their order change nothing.  Stop
+    times of trips that a schedule does not list are left out.
+    """
+
+    def called(tables: dict[str, DataFrame]) -> DataFrame:
+        return tables["stop_times"].join(tables["trips"].select("trip_id"), "trip_id", "left_semi")
+
+    trips = _line_versions(stored["trips"], new["trips"]).groupBy("trip_id").agg(
+        F.bool_or("_stored").alias("was"), F.bool_or("_new").alias("is"), F.bool_or(F.col("_stored") != F.col("_new")).alias("differs")
+    )
+    calls = _line_versions(called(stored), called(new)).groupBy("trip_id").agg(
+        F.count_if(~F.col("_stored")).alias("n_added"), F.count_if(~F.col("_new")).alias("n_removed")
+    )
+    both = trips.join(calls, "trip_id", "left").na.fill(0, ["n_added", "n_removed"])
+    change = F.when(~F.col("was"), "added").when(~F.col("is"), "removed").otherwise("changed")
+    differing = F.col("differs") | (F.col("n_added") + F.col("n_removed") > 0)
+    return both.where(differing).select("trip_id", change.alias("change"), "n_added", "n_removed")
