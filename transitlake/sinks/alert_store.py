@@ -21,8 +21,8 @@ from transitlake.operators.alerts import last_write_per_key, merge_alerts
 from transitlake.schemas import ALERT_COLUMNS, ALERT_ROWS_SCHEMA
 from transitlake.sinks.versions import Version, change, folder_path, new_folder, newest_version
 
-# Buckets of a new store. A bucket should stay small enough to rewrite in seconds.
-BUCKETS = 64
+# Buckets of a new store. A merge writes one folder per bucket that it touches; choose more for a store whose buckets take long to rewrite.
+BUCKETS = 16
 
 
 def _bucket(buckets: int) -> Column:
