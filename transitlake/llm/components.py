@@ -14,7 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable. Nodes without links don't appear.
     Alternates two steps until nothing changes: each node hands its larger
     neighbours to its smallest one, then its smaller ones. Every step is a partial
-    minimum per node and a join, so a node with very many links costs one row per task.
+    minimum per node and a join. The join brings the links of one node together, unless Spark splits them as skewed.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
     edges = stored(edges, "links")

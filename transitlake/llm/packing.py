@@ -1,7 +1,7 @@
-"""Batches of similar length: optimal length buckets and a token budget per batch.
+"""Batches of similar length: near-optimal length buckets and a token budget per batch.
 
 Every sequence of a bucket is padded to the bucket's longest. The bucket boundaries that pad
-least are found by dynamic programming over the corpus-wide length histogram.
+least are found by dynamic programming over the corpus-wide length histogram, whose bins hold several lengths from 128 on.
 """
 
 from __future__ import annotations

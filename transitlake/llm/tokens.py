@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding of whole texts, long ones in parallel pieces.
 
-Encoding works on pre-tokens, the matches of a split pattern. The pattern never looks back,
-so two pre-tokenisations of a text agree from the first boundary they share. Where a word or
+Encoding works on pre-tokens, the matches of a split pattern. Where a word or
 stop is followed by a blank or line end, every pre-tokenisation has a boundary. A long text is
-cut into chunks that run over into the next one up to such a point; the pieces are encoded
-on different executors and their ids joined.
+cut at such places; the pieces are encoded on different executors and their ids joined. A long text without
+such a place stays whole.
 """
 
 from __future__ import annotations
