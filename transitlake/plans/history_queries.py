@@ -355,7 +355,7 @@ LIMIT 20
 
 
 def iso_fetched_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Each poll's fetch time as the ISO-8601 text of the original store."""
+    """Each poll's fetch time as ISO-8601 text."""
     polls = _trip_updates(spark, folder).select("source", "fetched_at").distinct()
     return polls.select("source", "fetched_at", iso_utc("fetched_at").alias("fetched_at_text"))
 
