@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.rowcompare import assert_same_bag, spark_rows
 from transitlake.operators.lookups import latest_cycle, latest_polls
-from transitlake.plans.ingest import realtime_cycle
+from transitlake.plans.ingest import backfill_history, realtime_cycle
+from transitlake.plans.realtime_jobs import flatten_feed
 from transitlake.schemas import VEHICLE_POSITION_COLUMNS, VEHICLE_POSITIONS_SCHEMA
 from transitlake.sinks import history
 from transitlake.sources.tables import distinct_payloads, read_payloads
@@ -51,10 +54,96 @@ def test_merging_batches_changes_no_row(spark, scratch):
     assert stored(spark, scratch) == sorted(before + [("b", "3", D1)])
 
 
-def test_an_unfinished_merge_is_not_read(spark, scratch):
-    history.append_vehicle_positions(positions(spark, ("a", "1", D1)), scratch, "x")
-    history.append_vehicle_positions(positions(spark, ("a", "1", D1)), scratch, history.MERGED + "stopped")
-    assert stored(spark, scratch) == [("a", "1", D1)]
+def test_an_unfinished_merge_is_not_read(spark, scratch, monkeypatch):
+    for batch in ("x", "y"):
+        history.append_vehicle_positions(positions(spark, ("a", "1", D1)), scratch, batch)
+
+    def stopped(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(history, "change", stopped)
+        history.compact_history(spark, scratch)
+    assert stored(spark, scratch) == [("a", "1", D1)] * 2
+    assert compacted(spark, scratch) == [("2026-03-01", 2, 2, 1)]
+
+
+def test_a_replayed_batch_takes_its_own_place_or_that_of_its_merge(spark, scratch):
+    for batch in ("stream-s-1", "stream-s-2", "stream-s-2"):
+        history.append_vehicle_positions(positions(spark, ("a", batch, D1)), scratch, batch)
+    expected = [("a", "stream-s-1", D1), ("a", "stream-s-2", D1)]
+    assert stored(spark, scratch) == expected
+    history.compact_history(spark, scratch)
+    history.append_vehicle_positions(positions(spark, ("a", "stream-s-2", D1)), scratch, "stream-s-2")
+    assert stored(spark, scratch) == expected
+    history.append_vehicle_positions(positions(spark, ("a", "stream-s-3", D1)), scratch, "stream-s-3")
+    assert len(stored(spark, scratch)) == 3
+
+
+def test_appends_during_a_merge_are_kept(spark, scratch, monkeypatch):
+    for batch in ("x", "y"):
+        history.append_vehicle_positions(positions(spark, ("a", batch, D1)), scratch, batch)
+    change = history.change
+
+    def late(spark, root, build):
+        monkeypatch.setattr(history, "change", change)
+        history.append_vehicle_positions(positions(spark, ("a", "z", D1)), scratch, "z")
+        return change(spark, root, build)
+
+    monkeypatch.setattr(history, "change", late)
+    assert compacted(spark, scratch) == [("2026-03-01", 3, 2, 2)]
+    assert [vehicle for _, vehicle, _ in stored(spark, scratch)] == ["x", "y", "z"]
+
+
+def test_reading_a_history_with_many_merged_batches_lists_none_of_them(spark, scratch):
+    batch = F.concat(F.lit("b"), F.col("vehicle_id"))
+    rows = positions(spark, *(("a", str(n), D1) for n in range(300))).withColumn("batch", batch)
+    assert history.append_batches(rows, scratch, "vehicle_positions") == 300
+    history.compact_history(spark, scratch)
+    read = history.read_history(spark, scratch, "vehicle_positions")
+    text = read._jdf.queryExecution().toString()
+    assert len(read.inputFiles()) == 1 and " IN (" not in text and "b299" not in text
+
+
+def test_latest_stored_polls_open_only_the_batches_that_hold_them(spark, scratch):
+    log = positions(spark, ("a", "0", D1), ("c", "0", D1), ("c", "1", D1_LATER))
+    log.write.parquet(f"{scratch}/log")
+    history.attach_history(spark, f"{scratch}/store", "vehicle_positions", f"{scratch}/log")
+    history.append_vehicle_positions(positions(spark, ("a", "2", D2), ("a", "2", D2), ("b", "3", D1)), f"{scratch}/store", "x")
+    # Lands last, but was fetched before what source a has already.
+    history.append_vehicle_positions(positions(spark, ("a", "4", D1_LATER)), f"{scratch}/store", "late")
+    found = history.latest_stored_polls(spark, f"{scratch}/store", "vehicle_positions")
+    assert sorted(r["vehicle_id"] for r in found.collect()) == ["1", "2", "2", "3"]
+    assert not any("batch=late" in file for file in found.inputFiles())
+
+
+def counts(report):
+    return {(r["table"], str(r["feed_date"])): (r["n_before"], r["n_after"]) for r in report.collect()}
+
+
+def test_rebuilt_days_hold_each_snapshot_once(spark, tables_dir, scratch):
+    """One day lost, one stored twice, and one that no snapshot covers."""
+    payloads = read_payloads(spark, tables_dir)
+    expected = {table: flatten_feed(payloads, table) for table in history.HISTORY_SCHEMAS}
+    lost, doubled, uncovered = date(2026, 3, 3), date(2026, 3, 4), date(2026, 3, 1)
+    day = F.col("fetched_at").cast("date")
+    for table, rows in expected.items():
+        kept = rows.where(day != F.lit(lost))
+        history.append_history(kept, scratch, table, "first")
+        history.append_history(kept.where(day == F.lit(doubled)), scratch, table, "again")
+    old = positions(spark, ("a", "1", D1), ("a", "1", D1))
+    old.unionByName(positions(spark, ("a", "1", datetime(2026, 3, 4, 1)))).write.parquet(f"{scratch}/log")
+    history.attach_history(spark, scratch, "vehicle_positions", f"{scratch}/log")
+    report = counts(backfill_history(payloads, scratch, [lost, doubled, uncovered]))
+    for table, rows in expected.items():
+        more = old if table == "vehicle_positions" else rows.limit(0)
+        found = history.read_history(spark, scratch, table)
+        assert_same_bag(spark_rows(found), spark_rows(rows.unionByName(more)), table)
+        assert report[table, str(lost)][0] == 0 < report[table, str(lost)][1]
+        assert report[table, str(doubled)][0] >= 2 * report[table, str(doubled)][1] > 0
+    assert report["vehicle_positions", str(uncovered)] == (2, 2)
+    again = counts(backfill_history(payloads, scratch, [lost, doubled, uncovered]))
+    assert again == {key: (after, after) for key, (_, after) in report.items()}
 
 
 def test_latest_polls_read_only_the_days_that_hold_them(spark, scratch):

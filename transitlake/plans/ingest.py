@@ -9,12 +9,17 @@ rows each table received.  The same functions back the streaming jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.functions.columns import utc_date
 from transitlake.operators import realtime as R
-from transitlake.plans.realtime_jobs import FEED_KINDS, FLATTENERS
+from transitlake.plans.realtime_jobs import FEED_KINDS, FLATTENERS, flatten_feed
 from transitlake.session import scratch_dir
 from transitlake.sinks import history
 from transitlake.sinks.alert_store import read_current_alerts, seed_alerts, upsert_alerts
@@ -118,11 +123,48 @@ def realtime_cycle(endpoints: DataFrame, landing: str, root: str, api_key_env: s
     )
 
 
+def backfill_history(payloads: DataFrame, root: str, days: Sequence[date]) -> DataFrame:
+    """Rebuild days (UTC) of the stored history from the landed snapshots, to repair polls that were lost or stored twice.
+
+    Each day then holds exactly the rows of its distinct snapshots; undecodable ones give none.  All days and both tables
+    change together, or not at all if the job fails.  A day without a landed snapshot of a table's feed
+    keeps that table's rows.  Returns (table, feed_date, n_before, n_after) for all days that have rows.
+    """
+    spark = payloads.sparkSession
+    chosen = reduce(
+        Column.__or__,
+        [(F.col("fetched_at") >= F.lit(_midnight(day))) & (F.col("fetched_at") < F.lit(_midnight(day + timedelta(1)))) for day in days],
+        F.lit(False),
+    )
+    landed = payloads.where(chosen)
+    found = landed.select("feed", utc_date("fetched_at").cast("string").alias("day")).distinct().collect()
+    before = {table: history.rows_per_day(spark, root, table) for table in history.HISTORY_SCHEMAS}
+    history.replace_days(
+        spark, root, {table: (flatten_feed(landed, table), [r["day"] for r in found if r["feed"] == table]) for table in before}
+    )
+    report = []
+    for table, old in before.items():
+        new = history.rows_per_day(spark, root, table)
+        report += [(table, day, old.get(day, 0), new.get(day, 0)) for day in sorted(old.keys() | new.keys())]
+    counts = spark.createDataFrame(report, "table string, day string, n_before bigint, n_after bigint")
+    return counts.select("table", F.expr("try_cast(day AS date)").alias("feed_date"), "n_before", "n_after")
+
+
+def _midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
+def latest_stored_polls(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each source's most recent poll in a history of the trip-update log and every landed snapshot, found in the
+    store's manifest without a pass over the history."""
+    root = root or scratch_dir(spark, "trip-update-history")
+    append_trip_updates(spark, folder, root)
+    return history.latest_stored_polls(spark, root, "trip_updates")
+
+
 def append_trip_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the flattened trip updates of every landed snapshot to a history
     whose base is the trip-update log; returns the history as read back."""
-    from transitlake.plans.realtime_jobs import flatten_feed
-
     root = root or scratch_dir(spark, "trip-update-history")
     history.attach_history(spark, root, "trip_updates", table_path(folder, "trip_update_log"))
     history.append_trip_updates(flatten_feed(read_payloads(spark, folder), "trip_updates"), root)
@@ -132,8 +174,6 @@ def append_trip_updates(spark: SparkSession, folder: str, root: str | None = Non
 def append_vehicle_positions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the flattened positions of every landed snapshot to a history whose
     base is the position log; returns the history as read back."""
-    from transitlake.plans.realtime_jobs import flatten_feed
-
     root = root or scratch_dir(spark, "position-history")
     history.attach_history(spark, root, "vehicle_positions", table_path(folder, "vehicle_position_log"))
     history.append_vehicle_positions(flatten_feed(read_payloads(spark, folder), "vehicle_positions"), root)
@@ -143,8 +183,6 @@ def append_vehicle_positions(spark: SparkSession, folder: str, root: str | None
 def upsert_alerts_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the alert rows of every landed snapshot into a current-alerts table
     seeded from the alert log; returns the table after the merge."""
-    from transitlake.plans.realtime_jobs import flatten_feed
-
     root = root or scratch_dir(spark, "current-alerts")
     seed_alerts(read_table(spark, folder, "alert_log"), root)
     rows = flatten_feed(read_payloads(spark, folder), "alerts").persist(StorageLevel.MEMORY_AND_DISK)
