@@ -13,10 +13,12 @@ import pytest
 from tests.conftest import data_dir, duck_views
 from tests.rowcompare import assert_same_bag, duck_rows, spark_rows
 from transitlake.plans import alert_queries as A
+from transitlake.plans import history_checks as R
 from transitlake.plans import history_queries as H
 from transitlake.plans import prediction_queries as P
 from transitlake.plans import schedule_checks as C
 from transitlake.plans import schedule_queries as S
+from transitlake.plans import service_queries as V
 
 CASES = {
     "latest_cycle": (H.latest_cycle, H.LATEST_CYCLE_SQL),
@@ -53,6 +55,10 @@ CASES = {
     "alert_episodes": (A.alert_episodes, A.ALERT_EPISODES_SQL),
     "prediction_accuracy": (P.prediction_accuracy, P.PREDICTION_ACCURACY_SQL),
     "validate_schedule": (C.validate_schedule, C.VALIDATE_SCHEDULE_SQL),
+    "validate_realtime": (R.validate_realtime, R.VALIDATE_REALTIME_SQL),
+    "headway_regularity": (V.headway_regularity, V.HEADWAY_REGULARITY_SQL),
+    "positions_with_delay": (V.positions_with_delay, V.POSITIONS_WITH_DELAY_SQL),
+    "alert_impact": (V.alert_impact, V.ALERT_IMPACT_SQL),
     "filter_routes_by_agency": (S.filter_routes_by_agency, S.FILTER_ROUTES_BY_AGENCY_SQL),
     "trips_of_routes": (S.trips_of_routes, S.TRIPS_OF_ROUTES_SQL),
     "stop_times_of_trips": (S.stop_times_of_trips, S.STOP_TIMES_OF_TRIPS_SQL),
