@@ -69,6 +69,27 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert actual(documents(spark, rows), 3, 90) == expected(rows, 3, 90)
 
 
+def test_copies_of_one_text_meet_only_its_representatives(spark, monkeypatch):
+    """Near copies of one text, made up: ten times as many cost about ten times the comparisons, not a hundred."""
+    monkeypatch.setattr(join, "BLOCK_SHINGLES", 500)
+    dealt = []
+    deal = join.in_block_pairs
+
+    def counted(members, group, member, weight, limit, settled=None):
+        blocks = deal(members, group, member, weight, limit, settled)
+        if settled:
+            dealt[-1] += blocks.count()
+        return blocks
+
+    monkeypatch.setattr(join, "in_block_pairs", counted)
+    text = [f"word{i}" for i in range(100)]
+    for copies in (60, 600):
+        dealt.append(0)
+        rows = [(i, " ".join([*text, f"end{i}"])) for i in range(copies)]
+        assert {r["component_id"] for r in join.similar_groups(documents(spark, rows), 3, 90).collect()} == {0}
+    assert dealt[1] < 3 * 600 and dealt[1] < 15 * dealt[0]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_TEXTS, (30, "ONE"), (31, "one two"), (32, "two one")]
     assert actual(documents(spark, rows), 3, 90) == expected(rows, 3, 90)

@@ -80,21 +80,32 @@ def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def in_block_pairs(members: DataFrame, group: list[str], member: str, weight: str, limit: int) -> DataFrame:
+def in_block_pairs(members: DataFrame, group: list[str], member: str, weight: str, limit: int, settled: str | None = None) -> DataFrame:
     """Deal the members of each group into blocks and repeat them for every pair of blocks.
 
     Adds ``_i``, ``_j`` (the pair of blocks, ``_i <= _j``) and ``_block`` (the
     member's own). Any two members of a group meet in the pair of their blocks. Blocks hold about
     ``limit`` of ``weight``, so a task that compares one pair of blocks has bounded
     memory, and a group of any size spreads over many tasks. A group below the limit is one block.
+
+    Members for which the boolean column ``settled`` holds need not meet each other. Their blocks are repeated only
+    for those of the others, so however many they are, each costs one row per block of others. Groups without others are left out.
     """
-    sizes = members.groupBy(*group).agg(F.ceil(F.sum(weight) / F.lit(float(limit))).cast("int").alias("_blocks"))
-    dealt = members.join(sizes, group).withColumn("_block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+    done = F.col(settled) if settled else F.lit(False)
+
+    def blocks(chosen: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(F.when(chosen, F.col(weight))) / F.lit(float(limit))), F.lit(0)).cast("int")
+
+    sizes = members.groupBy(*group).agg(blocks(~done).alias("_open"), blocks(done).alias("_rest")).filter("_open > 0")
+    own = F.when(done, F.col("_open") + F.pmod(F.xxhash64(member), F.col("_rest"))).otherwise(F.pmod(F.xxhash64(member), F.col("_open")))
+    met = F.when(done, F.col("_open")).otherwise(F.col("_open") + F.col("_rest"))
     return (
-        dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        members.join(sizes, group)
+        .withColumn("_block", own.cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumn("_i", F.least("_block", "_other"))
         .withColumn("_j", F.greatest("_block", "_other"))
-        .drop("_other", "_blocks")
+        .drop("_other", "_open", "_rest")
     )
 
 

@@ -14,7 +14,8 @@ brings together only texts that consist of popular passages.
 
 Candidates are compared in bounded blocks, first by small parity bitmaps (two sets differ in at least as
 many elements as their bitmaps in bits), then by their texts. What leaves a block is
-a spanning forest of what is left, not the pairs.
+a spanning forest of what is left, not the pairs. Texts that representatives have linked already are not compared
+again, so a large group of copies costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -202,7 +203,10 @@ def _plausible_members(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that span, in each pair of blocks, what is reachable by similar pairs."""
+    """Links ``(a, b)`` that span, in each pair of blocks, what is reachable by similar pairs.
+
+    ``candidates`` has ``lead``, ``doc_id``, ``n`` and ``settled``: two settled texts of a group need not meet.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["lead", "_i", "_j"]):
@@ -217,11 +221,35 @@ def _verified(candidates: DataFrame, docs: DataFrame, words: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[root[own]])], ["a", "b"])
 
     keys = ["lead", "_i", "_j"]
-    blocks = in_block_pairs(candidates, ["lead"], "doc_id", "n", BLOCK_SHINGLES).select(*keys, "doc_id")
+    blocks = in_block_pairs(candidates, ["lead"], "doc_id", "n", BLOCK_SHINGLES, "settled").select(*keys, "doc_id")
     paired = docs.select("doc_id", "text").filter(maybe_among(candidates, "doc_id")).join(blocks, "doc_id").select(*keys, "doc_id", "text")
     return paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
+def _spanning_links(candidates: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that span, in every group of candidates, what is reachable by similar pairs.
+
+    A group of one block is compared whole. In a larger one, all blocks first meet only one block of representatives,
+    drawn by hash: they link the copies of one text, however many there are. The largest part
+    that hangs together then is settled, and only texts outside it still meet the whole group.
+    """
+    sizes = candidates.groupBy("lead").agg(F.ceil(F.sum("n") / F.lit(float(BLOCK_SHINGLES))).alias("blocks"))
+    grouped = candidates.join(sizes, "lead")
+    others = F.pmod(F.xxhash64(F.lit("representatives"), "doc_id"), F.col("blocks")) != 0
+    links = stored(_verified(grouped.withColumn("settled", others), docs, words, percent), "links")
+    large = grouped.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = components(links)
+    labelled = large.join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "lead", "doc_id", "n", F.coalesce("component", "doc_id").alias("part")
+    )
+    weights = labelled.groupBy("lead", "part").agg(F.sum("n").alias("weight"))
+    largest = weights.groupBy("lead").agg(F.max_by("part", F.struct("weight", "part")).alias("largest"), F.count("*").alias("parts"))
+    open_groups = labelled.join(largest.filter("parts > 1"), "lead").select("lead", "doc_id", "n", (F.col("part") == F.col("largest")).alias("settled"))
+    return links.unionByName(_verified(stored(open_groups, "candidates"), docs, words, percent))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts linked by n-gram Jaccard similarity of at least ``percent`` % (80 to 100).
 
@@ -247,7 +275,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     members = postings.join(leads, "key").select("lead", "doc_id").distinct()
     members = members.join(known.select("doc_id", "n", "bitmap"), "doc_id")
     candidates = stored(_plausible_members(members, percent), "candidates")
-    links = _verified(candidates, docs, words, percent)
+    links = _spanning_links(candidates, docs, words, percent)
     copies = known.join(same_set, ["low", "high", "n"]).select(F.col("doc_id").alias("a"), F.col("same").alias("b"))
     found = components(links.unionByName(copies.filter("a <> b")))
     return (
