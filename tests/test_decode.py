@@ -179,3 +179,15 @@ def test_invalid_utf8_strings_do_not_stop_the_batch(spark):
     trip = H + "120e 0a02ff41 1a08 1206 2204 53746f70"
     rows = flatten_trip_updates(decode_feed(payloads(spark, trip), on_error="record")).collect()
     assert [(r["entity_id"], r["stop_id"]) for r in rows] == [("�A", "Stop")]
+
+
+def test_python_gets_payloads_in_batches_bounded_by_bytes(spark):
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    payloads = spark.range(0, 2000, 1, 1).selectExpr("cast(repeat('x', 50000) as binary) as content")
+    found = [r.size for r in payloads.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 100_000_000 and max(found) < 10_000_000
