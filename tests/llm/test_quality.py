@@ -40,3 +40,24 @@ def test_odd_rows_and_missing_labels(spark):
     assert quality.keep_good(docs, none).count() == len(ODD_TEXTS)
     assert quality.keep_good(docs, none).columns == docs.columns
     assert quality.score_quality(documents(spark, []), none).count() == 0
+
+
+def test_every_labelled_text_counts(spark):
+    # More texts than one task describes at once. Bad ones are of many kinds, and one in 400 shouts.
+    texts = [(i, "A CALM SENTENCE" if i % 400 == 7 else "12 34 56 78" if i % 2 else "a calm sentence") for i in range(16_000)]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "if(text = 'a calm sentence', 1, 0) as quality")
+    ranking = quality.fit_ranking(docs, labels)
+    scored = docs.join(quality.score_quality(docs, ranking), "doc_id").join(labels, "doc_id")
+    assert scored.filter("(score >= 0.5) <> (quality = 1)").count() == 0
+    seen = quality._summed(quality._examples(docs, labels), quality._moments)
+    assert seen[:, 0, 0].tolist() == [8000, 8000]
+
+
+def test_threshold_rejects_as_many_texts_as_are_bad(spark):
+    # Labels that no feature explains: the scores overlap, and their quantile alone decides.
+    texts = [(i, f"{'word ' * (i % 97)}{i * 7919 % 10_007} end") for i in range(9000)]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "if(crc32(cast(doc_id as string)) % 10 < 3, 0, 1) as quality")
+    rejected = quality.score_quality(docs, quality.fit_ranking(docs, labels)).filter("score < 0.5").count()
+    assert abs(rejected - labels.filter("quality = 0").count()) <= 1

@@ -4,12 +4,12 @@ The model knows only preferences: of two texts, which is the better one. The cha
 preferred to ``b`` is the logistic function of the difference of their scores, and scores are
 linear in text features; so it is fitted by logistic loss on feature differences. Scores have
 no natural zero. A text is accepted when its score lies above a quantile of the scores
-of the labelled texts, namely the share of bad ones among them.
+of all labelled texts, namely the share of bad ones among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.llm.groups import maybe_among, stored
 from transitlake.llm.texts import IS_SPACE, ngram_counts, slices, word_hashes
 
 # Byte classes whose shares tell prose from shouting, markup and noise.
@@ -33,9 +34,12 @@ _CLASSES = {
 }
 BIGRAM_BUCKETS = 256
 FEATURES = len(_CLASSES) + 4 + BIGRAM_BUCKETS
-# Labelled texts of either kind that are read for fitting, and preference pairs formed of them.
-SAMPLE = 3000
+# Preference pairs that `fit_preferences` forms of rows in memory.
 PAIRS = 12_000
+# Levels of score at which texts are compared, rows described at once, and tasks that add up the sums of the others.
+LEVELS = 128
+STEP_ROWS = 2048
+SUMMING_TASKS = 8
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -89,40 +93,126 @@ def fit_preferences(better: np.ndarray, worse: np.ndarray, pairs: int = PAIRS, s
     return weights / spread
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
-    """Learn from at most ``sample`` texts of either quality, chosen by the hash of their ids.
-
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored). Without examples of both kinds,
-    every text scores 0.5 and is accepted.
-    """
-    known = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)").dropDuplicates(["doc_id"])
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    share = present.agg(F.avg(1 - F.col("quality"))).first()[0]
-    chosen = None
-    for quality in (0, 1):
-        part = present.filter(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        chosen = part if chosen is None else chosen.unionByName(part)
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``good`` and the features of every labelled text, stored for the passes that learn from them."""
+    known = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    known = known.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 values = [row.tobytes() for row in features(data, offsets)]
-                yield pa.RecordBatch.from_arrays([rows.column("quality").cast(pa.int32()), pa.array(values, pa.binary())], ["quality", "row"])
-
-    # At most 2 * sample ids are broadcast, and as many feature rows return.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    table = texts.mapInArrow(describe, "quality int, row binary").toArrow()
-    rows = np.frombuffer(b"".join(table["row"].to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
-    good = table["quality"].to_numpy() == 1
-    if not len(rows) or good.all() or not good.any():
+                yield pa.RecordBatch.from_arrays([rows.column("good"), pa.array(values, pa.binary())], ["good", "row"])
+
+    # Only texts that may have a label are shuffled. Labels can be as many as texts, so they are never sent to every task.
+    texts = docs.select("doc_id", "text").filter(maybe_among(known, "doc_id"))
+    texts = texts.join(known.hint("merge"), "doc_id").select("good", "text")
+    return stored(texts.mapInArrow(describe, "good boolean, row binary"), "quality-examples")
+
+
+def _summed(examples: DataFrame, describe: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+    """The sum of ``describe(rows, good)`` over all examples, or None if there are none.
+
+    Each task adds up its own rows, and a few tasks add up those sums, so the driver gets a few arrays however many examples there are.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for part in (batch.slice(first, STEP_ROWS) for first in range(0, len(batch), STEP_ROWS)):
+                rows = np.frombuffer(b"".join(part.column("row").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
+                values = describe(rows.astype(np.float64), part.column("good").to_numpy(zero_copy_only=False).astype(bool))
+                total = values if total is None else total + values
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for sums in batch.column("sums"):
+                values = np.frombuffer(sums.as_buffer())
+                total = values.copy() if total is None else total + values
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    sums = examples.mapInArrow(add, "sums binary").repartition(SUMMING_TASKS).mapInArrow(merge, "sums binary").toArrow()
+    found = [np.frombuffer(values) for values in sums["sums"].to_pylist()]
+    if not found:
+        return None
+    return np.sum(found, axis=0).reshape(describe(np.zeros((0, FEATURES)), np.zeros(0, dtype=bool)).shape)
+
+
+def _moments(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """For good and for bad rows: their number, sums and sums of products."""
+    rows = np.hstack([np.ones((len(rows), 1)), rows])
+    return np.stack([rows[kind].T @ rows[kind] for kind in (good, ~good)])
+
+
+def _by_level(rows: np.ndarray, good: np.ndarray, weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For good and for bad rows: the number and the sums of those at each level of score.
+
+    A row between two levels is shared out to both, and those beyond the last level belong to it.
+    """
+    place = np.clip((rows @ weights - levels[0]) / (levels[1] - levels[0]), 0, len(levels) - 1)
+    lower = np.minimum(place.astype(np.int64), len(levels) - 2)
+    shares = np.zeros((len(rows), len(levels)))
+    shares[np.arange(len(rows)), lower] = 1 - (place - lower)
+    shares[np.arange(len(rows)), lower + 1] = place - lower
+    rows = np.hstack([np.ones((len(rows), 1)), rows])
+    return np.stack([shares[kind].T @ rows[kind] for kind in (good, ~good)])
+
+
+def _cut_after(examples: DataFrame, weights: np.ndarray, count: int, low: float, high: float) -> float:
+    """A score with ``count`` examples below it, in the middle between its neighbours; all scores lie from ``low`` to ``high``."""
+    while True:
+        edges = np.linspace(low, high, 4097)
+        below = _summed(examples, lambda rows, good, edges=edges: np.searchsorted(np.sort(rows @ weights), edges).astype(np.float64))
+        exact = edges[below == count]
+        if len(exact):
+            return float(exact[0] + exact[-1]) / 2
+        last = int(np.searchsorted(below, count))
+        if edges[last] - edges[last - 1] <= 1e-12 * max(1.0, abs(high)):  # equal scores: none can be told from the others
+            return float(edges[last - 1])
+        low, high = edges[last - 1], edges[last]
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame, steps: int = 8, decay: float = 1e-4) -> Ranking:
+    """Learn from every labelled text: each good one is preferred to each bad one.
+
+    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored; a document with both is bad). Without
+    examples of both kinds, every text scores 0.5 and is accepted.
+
+    The logistic loss of all these pairs is lowered step by step without forming them: how often a text is preferred depends
+    only on its score and on how many texts of the other kind have which score. Every step is one pass over the examples. It solves a
+    least-squares problem that bounds the loss from above, so no step raises it.
+    """
+    examples = _examples(docs, labels)
+    moments = _summed(examples, _moments)
+    if moments is None or not moments[:, 0, 0].all():
         return Ranking(np.zeros(FEATURES), 0.0, 1.0)
-    weights = fit_preferences(rows[good], rows[~good])
-    scores = rows @ weights
-    order = np.argsort(scores)
-    weight = np.where(good, (1 - share) / good.sum(), share / (~good).sum())[order]  # undo the sampling by kind
-    place = min(int(np.searchsorted(np.cumsum(weight), share)), len(order) - 1)
-    threshold = float((scores[order[place]] + scores[order[max(place - 1, 0)]]) / 2)
-    return Ranking(weights, threshold, 1.0)
+    counts, means = moments[:, 0, 0], moments[:, 0, 1:] / moments[:, 0, :1]
+    gap = means[0] - means[1]
+    # The mean product of the feature differences of all pairs.
+    products = (moments[:, 1:, 1:] / counts[:, None, None]).sum(axis=0) - np.outer(means[0], means[1]) - np.outer(means[1], means[0])
+    small = decay * (np.diag(products) + 1e-6)
+    bound = products / 4 + np.diag(small)
+    weights = np.linalg.solve(bound, gap / 2)  # the first step: all scores are still equal
+
+    def spread() -> tuple[float, float]:
+        return float(means.mean(axis=0) @ weights), float(np.sqrt(max(weights @ products @ weights, 1e-12)))
+
+    for _ in range(steps - 1):
+        middle, width = spread()
+        levels = np.linspace(middle - 8 * width, middle + 8 * width, LEVELS)
+        sums = _summed(examples, lambda rows, good, weights=weights, levels=levels: _by_level(rows, good, weights, levels))
+        good, bad = sums / counts[:, None, None]
+        # How likely a bad text of one level (column) is preferred to a good one of another (row).
+        wrong = 1 / (1 + np.exp(np.clip(levels[:, None] - levels[None, :], -30, 30)))
+        pull = (wrong @ bad[:, 0]) @ good[:, 1:] - (good[:, 0] @ wrong) @ bad[:, 1:]
+        weights = weights + np.linalg.solve(bound, pull - small * weights)
+    middle, width = spread()
+    reach = 1.01 * width * (np.sqrt(counts.max()) + 1)  # no value lies further from the mean than this
+    return Ranking(weights, _cut_after(examples, weights, int(counts[1]), middle - reach, middle + reach), 1.0)
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
