@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents
@@ -84,3 +85,17 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, found)) == collocations_by_definition([("en", text) for _, text in ODD_TEXTS], 10, 5, 2, 100)
     assert phrases.collocations(documents(spark, []), top=10).count() == 0
     assert phrases.collocations(documents(spark, [(1, None), (2, "")]), top=10).count() == 0
+
+
+def test_few_phrases_need_little_memory():
+    import tracemalloc
+
+    text = b"some words " * 400_000
+    rows = pa.RecordBatch.from_arrays([pa.array(["en"])], ["lang"])
+    shard = phrases.Shard(rows, np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))
+    tracemalloc.start()
+    found = shard.phrases(np.array([0, 799_999]), 1, np.array([7, 8]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [{"lang": "en", "phrase": "some", "n": 7}, {"lang": "en", "phrase": "words", "n": 8}]
+    assert peak < 1 << 20

@@ -40,7 +40,9 @@ class Shard:
     """The words of some texts: hashes that differ between languages, and where each word's piece begins."""
 
     def __init__(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
-        self.data, self.langs = LOWER[data], rows.column("lang")
+        self.langs = rows.column("lang")
+        self.data = np.full(len(data) + 1, 32, dtype=np.uint8)  # a blank follows the last word too
+        np.take(LOWER, data, out=self.data[:-1])
         self.words, bounds = word_hashes(data, offsets, between=BETWEEN_WORDS)
         self.starts, self.ends = word_places(data, offsets, BETWEEN_WORDS)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
@@ -48,7 +50,7 @@ class Shard:
         salts = np.array([hash_of(name) for name in names.dictionary.to_pylist()], dtype=np.uint64)
         self.lang = names.indices.to_numpy()[self.text]
         self.words = mix(self.words + salts[self.lang]) if len(self.words) else self.words
-        piece = np.cumsum(ENDS_PIECE[data])[self.starts]
+        piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), self.starts)
         self.piece = np.cumsum(np.append(True, (piece[1:] != piece[:-1]) | (self.text[1:] != self.text[:-1]))[: len(self.words)])
 
     def frequent(self, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ class Shard:
         lengths[size - 1 :: size] -= 1
         begins = np.concatenate([[0], np.cumsum(lengths)])
         source = np.arange(begins[-1]) + np.repeat(self.starts[words] - begins[:-1], lengths)
-        joined = np.append(self.data, 32).astype(np.uint8)[source]
+        joined = self.data[source]
         blanks = np.ones(len(words), dtype=bool)
         blanks[size - 1 :: size] = False
         joined[begins[1:][blanks] - 1] = 32
