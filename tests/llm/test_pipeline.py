@@ -39,3 +39,12 @@ def test_whole_run(spark, small_dir):
     assert 0.7 * docs.count() < len(kept) < docs.count()
     assert len(set(t.lower() for t in kept.values())) == len(kept)
     assert not any("@mail" in t for t in kept.values())
+
+
+def test_quality_threshold_comes_from_all_labels(spark, scratch):
+    # Labels that no feature explains, more of them than 3,000 of either kind.
+    docs = documents(spark, [(i, f"{'word ' * (i % 97)}{i * 7919 % 10_007} end") for i in range(9000)])
+    labels = docs.selectExpr("doc_id", "if(crc32(cast(doc_id as string)) % 10 < 4, 0, 1) as quality")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.keep_good_texts(spark, docs, scratch).count()
+    assert abs(kept - labels.filter("quality = 1").count()) <= 1
