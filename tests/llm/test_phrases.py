@@ -64,6 +64,41 @@ def test_matches_the_definition(spark, monkeypatch, held):
         assert sorted(map(tuple, found.collect())) == collocations_by_definition(rows, top, max_words, min_count, percent)
 
 
+@pytest.mark.parametrize(("words", "share"), [(0, 0.4), (3, 0.9)])
+def test_limits_on_rare_words_lose_nothing(spark, monkeypatch, words, share):
+    draw = np.random.default_rng(3)
+    names = np.array([f"w{n}" for n in range(60)])
+    rows = []
+    for n in range(90):
+        drawn = names[np.minimum(draw.zipf(1.3, 80) - 1, 59)]
+        rows.append((["en", "fr", None][n % 3], " ".join(drawn) + f" w{n % 50} of w{n % 50} w{n % 50}, " * 3))
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    monkeypatch.setattr(phrases, "FEW_WORDS", 0)
+    monkeypatch.setattr(phrases, "RARE_WORDS", words)
+    monkeypatch.setattr(phrases, "RARE_SHARE", share)
+    for top, percent in ((12, 100), (5, 60)):
+        found = phrases.collocations(docs, top, 5, 4, percent)
+        assert sorted(map(tuple, found.collect())) == collocations_by_definition(rows, top, 5, 4, percent)
+
+
+def test_tasks_hand_over_few_common_phrases(spark):
+    # Every text has the same common phrases, and one of 40 rare names twice in a row.
+    common = "".join(f"the {a} of the {b} and " for a in "pqrst" for b in "uvwxyz")
+    rows = [("en", f"{common} n{n % 40} n{n % 40} .") for n in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(8)
+    words = phrases._word_counts(docs, 10)
+    tables = [None, phrases._marked(words)]
+    tables += [phrases._sifted(docs, 2, 10, tables[1])]
+    counted = phrases.phrase_counts(docs, tables, phrases._marked(words.filter("n <= 20")), 2, 10)
+    assert {r.phrase for r in counted.collect()} == {f"and n{n}" for n in range(40)} | {f"n{n} n{n}" for n in range(40)}
+
+
+def test_words_named_like_languages(spark):
+    rows = [("de", "en en en, de"), ("en", "de de, en de")] * 5
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, phrases.collocations(docs, 10, min_count=2).collect())) == collocations_by_definition(rows, 10, 5, 2, 100)
+
+
 def test_given_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("lang", "text")
     found = sorted(map(tuple, phrases.collocations(docs, 2000, min_count=20).collect()))

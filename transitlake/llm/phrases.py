@@ -7,6 +7,10 @@ phrases of each length follow from those one word shorter, without looking at th
 
 A phrase is only as frequent as its rarest part. Passes over hashed words, pairs and triples, each counting only what the one
 before left possible, therefore tell which of them can belong to a frequent phrase. Shards are indexed without all other pairs.
+
+A phrase that begins or ends with a common word never scores high. So only phrases with a rare word at one end are counted; these include
+all parts and extensions of those with rare words at both ends. If the best phrases found don't outdo all that was
+left out, the language is counted again, with a limit that follows from their scores.
 """
 
 from __future__ import annotations
@@ -26,6 +30,11 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 # Phrases of up to so many words are counted by hash first.
 SIFTED_WORDS = 3
+# Words are first taken for rare if they are among so many of the rarest ones for each phrase asked for, and make up no more than
+# this share of the text. Languages with few frequent words have no limit.
+RARE_WORDS = 16
+RARE_SHARE = 0.4
+FEW_WORDS = 4
 # A task sums the counts of its shards until it holds so many.
 HELD_PHRASES = 1_000_000
 
@@ -47,7 +56,8 @@ class Shard:
         self.starts, self.ends = word_places(data, offsets, BETWEEN_WORDS)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
         names = self.langs.dictionary_encode()
-        salts = np.array([hash_of(name) for name in names.dictionary.to_pylist()], dtype=np.uint64)
+        # Mixed once more, or the word "de" in "en" would have the hash of the word "en" in "de".
+        salts = mix(np.array([hash_of(name) for name in names.dictionary.to_pylist()], dtype=np.uint64))
         self.lang = names.indices.to_numpy()[self.text]
         self.words = mix(self.words + salts[self.lang]) if len(self.words) else self.words
         piece = np.searchsorted(np.flatnonzero(ENDS_PIECE[data]), self.starts)
@@ -80,7 +90,33 @@ def hash_of(name: str) -> int:
     return int(word_hashes(data, np.array([0, len(data)]), fold=False, between=np.zeros(256, dtype=bool))[0][0])
 
 
-def _sifted(docs: DataFrame, size: int, min_count: int, shorter: np.ndarray | None) -> np.ndarray:
+def _word_counts(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang``, ``phrase``, ``n`` and ``gram`` (a hash) of all words that occur ``min_count`` times in a language.
+
+    The empty phrase stands for every word of the language, whatever its count.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, size=SHARD_BYTES, count=len(batch)):
+                shard = Shard(*part)
+                found, first, total = np.unique(shard.words, return_index=True, return_counts=True)
+                yield shard.phrases(first, 1, total).append_column("gram", pa.array(found.view(np.int64)))
+                _, first, total = np.unique(shard.lang, return_index=True, return_counts=True)
+                every = shard.phrases(first, 1, total).set_column(1, "phrase", pa.array([""] * len(first), pa.string()))
+                yield every.append_column("gram", pa.array([0] * len(first), pa.int64()))
+
+    counts = docs.mapInArrow(count, "lang string, phrase string, n long, gram long")
+    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("gram").alias("gram"))
+    return stored(counts.filter((F.col("n") >= min_count) | (F.col("phrase") == "")), "word-counts")
+
+
+def _marked(words: DataFrame) -> np.ndarray:
+    """A bit table that has all these words."""
+    return bit_table(words.filter("phrase <> ''"), F.pmod("gram", F.lit(FILTER_BITS)))
+
+
+def _sifted(docs: DataFrame, size: int, min_count: int, shorter: np.ndarray) -> np.ndarray:
     """A bit table that has all runs of ``size`` words with ``min_count`` occurrences, and few others.
 
     ``shorter`` is the table for one word less.
@@ -91,7 +127,7 @@ def _sifted(docs: DataFrame, size: int, min_count: int, shorter: np.ndarray | No
             for part in slices(batch, size=SHARD_BYTES, count=len(batch)):
                 shard = Shard(*part)
                 hashes = shingle_hashes(shard.words, size)
-                if shorter is not None and len(hashes):
+                if len(hashes):
                     known = shard.frequent(size - 1, shorter)[1]
                     hashes = hashes[known[1:] & known[:-1] & (shard.piece[: len(hashes)] == shard.piece[size - 1 :])]
                 found, counts = np.unique(hashes, return_counts=True)
@@ -169,30 +205,26 @@ def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return table.rename_columns(["lang", "phrase", "n"]).combine_chunks().to_batches()
 
 
-def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of all phrases of up to ``max_words`` words that occur ``min_count`` times in a language.
+def _near(chosen: np.ndarray, reach: int) -> np.ndarray:
+    """Which places lie at most ``reach`` from a chosen one."""
+    before = np.concatenate([[0], np.cumsum(chosen)])
+    at = np.arange(len(chosen))
+    return before[np.minimum(at + reach + 1, len(chosen))] > before[np.maximum(at - reach, 0)]
 
-    The empty phrase stands for every word of the language, whatever its count. A-Z are lower-cased, words have one
-    blank between them. Rows without ``lang`` are of the language ``und``; null texts have no words.
-    """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    tables = [None]
-    for size in range(1, min(max_words, SIFTED_WORDS) + 1):
-        tables.append(_sifted(docs, size, min_count, tables[-1]))
 
+def phrase_counts(docs: DataFrame, tables: list[np.ndarray | None], rare: np.ndarray, max_words: int, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases of 2 to ``max_words`` words that occur ``min_count`` times in a language.
+
+    Only those that begin or end with a word marked in the bit table ``rare`` are counted. ``tables`` mark, by number of words, what
+    can be frequent. A-Z are lower-cased, words have one blank between them.
+    """
     longest = len(tables) - 1
 
     def count_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
-        _, first, total = np.unique(shard.lang, return_index=True, return_counts=True)
-        yield shard.phrases(first, 1, total).set_column(1, "phrase", pa.array([""] * len(first), pa.string()))
-        hashes, known = shard.frequent(1, tables[1])
-        known = np.flatnonzero(known)
-        _, first, total = np.unique(hashes[known], return_index=True, return_counts=True)
-        yield shard.phrases(known[first], 1, total)
-        if max_words == 1:
-            return
-        # What is left: words beside another with which they may form a frequent pair.
-        linked = np.append(shard.frequent(2, tables[2])[1], False)[: len(shard.words)]
+        asked = shard.frequent(1, rare)[1]
+        # What is left: words beside another with which they may form a frequent pair, in reach of a rare word.
+        near = _near(asked, max_words - 1)
+        linked = np.append(shard.frequent(2, tables[2])[1] & near[1:] & near[:-1], False)[: len(shard.words)]
         kept = np.flatnonzero(linked | np.append(False, linked[:-1])[: len(linked)])
         if not len(kept):
             return
@@ -206,7 +238,9 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
             return np.logical_and.reduce([possible[places + n] for n in range(size - longest + 1)] or [places >= 0])
 
         for size, places, total in repeated_phrases(text, max_words, wanted):
-            yield shard.phrases(source[places], size, total)
+            places = source[places]
+            chosen = asked[places] | asked[places + size - 1]
+            yield shard.phrases(places[chosen], size, total[chosen])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -221,7 +255,32 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
         yield from _summed(held)
 
     counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.filter((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    return counts.filter(F.col("n") >= min_count)
+
+
+def _first_limits(words: DataFrame, top: int) -> DataFrame:
+    """``lang``, ``all_words`` and ``limit``: words with no more occurrences are taken for rare."""
+    total = words.filter("phrase = ''").select("lang", F.col("n").alias("all_words"))
+    kinds = words.filter("phrase <> ''").groupBy("lang", "n").agg(F.count("*").alias("kinds"))
+    upward = Window.partitionBy("lang").orderBy("n")
+    kinds = kinds.select("lang", "n", F.sum("kinds").over(upward).alias("kinds"), F.sum(F.col("n") * F.col("kinds")).over(upward).alias("share"))
+    rare = (F.col("kinds") <= RARE_WORDS * top) & (F.col("share") <= RARE_SHARE * F.col("all_words"))
+    limits = total.join(kinds, "lang", "left").groupBy("lang", "all_words").agg(F.max(F.when(rare, F.col("n"))).alias("limit"), F.max("kinds").alias("kinds"))
+    limit = F.when(F.col("kinds") > FEW_WORDS * top, F.coalesce("limit", F.lit(0))).otherwise(F.col("all_words"))
+    return limits.select("lang", "all_words", limit.alias("limit"))
+
+
+def _next_limits(found: DataFrame, limits: DataFrame, top: int) -> DataFrame:
+    """New limits for the languages in which phrases left out may belong to the ``top`` ones.
+
+    A phrase is never more frequent than its parts, so it scores no more than ``1000 * all_words / n`` for the count ``n`` of the word at
+    either end.
+    """
+    last = found.filter(F.col("rank") == top).select("lang", "score")
+    unsure = F.col("score").isNull() | F.expr("score <= (1000 * all_words) div (limit + 1)")
+    again = limits.join(last, "lang", "left").filter((F.col("limit") < F.col("all_words")) & unsure)
+    limit = F.when(F.col("score") > 0, F.expr("least(all_words, (1000 * all_words) div score)")).otherwise(F.col("all_words"))
+    return again.select("lang", "all_words", limit.alias("limit"))
 
 
 def collocations(
@@ -234,12 +293,33 @@ def collocations(
     were independent. A phrase is cut where that is least. Phrases inside a longer one that has at least ``contained_percent`` of their count are left out.
 
     * Ties in score go to the more frequent phrase, then to the first one by bytes; ties between cuts to the first cut.
-    * Null and empty texts add nothing; repeated rows all count. Only ``lang`` and ``text`` are read.
+    * Rows without ``lang`` are of the language ``und``. Null and empty texts add nothing; repeated rows all count. Only ``lang`` and ``text`` are read.
     """
-    known = stored(phrase_counts(docs, max_words, min_count), "phrase-counts").withColumn("words", F.split("phrase", " "))
-    total = known.filter("phrase = ''").select("lang", F.col("n").alias("all_words"))
-    known = known.filter("phrase <> ''")
-    counts = known.select("lang", "phrase", "n")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    words = _word_counts(docs, min_count)
+    tables = [None, _marked(words)]
+    for size in range(2, max(2, min(max_words, SIFTED_WORDS)) + 1):
+        tables.append(_sifted(docs, size, min_count, tables[-1]))
+
+    def best(docs: DataFrame, limits: DataFrame) -> DataFrame:
+        rare = words.join(limits, "lang").filter("phrase <> '' and n <= limit").select("lang", "phrase", "n", "gram")
+        known = stored(phrase_counts(docs, tables, _marked(rare), max_words, min_count), "phrase-counts")
+        return stored(_ranked(known, rare.drop("gram"), limits.drop("limit"), top, contained_percent), "collocations")
+
+    limits = stored(_first_limits(words, top), "limits")
+    found = best(docs, limits)
+    again = stored(_next_limits(found, limits, top), "limits")
+    if again.isEmpty():
+        return found
+    # These languages have many frequent words each, so they are few.
+    chosen = F.broadcast(again.select("lang"))
+    return found.join(chosen, "lang", "left_anti").unionByName(best(docs.join(chosen, "lang", "left_semi"), again))
+
+
+def _ranked(known: DataFrame, words: DataFrame, total: DataFrame, top: int, contained_percent: int) -> DataFrame:
+    """The ``top`` phrases of ``known`` that begin and end with one of ``words``; ``total`` has ``all_words`` of each language."""
+    counts = known.unionByName(words)
+    known = known.withColumn("words", F.split("phrase", " "))
     longer = known.filter(F.size("words") > 2)
 
     def part(first: int | F.Column, size: F.Column) -> F.Column:
@@ -249,7 +329,7 @@ def collocations(
     shorter = F.size("words") - 1
     parts = longer.select("lang", "n", F.explode(F.array(part(1, shorter), part(2, shorter))).alias("phrase"))
     around = parts.groupBy("lang", "phrase").agg(F.max("n").alias("longest"))
-    phrases = known.filter(F.size("words") > 1).join(around, ["lang", "phrase"], "left")
+    phrases = known.join(around, ["lang", "phrase"], "left")
     phrases = phrases.filter(F.coalesce(100 * F.col("longest") < contained_percent * F.col("n"), F.lit(True)))
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), shorter)))
     cuts = cuts.select("lang", "phrase", F.col("n").alias("a"), "k", part(1, F.col("k")).alias("head"), part(F.col("k") + 1, F.size("words")).alias("tail"))
@@ -258,7 +338,11 @@ def collocations(
     # Decimals: the products may pass 64 bits.
     score = F.expr("(1000 * cast(a as decimal(16)) * cast(all_words as decimal(16))) div (cast(l as decimal(16)) * cast(r as decimal(16)))")
     scored = cuts.join(total, "lang").withColumn("score", score)
-    least = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", F.col("all_words").alias("n"))).alias("cut"))
+    least = scored.groupBy("lang", "phrase").agg(
+        F.min(F.struct("score", "k", "a", "l", "r", F.col("all_words").alias("n"))).alias("cut"), F.count("*").alias("cuts")
+    )
+    # A common word at either end has no count here, so its phrase lacks a cut.
+    least = least.filter(F.col("cuts") == F.size(F.split("phrase", " ")) - 1)
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("cut.a"), "phrase")
     ranked = least.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "cut.a", "cut.l", "cut.r", "cut.n", "cut.score")
